@@ -130,12 +130,14 @@ def counter_rates(samples: DataFrame, span_seconds: int = 300, chunk_us: int = D
 def bucket_quantiles(samples: DataFrame, qs: Sequence[float] = QUANTILES, span_seconds: int = 300) -> DataFrame:
     """``series, instance, ts, q, value``: latency percentiles estimated from bucket
     rates by linear interpolation inside the bucket that reaches the rank
-    (``histogram_quantile`` over ``rate(..._bucket[5m])``).
+    (``histogram_quantile`` over ``rate(..._bucket[5m])``).  A bucket without a
+    bound cannot be placed and is ignored.
 
     The buckets of one scrape are gathered into a short array - its length is
     the exporter's fixed bucket count - and walked with array functions.
     """
     rates = counter_rates(samples, span_seconds, metric_filter=F.col("metric") == BUCKET_METRIC)
+    rates = rates.where(F.col("le").isNotNull())
     grouped = rates.groupBy("series", "instance", "ts").agg(
         F.array_sort(F.collect_list(F.struct("le", "rate"))).alias("b"))
     n = F.size("b")
@@ -143,12 +145,12 @@ def bucket_quantiles(samples: DataFrame, qs: Sequence[float] = QUANTILES, span_s
                     F.slice("b", 1, n - 1))
     steps = F.zip_with("b", prev, lambda cur, p: F.struct(cur["le"].alias("le"), cur["rate"].alias("rate"),
                                                           p["le"].alias("lower"), p["rate"].alias("below")))
-    total = F.element_at(F.filter("b", lambda x: x["le"] == F.lit(INF)), 1)["rate"]
+    total = F.try_element_at(F.filter("b", lambda x: x["le"] == F.lit(INF)), F.lit(1))["rate"]
     finite_top = F.array_max(F.transform(F.filter("b", lambda x: x["le"] != F.lit(INF)), lambda x: x["le"]))
     g = grouped.select("series", "instance", "ts", steps.alias("steps"), total.alias("total"),
                        finite_top.alias("top")).where(F.col("total").isNotNull())
     g = g.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs]))).withColumn("rank", F.col("q") * F.col("total"))
-    hit = F.element_at(F.filter("steps", lambda s: s["rate"] >= F.col("rank")), 1)
+    hit = F.try_element_at(F.filter("steps", lambda s: s["rate"] >= F.col("rank")), F.lit(1))
     g = g.withColumn("_hit", hit)
     interp = F.col("_hit.lower") + (F.col("_hit.le") - F.col("_hit.lower")) * \
         (F.col("rank") - F.col("_hit.below")) / (F.col("_hit.rate") - F.col("_hit.below"))
@@ -214,10 +216,11 @@ def histogram_integrity(samples: DataFrame, bounds: Sequence[float] = LATENCY_BU
     """``series, instance, ts, problem`` for every inconsistent histogram scrape:
     ``decreasing`` (a bucket below a bucket of smaller bound), ``missing_bucket``
     (an expected bound absent) or ``count_mismatch`` (_count differs from the
-    +Infinity bucket)."""
+    +Infinity bucket).  Bucket rows without a bound take part in no check but
+    still make their scrape a histogram scrape."""
     expected = [float(b) for b in bounds] + [INF]
     s = unique_samples(samples.where(F.col("metric").isin(BUCKET_METRIC, COUNT_METRIC)))
-    is_bucket = F.col("metric") == BUCKET_METRIC
+    is_bucket = (F.col("metric") == BUCKET_METRIC) & F.col("le").isNotNull()
     scrape = s.groupBy("series", "instance", "ts").agg(
         F.array_sort(F.collect_list(F.when(is_bucket, F.struct("le", "value")))).alias("b"),
         F.max(F.when(F.col("metric") == COUNT_METRIC, F.col("value"))).alias("count_value"))
@@ -227,7 +230,7 @@ def histogram_integrity(samples: DataFrame, bounds: Sequence[float] = LATENCY_BU
                                 (acc["bad"] | F.coalesce(x["value"] < acc["top"], F.lit(False))).alias("bad")))
     les = F.transform("b", lambda x: x["le"])
     missing = F.size(F.array_except(F.array(*[F.lit(b) for b in expected]), les)) > 0
-    inf_value = F.element_at(F.filter("b", lambda x: x["le"] == F.lit(INF)), 1)["value"]
+    inf_value = F.try_element_at(F.filter("b", lambda x: x["le"] == F.lit(INF)), F.lit(1))["value"]
     mismatch = F.coalesce(F.col("count_value") != inf_value, F.lit(False))
     problems = F.array_compact(F.array(
         F.when(running["bad"], F.lit("decreasing")),

@@ -7,7 +7,7 @@ b AS (
     SELECT series, instance, ts, le, value,
            max(value) OVER (PARTITION BY series, instance, ts ORDER BY le
                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS top_before
-    FROM h WHERE metric = 'message_processing_latency_seconds_bucket'
+    FROM h WHERE metric = 'message_processing_latency_seconds_bucket' AND le IS NOT NULL
 ),
 s AS (
     SELECT k.series, k.instance, k.ts,

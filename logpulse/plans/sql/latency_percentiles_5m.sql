@@ -32,7 +32,7 @@ b AS (
            coalesce(lag(le) OVER g, 0) AS lower, coalesce(lag(rate) OVER g, 0) AS below,
            max(rate) FILTER (WHERE le = 'inf'::DOUBLE) OVER (PARTITION BY series, instance, ts) AS total,
            max(le) FILTER (WHERE le <> 'inf'::DOUBLE) OVER (PARTITION BY series, instance, ts) AS top
-    FROM rates WINDOW g AS (PARTITION BY series, instance, ts ORDER BY le)
+    FROM rates WHERE le IS NOT NULL WINDOW g AS (PARTITION BY series, instance, ts ORDER BY le)
 ),
 q AS (SELECT *, q.q, q.q * total AS rnk FROM b, (VALUES (0.5), (0.95), (0.99)) q(q) WHERE total IS NOT NULL),
 hit AS (
