@@ -64,16 +64,18 @@ def state_after_events(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS
                        chunk_us: int = HOUR_US) -> DataFrame:
     """Metric state after every event: ``series, t, kind, probe_id, sent_total,
     stored_total, not_found_total, latest_us, min_us, max_us, spread_s, sum_us,
-    b0..b9`` (cumulative bucket counts, b9 is +Infinity)."""
+    b0..b9`` (cumulative bucket counts, b9 is +Infinity) and ``chunk_last``
+    (the event closes its hour chunk)."""
     bounds = [int(round(b * US)) for b in LATENCY_BUCKETS]
     ev = events(outcomes, deadline_s).withColumn("_chunk", time_chunk("t", chunk_us))
     found = F.coalesce(F.col("found"), F.lit(False))
     lost = (F.col("kind") == OUTCOME) & ~found
     pos = F.when(found & (F.col("lat") > 0), F.col("lat"))
     flat = F.when(found, F.col("lat"))
-    bucket_flags = [F.when(found & (F.col("lat") <= b), 1).otherwise(0) for b in bounds] + \
-                   [F.when(found, 1).otherwise(0)]
+    flags = [F.when(found & (F.col("lat") <= b), 1).otherwise(0) for b in bounds] + [F.when(found, 1).otherwise(0)]
+    nb = len(flags)
 
+    # Pass 1, per (series, chunk): running values inside the chunk.
     w = Window.partitionBy("series", "_chunk").orderBy(*ORDER)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -85,45 +87,40 @@ def state_after_events(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS
         "l_min": F.min(pos).over(run), "l_max": F.max(pos).over(run),
         "l_lo": F.min(pos).over(before), "l_hi": F.max(pos).over(before),
         "l_sum": F.sum(flat).over(run),
-        **{f"l_b{i}": F.sum(flag).over(run) for i, flag in enumerate(bucket_flags)},
+        "chunk_last": F.lead(F.lit(1)).over(w).isNull(),
+        **{f"l_b{i}": F.sum(flag).over(run) for i, flag in enumerate(flags)},
     })
+    # The extremes seen before the chunk's latest found event, carried forward.
+    local = local.withColumn("l_found", F.last(
+        F.when(found, F.struct(F.col("lat").alias("x"), F.col("l_lo").alias("lo"), F.col("l_hi").alias("hi"))),
+        ignorenulls=True).over(run))
 
-    # One row per series and chunk: what the chunk adds to the state.
-    order_if_found = F.when(found, F.struct(*ORDER))
-    summary = ev.groupBy("series", "_chunk").agg(
-        F.count_if(F.col("kind") == SEND).alias("c_sent"), F.count_if(found).alias("c_stored"),
-        F.count_if(lost).alias("c_lost"), F.min(pos).alias("c_min"), F.max(pos).alias("c_max"),
-        F.sum(flat).alias("c_sum"), F.max_by(flat, order_if_found).alias("c_last_lat"),
-        F.max_by(F.struct(*ORDER), order_if_found).alias("c_last_key"),
-        *[F.sum(flag).alias(f"c_b{i}") for i, flag in enumerate(bucket_flags)])
-    # Extremes inside the chunk before its last found event, for that event's spread.
-    last_keys = summary.where(F.col("c_last_key").isNotNull()).select(
-        "series", "_chunk", F.col("c_last_key.t").alias("t"), F.col("c_last_key.kind").alias("kind"),
-        F.col("c_last_key.probe_id").alias("probe_id"))
-    last_local = local.join(last_keys, on=["series", "_chunk", *ORDER], how="inner").select(
-        "series", "_chunk", "l_lo", "l_hi")
-    summary = summary.join(last_local, on=["series", "_chunk"], how="left")
-
-    wc = Window.partitionBy("series").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    # The last row of a chunk holds what the whole chunk adds: a filter, no aggregation.
     zero = F.lit(0)
-    carry = summary.withColumns({
-        "k_sent": F.coalesce(F.sum("c_sent").over(wc), zero),
-        "k_stored": F.coalesce(F.sum("c_stored").over(wc), zero),
-        "k_lost": F.coalesce(F.sum("c_lost").over(wc), zero),
-        "k_min": F.min("c_min").over(wc), "k_max": F.max("c_max").over(wc),
-        "k_sum": F.coalesce(F.sum("c_sum").over(wc), zero),
-        "k_latest": F.last("c_last_lat", ignorenulls=True).over(wc),
-        **{f"k_b{i}": F.coalesce(F.sum(f"c_b{i}").over(wc), zero) for i in range(len(bucket_flags))},
+    ends = local.where("chunk_last").select(
+        "series", "_chunk", "l_sent", "l_stored", "l_lost", "l_min", "l_max", "l_sum", "l_found",
+        *[f"l_b{i}" for i in range(nb)])
+    # Pass 2, per series over its (few) chunk rows: the state carried into each chunk.
+    wc = Window.partitionBy("series").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.withColumns({
+        "k_sent": F.coalesce(F.sum("l_sent").over(wc), zero),
+        "k_stored": F.coalesce(F.sum("l_stored").over(wc), zero),
+        "k_lost": F.coalesce(F.sum("l_lost").over(wc), zero),
+        "k_min": F.min("l_min").over(wc), "k_max": F.max("l_max").over(wc),
+        "k_sum": F.coalesce(F.sum("l_sum").over(wc), zero),
+        "k_latest": F.last("l_found.x", ignorenulls=True).over(wc),
+        **{f"k_b{i}": F.coalesce(F.sum(f"l_b{i}").over(wc), zero) for i in range(nb)},
     })
     carry = carry.withColumn("c_spread", F.when(
-        F.col("c_last_lat").isNotNull(),
-        spread(F.coalesce(F.least("k_min", "l_lo"), zero), F.coalesce(F.greatest("k_max", "l_hi"), zero),
-               F.col("c_last_lat"))))
+        F.col("l_found").isNotNull(),
+        spread(F.coalesce(F.least("k_min", "l_found.lo"), zero), F.coalesce(F.greatest("k_max", "l_found.hi"), zero),
+               F.col("l_found.x"))))
     carry = carry.withColumn("k_spread", F.last("c_spread", ignorenulls=True).over(wc))
     carry = carry.select("series", "_chunk", "k_sent", "k_stored", "k_lost", "k_min", "k_max", "k_sum",
-                         "k_latest", "k_spread", *[f"k_b{i}" for i in range(len(bucket_flags))])
+                         "k_latest", "k_spread", *[f"k_b{i}" for i in range(nb)])
 
-    s = local.join(carry, on=["series", "_chunk"], how="left")
+    # Pass 3: combine; the spread is forward-filled within the chunk.
+    s = local.drop("l_found").join(carry, on=["series", "_chunk"], how="left")
     here = F.when(found, spread(F.coalesce(F.least("k_min", "l_lo"), zero),
                                 F.coalesce(F.greatest("k_max", "l_hi"), zero), F.col("lat")))
     s = s.withColumn("_spread_here", here)
@@ -139,7 +136,8 @@ def state_after_events(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS
         F.coalesce(F.greatest("k_max", "l_max"), zero).alias("max_us"),
         "spread_s",
         (F.col("k_sum") + F.coalesce(F.col("l_sum"), zero)).alias("sum_us"),
-        *[(F.col(f"k_b{i}") + F.col(f"l_b{i}")).alias(f"b{i}") for i in range(len(bucket_flags))])
+        *[(F.col(f"k_b{i}") + F.col(f"l_b{i}")).alias(f"b{i}") for i in range(nb)],
+        "chunk_last")
 
 
 def running_probe_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS) -> DataFrame:
@@ -176,7 +174,7 @@ def _metric_rows(state: DataFrame, extra: list[str]) -> DataFrame:
 
 def final_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS) -> DataFrame:
     """``metric, series, le, value``: every series' metric values after its last event."""
-    state = state_after_events(outcomes, deadline_s)
+    state = state_after_events(outcomes, deadline_s).where("chunk_last")
     cols = [c for c in state.columns if c not in ("series",)]
     last = state.groupBy("series").agg(F.max_by(F.struct(*cols), F.struct(*ORDER)).alias("_s")).select("series", "_s.*")
     return _metric_rows(last, ["series"]).select("metric", "series", "le", "value")

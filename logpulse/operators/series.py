@@ -5,8 +5,8 @@ history into one task, and one key may hold a large share of all rows.  These
 helpers also split each key's history into time chunks:
 
 * ``with_previous`` / ``with_next`` window per (key, chunk) and take the value
-  across a chunk boundary from a small per-chunk summary (one row per key and
-  chunk, reduced map-side before it is shuffled).
+  across a chunk boundary from the neighbouring chunk's edge row (one row per
+  key and chunk, filtered from the window output).
 * ``with_overlap_chunks`` copies the rows a trailing range window needs from the
   previous chunk, marked as context, so range frames stay exact.
 """
@@ -33,19 +33,22 @@ def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
     df = df.withColumn("_chunk", chunk)
     w = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     step = F.lead if forward else F.lag
-    edge = step(F.lit(1)).over(w).isNull()
-    out = df.withColumns({f"{prefix}{c}": step(c).over(w) for c in carry}).withColumn("_edge", edge)
-
-    pick = F.min_by if forward else F.max_by
-    summary = df.groupBy(*keys, "_chunk").agg(
-        pick(F.struct(*carry), F.struct(*order)).alias("_row"))
+    out = df.withColumns({
+        **{f"{prefix}{c}": step(c).over(w) for c in carry},
+        "_first": F.lag(F.lit(1)).over(w).isNull(),
+        "_last": F.lead(F.lit(1)).over(w).isNull(),
+    })
+    # The rows at the chunk edges, one per key and chunk, straight from the
+    # window output (no aggregation): each chunk takes its neighbour's edge row.
+    edge = "_first" if forward else "_last"
+    edges = out.where(F.col(edge)).select(*keys, "_chunk", F.struct(*carry).alias("_row"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
-    carried = summary.select(*keys, "_chunk", step("_row").over(wc).alias("_carry"))
-
+    carried = edges.select(*keys, "_chunk", step("_row").over(wc).alias("_carry"))
+    fill_at = "_last" if forward else "_first"
     joined = out.join(carried, on=[*keys, "_chunk"], how="left")
-    filled = {f"{prefix}{c}": F.when(F.col("_edge"), F.col("_carry")[c]).otherwise(F.col(f"{prefix}{c}"))
+    filled = {f"{prefix}{c}": F.when(F.col(fill_at), F.col("_carry")[c]).otherwise(F.col(f"{prefix}{c}"))
               for c in carry}
-    return joined.withColumns(filled).drop("_chunk", "_edge", "_carry")
+    return joined.withColumns(filled).drop("_chunk", "_first", "_last", "_carry")
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
