@@ -65,7 +65,8 @@ def state_after_events(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS
     """Metric state after every event: ``series, t, kind, probe_id, sent_total,
     stored_total, not_found_total, latest_us, min_us, max_us, spread_s, sum_us,
     b0..b9`` (cumulative bucket counts, b9 is +Infinity) and ``chunk_last``
-    (the event closes its hour chunk)."""
+    (the event closes its hour chunk), plus the event's own ``found`` and
+    ``lat``."""
     bounds = [int(round(b * US)) for b in LATENCY_BUCKETS]
     ev = events(outcomes, deadline_s).withColumn("_chunk", time_chunk("t", chunk_us))
     found = F.coalesce(F.col("found"), F.lit(False))
@@ -137,7 +138,7 @@ def state_after_events(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS
         "spread_s",
         (F.col("k_sum") + F.coalesce(F.col("l_sum"), zero)).alias("sum_us"),
         *[(F.col(f"k_b{i}") + F.col(f"l_b{i}")).alias(f"b{i}") for i in range(nb)],
-        "chunk_last")
+        "chunk_last", "found", "lat")
 
 
 def running_probe_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS) -> DataFrame:
@@ -152,10 +153,8 @@ def running_probe_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECO
 
 def latency_spread(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS) -> DataFrame:
     """``series, probe_id, latency_s, spread_s`` for every found probe."""
-    found = outcomes.select("probe_id", "latency_us").where(F.col("latency_us").isNotNull())
-    run = running_probe_metrics(outcomes, deadline_s).select("series", "probe_id", "spread_s")
-    return run.join(found, on="probe_id", how="inner").select(
-        "series", "probe_id", (F.col("latency_us") / F.lit(float(US))).alias("latency_s"), "spread_s")
+    s = state_after_events(outcomes, deadline_s).where((F.col("kind") == OUTCOME) & F.col("found"))
+    return s.select("series", "probe_id", (F.col("lat") / F.lit(float(US))).alias("latency_s"), "spread_s")
 
 
 def _metric_rows(state: DataFrame, extra: list[str]) -> DataFrame:

@@ -49,7 +49,12 @@ def decode_envelope(records: DataFrame, keep_metadata: bool = True) -> DataFrame
 
 
 def once_per_record(df: DataFrame) -> DataFrame:
-    """Keep one row per ``(partition, offset)``: landed copies of a record are
-    identical, so any survivor will do.  Callers project to the columns they need
-    first, so the shuffle carries only those."""
-    return df.dropDuplicates(["partition", "offset"])
+    """Keep one row per ``(partition, offset)``.
+
+    Landed copies of a record are identical rows, so the rows derived from them
+    are identical too and a plain ``distinct`` over the caller's projection
+    (which includes ``partition`` and ``offset``) removes exactly the copies.
+    It runs as a hash aggregation with a map-side pre-aggregation, and callers
+    project to the few columns they need first, so the shuffle carries only
+    those."""
+    return df.distinct()
