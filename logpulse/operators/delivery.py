@@ -3,10 +3,10 @@
 The core is one interval join.  Stored documents are reduced to *sightings*
 ``(series, probe_id, stored_at)`` by reading the probe ID out of their text, and
 probes are left-joined to them on ``(series, probe_id)``; the time bound
-``sent_at <= stored_at <= sent_at + deadline`` is a join-side filter evaluated
-inside one aggregation.  The equi-key is unique per probe, so the join spreads
-evenly; a probe with a huge number of copies is split by AQE's skew handling,
-and the follow-up aggregation reuses the join's partitioning (no second shuffle).
+``sent_at <= stored_at <= sent_at + deadline`` is evaluated inside the
+per-probe aggregation.  The equi-key is unique per probe, so the join spreads
+evenly, and probe IDs with a huge number of copies are salted over several
+tasks (see ``probe_outcomes``).
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ def seconds(us: Column) -> Column:
 
 
 def sightings(docs: DataFrame, field: str = "content") -> DataFrame:
-    """``series, probe_id, stored_at`` for every stored document that carries a
-    probe ID and a store time."""
-    return (docs.select("series", probe_id(F.col(field)).alias("probe_id"), "stored_at")
+    """``series, probe_id, stored_at, doc_key`` for every stored document that
+    carries a probe ID and a store time; ``doc_key`` is a hash of the document's
+    identity, used to spread one probe's many copies over tasks."""
+    ident = [F.col("doc_id")] if "doc_id" in docs.columns else [F.col(field)]
+    return (docs.select("series", probe_id(F.col(field)).alias("probe_id"), "stored_at",
+                        F.xxhash64(*ident, F.col("stored_at")).alias("doc_key"))
                 .where(F.col("probe_id").isNotNull() & F.col("stored_at").isNotNull()))
 
 
@@ -45,25 +48,50 @@ def extract_probe_ids(docs: DataFrame, field: str = "content") -> DataFrame:
                 .where(F.col("probe_id").startswith(PROBE_ID_PREFIX)))
 
 
+# A probe ID with more sightings than this is split over several join tasks.
+SPLIT_SIGHTINGS = 2_000_000
+
+
 def probe_outcomes(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADLINE_SECONDS,
-                   field: str = "content") -> DataFrame:
+                   field: str = "content", split_rows: int = SPLIT_SIGHTINGS) -> DataFrame:
     """One row per probe: ``probe_id, series, sent_at, observed_at, latency_us,
     first_late_at, sightings``.
 
     ``observed_at`` is the earliest sighting in ``[sent_at, sent_at + deadline]``;
     ``first_late_at`` the earliest after the deadline; ``sightings`` counts every
     sighting whatever its time.
+
+    Skew: a probe whose document was copied very many times would put all its
+    sightings into one join task.  Sightings are first counted per key (combined
+    map-side); keys with more than ``split_rows`` sightings are "hot".  The hot
+    table has at most ``sightings / split_rows`` rows, so it is broadcast.  A hot
+    key's sightings are spread over ``n / split_rows + 1`` salt values and its
+    probe row is copied once per salt; each (key, salt) is aggregated on its own
+    and the partial results are merged per probe.
     """
     deadline_us = int(round(deadline_s * US))
     seen = sightings(docs, field)
-    sent = probes.select("probe_id", "series", "sent_at")
-    joined = sent.join(seen, on=["series", "probe_id"], how="left")
+    hot = (seen.groupBy("series", "probe_id").agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > split_rows)
+           .select("series", "probe_id", (F.col("_n") / F.lit(split_rows)).cast("int").alias("_extra")))
+    hot = F.broadcast(hot)
+    seen = (seen.join(hot, on=["series", "probe_id"], how="left")
+            .withColumn("_salt", F.when(F.col("_extra").isNull(), F.lit(0))
+                        .otherwise(F.pmod(F.col("doc_key"), F.col("_extra") + 1).cast("int")))
+            .drop("_extra", "doc_key"))
+    sent = (probes.select("probe_id", "series", "sent_at").join(hot, on=["series", "probe_id"], how="left")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_extra"), F.lit(0)))))
+            .drop("_extra"))
+    joined = sent.join(seen, on=["series", "probe_id", "_salt"], how="left")
     delay = F.unix_micros("stored_at") - F.unix_micros("sent_at")
     in_time = (delay >= 0) & (delay <= deadline_us)
-    outcomes = joined.groupBy("series", "probe_id", "sent_at").agg(
+    partial = joined.groupBy("series", "probe_id", "sent_at", "_salt").agg(
         F.min(F.when(in_time, F.col("stored_at"))).alias("observed_at"),
         F.min(F.when(delay > deadline_us, F.col("stored_at"))).alias("first_late_at"),
         F.count("stored_at").alias("sightings"))
+    outcomes = partial.groupBy("series", "probe_id", "sent_at").agg(
+        F.min("observed_at").alias("observed_at"), F.min("first_late_at").alias("first_late_at"),
+        F.sum("sightings").alias("sightings"))
     latency = F.unix_micros("observed_at") - F.unix_micros("sent_at")
     return outcomes.withColumn("latency_us", latency).select(
         "probe_id", "series", "sent_at", "observed_at", "latency_us", "first_late_at", "sightings")
