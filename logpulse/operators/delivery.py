@@ -162,28 +162,42 @@ def latency_extremes(outcomes: DataFrame, by: Sequence[str] = ("series",)) -> Da
         seconds(F.coalesce(F.max(pos), F.lit(0))).alias("max_s"))
 
 
-def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float]) -> DataFrame:
+def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequence[float],
+                      bucket_width: int = 10_000) -> DataFrame:
     """Exact interpolated percentiles of an integer column, per key: ``keys, q,
     lo_value, hi_value, frac``; the percentile is ``lo + frac * (hi - lo)``.
 
     With the n values sorted as x0..x(n-1) and h = q(n-1): lo = x(floor h),
-    hi = x(ceil h), frac = h - floor h.  Values are first counted per distinct
-    value (map-side combined), so the ordered pass per key holds at most one row
-    per distinct value - for latencies in microseconds below a fixed deadline
-    that is bounded by the deadline, not by the data volume.
+    hi = x(ceil h), frac = h - floor h.
+
+    No task sorts a whole key.  Values are counted per distinct value and per
+    value bucket of ``bucket_width`` (both combined map-side); a running count
+    over the few buckets of a key locates the buckets holding the wanted ranks,
+    and only the values of those buckets are ordered.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("_hi", F.sum("_c").over(w))
-                    .withColumn("_n", F.sum("_c").over(Window.partitionBy(*keys))))
-    ranked = ranked.withColumn("_lo", F.col("_hi") - F.col("_c"))
-    qcol = F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")
-    pos = ranked.select(*keys, value, "_lo", "_hi", "_n", qcol)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_vb", F.floor(F.col(value) / F.lit(bucket_width))))
+    buckets = counts.groupBy(*keys, "_vb").agg(F.sum("_c").alias("_bc"))
+    wb = Window.partitionBy(*keys).orderBy("_vb")
+    buckets = buckets.withColumns({
+        "_before": F.coalesce(F.sum("_bc").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        "_n": F.sum("_bc").over(Window.partitionBy(*keys)),
+    })
+    targets = buckets.select(*keys, "_vb", "_before", "_bc", "_n",
+                             F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     h = F.col("q") * (F.col("_n") - 1)
-    pos = pos.withColumn("_fl", F.floor(h)).withColumn("_ce", F.ceil(h)).withColumn("_h", h)
+    targets = targets.withColumns({"_h": h, "_fl": F.floor(h), "_ce": F.ceil(h)})
+    inside = lambda r: (F.col("_before") <= r) & (r < F.col("_before") + F.col("_bc"))
+    targets = targets.where(inside(F.col("_fl")) | inside(F.col("_ce")))
+    wanted = targets.select(*keys, "_vb", "_before").distinct()
+    w = Window.partitionBy(*keys, "_vb").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.join(wanted, on=[*keys, "_vb"], how="inner")
+              .withColumn("_hi", F.col("_before") + F.sum("_c").over(w))
+              .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    picks = ranked.join(targets.select(*keys, "_vb", "q", "_h", "_fl", "_ce"), on=[*keys, "_vb"], how="inner")
     covers = lambda r: (F.col("_lo") <= r) & (r < F.col("_hi"))
-    picked = pos.where(covers(F.col("_fl")) | covers(F.col("_ce")))
-    return picked.groupBy(*keys, "q").agg(
+    picks = picks.where(covers(F.col("_fl")) | covers(F.col("_ce")))
+    return picks.groupBy(*keys, "q").agg(
         F.max(F.when(covers(F.col("_fl")), F.col(value))).alias("lo_value"),
         F.max(F.when(covers(F.col("_ce")), F.col(value))).alias("hi_value"),
         F.first(F.col("_h") - F.col("_fl")).alias("frac"))

@@ -49,3 +49,19 @@ def test_buckets_never_decrease_and_counts_add_up(spark, delays):
     values = [r["bucket_count"] for r in hist]
     assert values == sorted(values)
     assert values[-1] == hist[-1]["latency_count"] == counts["stored"]
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 50_000), min_size=1, max_size=60), st.sampled_from([7, 1000, 10_000]))
+def test_exact_percentiles_match_brute_force(spark, values, width):
+    from logpulse.operators.delivery import exact_percentiles
+
+    df = spark.createDataFrame([("k", v) for v in values], "k string, v long")
+    qs = (0.0, 0.5, 0.95, 0.99, 1.0)
+    got = {r["q"]: r["lo_value"] + r["frac"] * (r["hi_value"] - r["lo_value"])
+           for r in exact_percentiles(df, ["k"], "v", qs, bucket_width=width).collect()}
+    xs = sorted(values)
+    for q in qs:
+        h = q * (len(xs) - 1)
+        lo, hi = xs[int(h // 1)], xs[-int(-h // 1)]
+        assert abs(got[q] - (lo + (h - h // 1) * (hi - lo))) < 1e-6
