@@ -260,3 +260,21 @@ def scenario_latency_summary(outcomes: DataFrame, pipelines: DataFrame) -> DataF
     summary = latency_summary(tagged, by=["scenario"]).drop("found")
     return counts.join(summary, on="scenario", how="left").select(
         "scenario", "sent", "found", "lost", "mean_s", "median_s", "min_s", "max_s")
+
+
+def daily_delivery_loss(outcomes: DataFrame) -> DataFrame:
+    """``series, day, sent, lost, loss_ratio`` by UTC day of sending, to trend a
+    pipeline's health over weeks."""
+    return (outcomes.groupBy("series", F.to_date("sent_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("sent"), F.count_if(F.col("observed_at").isNull()).alias("lost"))
+            .withColumn("loss_ratio", F.col("lost") / F.col("sent")))
+
+
+def collection_duplicates(docs: DataFrame) -> DataFrame:
+    """``series, duplicated, surplus``: per collection series, how many distinct
+    documents (same timestamp, host and text) were stored more than once, and
+    how many surplus copies there are."""
+    copies = docs.groupBy("series", "timestamp", "hostname", "content").agg(F.count(F.lit(1)).alias("_n"))
+    return copies.groupBy("series").agg(
+        F.count_if(F.col("_n") >= 2).alias("duplicated"),
+        F.sum(F.col("_n") - 1).cast("long").alias("surplus"))

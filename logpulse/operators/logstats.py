@@ -114,3 +114,17 @@ def approx_distinct_hosts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     text = value_text()
     rows = _syslog(records).select(F.to_date("timestamp").alias("day"), _host(text).alias("hostname"))
     return rows.groupBy("day").agg(F.approx_count_distinct("hostname", rsd).cast("double").alias("hosts_estimate"))
+
+
+def host_silence_gaps(records: DataFrame, gap_seconds: float = 3600.0) -> DataFrame:
+    """``hostname, silent_from, silent_until, silence_s``: consecutive syslog
+    lines of a host (by broker time) more than ``gap_seconds`` apart, whatever
+    the line says - hosts that went quiet, heartbeats or not."""
+    rows = _syslog(records).select("partition", "offset", "timestamp", _host(value_text()).alias("hostname"))
+    rows = once_per_record(rows.where(F.col("hostname").isNotNull())).withColumn("t", F.unix_micros("timestamp"))
+    rows = with_previous(rows, keys=["hostname"], order=["t", "partition", "offset"],
+                         chunk=F.col("t") - F.pmod(F.col("t"), F.lit(86_400_000_000)), carry=["t", "timestamp"])
+    gap = (F.col("t") - F.col("prev_t")) / F.lit(1e6)
+    return (rows.where(gap > gap_seconds)
+            .select("hostname", F.col("prev_timestamp").alias("silent_from"), F.col("timestamp").alias("silent_until"),
+                    gap.alias("silence_s")))

@@ -107,3 +107,14 @@ def probe_metrics_scrape(spark: SparkSession, base: str) -> DataFrame:
     """The exporter's metric state sampled every 15 s per series."""
     from logpulse.operators.exporter import scrape_metrics
     return scrape_metrics(outcomes(spark, base))
+
+
+def daily_delivery_loss(spark: SparkSession, base: str) -> DataFrame:
+    """Per series and day of sending: probes sent, lost and the loss ratio."""
+    return d.daily_delivery_loss(outcomes(spark, base))
+
+
+def collection_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Per series, documents stored more than once and their surplus copies."""
+    use_utc(spark)
+    return d.collection_duplicates(read_table(spark, base, "stored_logs"))

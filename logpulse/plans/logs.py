@@ -79,3 +79,8 @@ def decoded_processed(spark: SparkSession, base: str) -> DataFrame:
 def collection_field_census(spark: SparkSession, base: str) -> DataFrame:
     """Field names of processed-topic documents with how many carry each."""
     return rec.field_census(rec.processed_records(_records(spark, base)))
+
+
+def host_silence_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Hosts that logged nothing for more than an hour."""
+    return ls.host_silence_gaps(_records(spark, base), 3600.0)
