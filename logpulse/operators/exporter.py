@@ -157,8 +157,9 @@ def latency_spread(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS) ->
     return s.select("series", "probe_id", (F.col("lat") / F.lit(float(US))).alias("latency_s"), "spread_s")
 
 
-def _metric_rows(state: DataFrame, extra: list[str]) -> DataFrame:
-    """Unfold a state row into the exporter's 19 named samples."""
+def to_metric_samples(state: DataFrame, extra: list[str]) -> DataFrame:
+    """Unfold exporter state rows into the exporter's 19 named samples
+    ``extra..., metric, le, value`` (``le`` only for histogram buckets)."""
     sec = lambda c: F.col(c).cast("double") / F.lit(float(US))
     nl = F.lit(None).cast("double")
     rows = [(SENT, nl, F.col("sent_total").cast("double")), (STORED, nl, F.col("stored_total").cast("double")),
@@ -176,7 +177,7 @@ def final_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS) ->
     state = state_after_events(outcomes, deadline_s).where("chunk_last")
     cols = [c for c in state.columns if c not in ("series",)]
     last = state.groupBy("series").agg(F.max_by(F.struct(*cols), F.struct(*ORDER)).alias("_s")).select("series", "_s.*")
-    return _metric_rows(last, ["series"]).select("metric", "series", "le", "value")
+    return to_metric_samples(last, ["series"]).select("metric", "series", "le", "value")
 
 
 def scrape_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS, step_us: int = SCRAPE_STEP_US,
@@ -190,4 +191,4 @@ def scrape_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS, st
     until = F.coalesce(F.col("next_t") - 1, F.col("t"))
     ticked = state.withColumn("_tick", F.explode(ticks_between(F.col("t"), until, step_us)))
     ticked = ticked.withColumn("ts", F.timestamp_micros("_tick"))
-    return _metric_rows(ticked, ["series", "ts"]).select("metric", "series", "le", "ts", "value")
+    return to_metric_samples(ticked, ["series", "ts"]).select("metric", "series", "le", "ts", "value")

@@ -109,6 +109,21 @@ def processed_records(records: DataFrame) -> DataFrame:
     return rows.withColumn("valid", valid)
 
 
+def validate_json(records: DataFrame, on_error: str = "quarantine") -> tuple[DataFrame, DataFrame]:
+    """Split processed-topic records into ``(good, bad)``: decoded documents and
+    quarantined raw records.  ``on_error="fail"`` raises on the first invalid
+    record instead (this runs a job)."""
+    checked = processed_records(records)
+    bad = quarantined(checked)
+    if on_error == "fail":
+        first = bad.orderBy("partition", "offset").first()
+        if first is not None:
+            raise ValueError(f"record {first['partition']}/{first['offset']} is not a JSON object")
+    elif on_error != "quarantine":
+        raise ValueError("on_error must be 'quarantine' or 'fail'")
+    return decode_processed(checked), bad
+
+
 def decode_processed(checked: DataFrame) -> DataFrame:
     """Valid records decoded to ``partition, offset, TIMESTAMP, HOSTNAME, MESSAGE``."""
     return (checked.where("valid")

@@ -97,6 +97,41 @@ def run_stream(df: DataFrame, writer: BatchWriter, checkpoint: str, trigger: dic
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def write_collection(stream: DataFrame, path: str, checkpoint: str, key: Sequence[str] = SOURCE_KEY,
+                     show: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Append every micro-batch of ``stream`` to the collection at ``path``
+    exactly once per key; the checkpoint lets a restart resume where it stopped."""
+    return run_stream(stream, keyed_batch_writer(path, key, show), checkpoint, trigger)
+
+
+def fan_out(*writers: BatchWriter) -> BatchWriter:
+    """One ``foreachBatch`` function feeding several sinks from the same batch:
+    the batch is computed once (persisted) and handed to each writer; each
+    writer is repeatable, so a retried batch duplicates nothing anywhere."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        batch = batch.persist()
+        try:
+            for writer in writers:
+                writer(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def console_writer(num_rows: int = 20) -> BatchWriter:
+    """Print a batch untruncated (a ``foreachBatch`` stand-in for the console sink)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        print(f"batch {batch_id}")
+        batch.show(num_rows, truncate=False)
+
+    return write
+
+
 def write_console(df: DataFrame, checkpoint: str, trigger: dict | None = None, num_rows: int = 20) -> StreamingQuery:
     """Print every micro-batch with cells untruncated (debugging sink)."""
     return (df.writeStream.format("console").option("truncate", False).option("numRows", num_rows)

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logpulse.functions.jsonfmt import decode_record, is_json_object
 from logpulse.operators.records import decode_processed, structure_syslog, syslog_to_json
-from logpulse.functions.jsonfmt import is_json_object
-from logpulse.sources.sinks import (batch_path, keyed_batch_writer, new_keys, run_stream, write_batch,
-                                    write_console, write_topic)
+from logpulse.sources.sinks import (console_writer, fan_out, keyed_batch_writer, new_keys, run_stream,
+                                    write_batch, write_collection, write_console, write_topic)
+from logpulse.sources.files import read_log_lines
 from logpulse.sources.topics import PROCESSED_TOPIC, SYSLOG_TOPIC, topic_records, value_text
 
 COLLECTION_COLUMNS = ["partition", "offset", "timestamp", "hostname", "content"]
@@ -48,12 +49,19 @@ FROM {raw}
 """
 
 
+def derived_stream(spark, name: str, sql: str) -> DataFrame:
+    """A named standing query: ``sql`` over other named streams, registered as
+    ``name`` so later statements can read from it."""
+    df = spark.sql(sql)
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def start_syslog_to_collection(records: DataFrame, collection: str, checkpoint: str, show: bool = True,
                                trigger: dict | None = None) -> StreamingQuery:
     """Scenario 1: parse each syslog record with the regex parser and append it
     to the collection once (empty batches skipped, batches shown untruncated)."""
-    docs = structure_syslog(records)
-    return run_stream(docs, keyed_batch_writer(collection, show=show), checkpoint, trigger, name=None)
+    return write_collection(structure_syslog(records), collection, checkpoint, show=show, trigger=trigger)
 
 
 def start_syslog_to_json_topic(records: DataFrame, topic_path: str, checkpoint: str,
@@ -116,42 +124,33 @@ def start_split_sql_stream(records: DataFrame, topic_path: str, checkpoint: str,
     spark = records.sparkSession
     records_view, raw_view, parsed_view = names
     records.createOrReplaceTempView(records_view)
-    spark.sql(RAW_STREAM_SQL.format(records=records_view)).createOrReplaceTempView(raw_view)
-    parsed = spark.sql(PARSED_STREAM_SQL.format(raw=raw_view))
-    parsed.createOrReplaceTempView(parsed_view)
+    derived_stream(spark, raw_view, RAW_STREAM_SQL.format(records=records_view))
+    parsed = derived_stream(spark, parsed_view, PARSED_STREAM_SQL.format(raw=raw_view))
     return write_topic(parsed, PROCESSED_TOPIC, checkpoint, bootstrap_servers, topic_path, trigger)
 
 
 def fan_out_batch_writer(collection: str, topic_path: str, show: bool = True):
-    """``foreachBatch`` function sending one parsed batch to the collection, the
-    topic and the console: the source is read once per micro-batch, and each
-    sink write is repeatable."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch = batch.persist()
-        try:
-            fresh = new_keys(syslog_to_json(batch, parser="trim_regex"), topic_path, batch_id).persist()
-            write_batch(fresh, topic_path, batch_id, sort_by=["partition", "offset"])
-            docs = fresh.select("partition", "offset",
-                                F.from_json("value", "TIMESTAMP string, HOSTNAME string, MESSAGE string").alias("d"))
-            write_batch(docs.select("partition", "offset", "d.*"), collection, batch_id, sort_by=["partition", "offset"])
-            if show:
-                print(f"batch {batch_id}")
-                fresh.show(truncate=False)
-            fresh.unpersist()
-        finally:
-            batch.unpersist()
-
-    return write
+    """``foreachBatch`` function sending one parsed batch to the topic, the
+    collection and the console: the source is read once per micro-batch, and
+    each sink write is repeatable."""
+    to_topic = keyed_batch_writer(topic_path)
+    to_collection = keyed_batch_writer(collection)
+    writers = [
+        lambda batch, batch_id: to_topic(batch.select(*TOPIC_COLUMNS), batch_id),
+        lambda batch, batch_id: to_collection(
+            batch.select("partition", "offset", decode_record(F.col("value")).alias("d"))
+                 .select("partition", "offset", "d.*"), batch_id),
+    ]
+    if show:
+        writers.append(lambda batch, batch_id: console_writer()(batch.select(*TOPIC_COLUMNS), batch_id))
+    return fan_out(*writers)
 
 
 def start_fan_out(records: DataFrame, collection: str, topic_path: str, checkpoint: str, show: bool = True,
                   trigger: dict | None = None) -> StreamingQuery:
     """One streaming query writing every parsed record to three sinks."""
-    syslog = topic_records(records, SYSLOG_TOPIC)
-    return run_stream(syslog, fan_out_batch_writer(collection, topic_path, show), checkpoint, trigger)
+    parsed = syslog_to_json(records, parser="trim_regex")
+    return run_stream(parsed, fan_out_batch_writer(collection, topic_path, show), checkpoint, trigger)
 
 
 def start_replay_by_bytes(path: str, spark, bytes_per_trigger: int, sink: str, checkpoint: str,
@@ -159,6 +158,6 @@ def start_replay_by_bytes(path: str, spark, bytes_per_trigger: int, sink: str, c
     """Backfill archived log files as a stream admitting at most
     ``bytes_per_trigger`` bytes of files per trigger (a larger single file is
     admitted alone), one trigger per ``interval``; lines land in ``sink``."""
-    lines = spark.readStream.option("maxBytesPerTrigger", bytes_per_trigger).text(path)
+    lines = read_log_lines(spark, path, streaming=True, max_bytes_per_trigger=bytes_per_trigger)
     return (lines.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).start())
