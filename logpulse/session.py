@@ -9,13 +9,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every logpulse job relies on.  All report times are UTC, AQE
-# re-plans joins (broadcast only when the measured side is small) and splits
-# skewed partitions at run time.
+# re-plans joins (broadcast only when the measured side is small), splits
+# skewed partitions and coalesces small ones towards the advisory size, and
+# scans split files into input partitions that fit comfortably in an executor
+# core's memory.  Set spark.sql.shuffle.partitions high for the cluster (a few
+# per core); AQE coalesces what turns out small.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.ui.enabled": "false",
 }
 
