@@ -161,3 +161,21 @@ def test_running_state_ignores_arrival_order(spark, scratch):
     want = running_probe_metrics(outcomes).orderBy(F.col("event_at").desc()).first()
     for c in ("sent_total", "stored_total", "not_found_total", "latest_s", "min_s", "max_s", "spread_s"):
         assert got[c] == pytest.approx(want[c]), c
+
+
+def test_collector_writes_topic_and_archives(spark, data_root):
+    import glob
+
+    from logpulse.plans.pipelines import collector_ingest
+    from logpulse.sources.tables import read_table
+
+    base = os.path.join(data_root, "sf0.001")
+    published = collector_ingest(spark, base)
+    assert published.count() == read_table(spark, base, "wire_messages").count()
+    topic_folder = published.inputFiles()[0].split("/syslog/")[0].replace("file:", "")
+    days = sorted(glob.glob(os.path.join(topic_folder, "messages", "date=*")))
+    kv_days = sorted(glob.glob(os.path.join(topic_folder, "messages-kv", "date=*")))
+    assert days and [os.path.basename(d) for d in days] == [os.path.basename(d) for d in kv_days]
+    archived = spark.read.text(os.path.join(topic_folder, "messages"))
+    # Bodies may hold line breaks, so the text archive has at least one line per message.
+    assert archived.count() >= published.count()
