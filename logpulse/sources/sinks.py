@@ -42,17 +42,28 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
     df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
 
 
-def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SOURCE_KEY) -> DataFrame:
+def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SOURCE_KEY,
+             lookback_batches: int | None = None) -> DataFrame:
     """Rows of ``batch`` (one per key) whose key no earlier batch has stored.
 
     Only the key columns of the stored table are read, restricted to the
     batch's offset range so Parquet min/max statistics skip unrelated files.
+    With ``lookback_batches`` only that many preceding batch folders are
+    consulted (a bounded listing for standing jobs whose replays arrive within
+    that distance); by default every earlier batch is.
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(list(key))
     if not _exists(spark, path):
         return rows
-    stored = spark.read.parquet(path).where(F.col("batch_id") != batch_id)
+    if lookback_batches is None:
+        stored = spark.read.parquet(path).where(F.col("batch_id") != batch_id)
+    else:
+        earlier = [batch_path(path, i) for i in range(max(0, batch_id - lookback_batches), batch_id)]
+        earlier = [p for p in earlier if _exists(spark, p)]
+        if not earlier:
+            return rows
+        stored = spark.read.option("basePath", path).parquet(*earlier)
     if "offset" in key:
         bounds = rows.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
         if bounds["lo"] is None:
@@ -62,7 +73,8 @@ def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SO
 
 
 def keyed_batch_writer(path: str, key: Sequence[str] = SOURCE_KEY, show: bool = False,
-                       transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:
+                       transform: Callable[[DataFrame], DataFrame] | None = None,
+                       lookback_batches: int | None = None) -> BatchWriter:
     """A ``foreachBatch`` function appending each micro-batch to a keyed table
     exactly once: empty batches are skipped, keys already stored are dropped,
     and a retried batch replaces its own earlier attempt."""
@@ -76,7 +88,7 @@ def keyed_batch_writer(path: str, key: Sequence[str] = SOURCE_KEY, show: bool =
                 print(f"batch {batch_id}")
                 batch.show(truncate=False)
             rows = transform(batch) if transform else batch
-            write_batch(new_keys(rows, path, batch_id, key), path, batch_id, sort_by=list(key))
+            write_batch(new_keys(rows, path, batch_id, key, lookback_batches), path, batch_id, sort_by=list(key))
         finally:
             batch.unpersist()
 

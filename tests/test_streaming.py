@@ -89,6 +89,17 @@ def test_retried_batch_adds_nothing(spark, scratch):
     assert spark.read.parquet(f"{scratch}/logs").count() == 40
 
 
+def test_lookback_limits_which_batches_are_checked(spark, scratch):
+    df = structure_syslog(spark.createDataFrame(topic_rows(copies=False), SCHEMAS["topic_records"]))
+    write = keyed_batch_writer(f"{scratch}/logs", lookback_batches=1)
+    write(df.where("offset < 10"), 0)
+    write(df.where("offset >= 10 AND offset < 20"), 1)
+    write(df.where("offset < 20"), 2)   # offsets 10-19 are in the previous batch and skipped
+    got = spark.read.parquet(f"{scratch}/logs")
+    assert got.where("batch_id = 2").count() == 10
+    assert got.select("partition", "offset").distinct().count() == 20
+
+
 def test_merge_replaces_and_inserts(spark, scratch):
     base = spark.createDataFrame(topic_rows(copies=False), SCHEMAS["topic_records"])
     docs = structure_syslog(base)
