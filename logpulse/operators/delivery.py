@@ -278,3 +278,24 @@ def collection_duplicates(docs: DataFrame) -> DataFrame:
     return copies.groupBy("series").agg(
         F.count_if(F.col("_n") >= 2).alias("duplicated"),
         F.sum(F.col("_n") - 1).cast("long").alias("surplus"))
+
+
+def store_lag_by_series(docs: DataFrame) -> DataFrame:
+    """``series, docs, mean_lag_s, median_lag_s, p99_lag_s, max_lag_s``: store
+    time minus the header time written in each stored line, for every document
+    with a valid header time - the end-to-end lag of all traffic, not only
+    probes.  Percentiles are exact (interpolated)."""
+    from logpulse.functions.parsing import header_time
+
+    lag = docs.select("series", (F.unix_micros("stored_at") - F.unix_micros(header_time(F.col("timestamp"))))
+                      .alias("lag_us")).where(F.col("lag_us").isNotNull())
+    stats = lag.groupBy("series").agg(
+        F.count(F.lit(1)).alias("docs"), seconds(F.sum("lag_us") / F.count(F.lit(1))).alias("mean_lag_s"),
+        seconds(F.max("lag_us")).alias("max_lag_s"))
+    pct = exact_percentiles(lag, ["series"], "lag_us", (0.5, 0.99), bucket_width=1_000_000)
+    value = seconds(F.col("lo_value") + F.col("frac") * (F.col("hi_value") - F.col("lo_value")))
+    wide = pct.groupBy("series").agg(
+        F.max(F.when(F.col("q") == 0.5, value)).alias("median_lag_s"),
+        F.max(F.when(F.col("q") == 0.99, value)).alias("p99_lag_s"))
+    return stats.join(wide, on="series", how="left").select(
+        "series", "docs", "mean_lag_s", "median_lag_s", "p99_lag_s", "max_lag_s")

@@ -140,3 +140,24 @@ def field_census(checked: DataFrame) -> DataFrame:
     """``field, documents``: how many valid records carry each top-level key."""
     keys = checked.where("valid").select(F.explode(F.array_distinct(object_keys(F.col("value")))).alias("field"))
     return keys.groupBy("field").agg(F.count(F.lit(1)).alias("documents"))
+
+
+def parser_loss_summary(records: DataFrame) -> DataFrame:
+    """``parser, records, kept, empty_time, empty_host, empty_text``: for each
+    pipeline parser over the distinct syslog records with readable text, how
+    many survive the route's read (the delimited read of the split route skips
+    lines with a comma) and how many of those get an empty or missing field."""
+    rows = topic_records(records, SYSLOG_TOPIC).select("partition", "offset", line_text().alias("line"))
+    rows = once_per_record(rows.where(F.col("line").isNotNull()))
+    blank = lambda c: c.isNull() | (c == "")
+    aggs = [F.count(F.lit(1)).alias("records")]
+    for name, parser in PARSERS.items():
+        kept = ~F.col("line").contains(",") if name == "split" else F.lit(True)
+        t, h, m = parser(F.col("line"))
+        aggs += [F.count_if(kept).alias(f"{name}_kept"), F.count_if(kept & blank(t)).alias(f"{name}_time"),
+                 F.count_if(kept & blank(h)).alias(f"{name}_host"), F.count_if(kept & blank(m)).alias(f"{name}_text")]
+    totals = rows.agg(*aggs)
+    out = F.array(*[F.struct(F.lit(n).alias("parser"), F.col("records"), F.col(f"{n}_kept").alias("kept"),
+                             F.col(f"{n}_time").alias("empty_time"), F.col(f"{n}_host").alias("empty_host"),
+                             F.col(f"{n}_text").alias("empty_text")) for n in PARSERS])
+    return totals.select(F.inline(out))

@@ -118,3 +118,9 @@ def collection_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Per series, documents stored more than once and their surplus copies."""
     use_utc(spark)
     return d.collection_duplicates(read_table(spark, base, "stored_logs"))
+
+
+def store_lag_by_series(spark: SparkSession, base: str) -> DataFrame:
+    """Per series, how long stored lines took from their header time to the store."""
+    use_utc(spark)
+    return d.store_lag_by_series(read_table(spark, base, "stored_logs"))

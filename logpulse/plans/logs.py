@@ -84,3 +84,8 @@ def collection_field_census(spark: SparkSession, base: str) -> DataFrame:
 def host_silence_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Hosts that logged nothing for more than an hour."""
     return ls.host_silence_gaps(_records(spark, base), 3600.0)
+
+
+def parser_loss_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per pipeline parser: records kept and records with empty fields."""
+    return rec.parser_loss_summary(_records(spark, base))
