@@ -53,7 +53,7 @@ SPLIT_SIGHTINGS = 2_000_000
 
 
 def probe_outcomes(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADLINE_SECONDS,
-                   field: str = "content", split_rows: int = SPLIT_SIGHTINGS) -> DataFrame:
+                   field: str = "content", split_rows: int | None = SPLIT_SIGHTINGS) -> DataFrame:
     """One row per probe: ``probe_id, series, sent_at, observed_at, latency_us,
     first_late_at, sightings``.
 
@@ -67,10 +67,15 @@ def probe_outcomes(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADL
     table has at most ``sightings / split_rows`` rows, so it is broadcast.  A hot
     key's sightings are spread over ``n / split_rows + 1`` salt values and its
     probe row is copied once per salt; each (key, salt) is aggregated on its own
-    and the partial results are merged per probe.
+    and the partial results are merged per probe.  Finding the hot keys costs a
+    second pass over the documents' text; ``split_rows=None`` skips it (and the
+    salting) when copies are known to be few.
     """
     deadline_us = int(round(deadline_s * US))
     seen = sightings(docs, field)
+    if split_rows is None:
+        return _outcomes(probes.select("probe_id", "series", "sent_at").withColumn("_salt", F.lit(0)),
+                         seen.withColumn("_salt", F.lit(0)).drop("doc_key"), deadline_us)
     hot = (seen.groupBy("series", "probe_id").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > split_rows)
            .select("series", "probe_id", (F.col("_n") / F.lit(split_rows)).cast("int").alias("_extra")))
@@ -82,6 +87,10 @@ def probe_outcomes(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADL
     sent = (probes.select("probe_id", "series", "sent_at").join(hot, on=["series", "probe_id"], how="left")
             .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_extra"), F.lit(0)))))
             .drop("_extra"))
+    return _outcomes(sent, seen, deadline_us)
+
+
+def _outcomes(sent: DataFrame, seen: DataFrame, deadline_us: int) -> DataFrame:
     joined = sent.join(seen, on=["series", "probe_id", "_salt"], how="left")
     delay = F.unix_micros("stored_at") - F.unix_micros("sent_at")
     in_time = (delay >= 0) & (delay <= deadline_us)

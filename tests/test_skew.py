@@ -27,7 +27,7 @@ def test_hot_probe_split_matches_brute_force(spark):
         ok = [t for t in times if sent <= t <= sent + dt.timedelta(seconds=10)]
         late = [t for t in times if t > sent + dt.timedelta(seconds=10)]
         want[pid] = (min(ok) if ok else None, min(late) if late else None, len(times))
-    for split in (50, 10_000_000):
+    for split in (50, 10_000_000, None):
         got = {r["probe_id"]: (r["observed_at"], r["first_late_at"], r["sightings"])
                for r in probe_outcomes(p, s, split_rows=split).collect()}
         assert got == want, split
