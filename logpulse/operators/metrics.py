@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.operators.delivery import INF, LATENCY_BUCKETS, QUANTILES
-from logpulse.operators.series import (DAY_US, HOUR_US, ticks_between, time_chunk, with_next,
+from logpulse.operators.series import (DAY_US, ticks_between, time_chunk, with_next,
                                        with_overlap_chunks, with_previous)
 
 SERIES_KEY = ["metric", "series", "instance", "le"]

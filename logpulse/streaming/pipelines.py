@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,7 +18,7 @@ from logpulse.operators.records import decode_processed, structure_syslog, syslo
 from logpulse.sources.sinks import (console_writer, fan_out, keyed_batch_writer, new_keys, run_stream,
                                     write_batch, write_collection, write_console, write_topic)
 from logpulse.sources.files import read_log_lines
-from logpulse.sources.topics import PROCESSED_TOPIC, SYSLOG_TOPIC, topic_records, value_text
+from logpulse.sources.topics import PROCESSED_TOPIC, topic_records, value_text
 
 COLLECTION_COLUMNS = ["partition", "offset", "timestamp", "hostname", "content"]
 PROCESSED_COLUMNS = ["partition", "offset", "TIMESTAMP", "HOSTNAME", "MESSAGE"]

@@ -3,8 +3,6 @@ salted join must give the same outcomes as a plain computation in Python."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from logpulse.operators.delivery import probe_outcomes
 
 T0 = dt.datetime(2026, 2, 2)
