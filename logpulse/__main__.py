@@ -3,7 +3,8 @@
     python -m logpulse REPORT FOLDER [--out PATH] [--format parquet]
     python -m logpulse --list
 
-Without ``--out`` the first rows are printed.
+Without ``--out`` the first rows are printed; an existing ``--out`` path is
+never replaced.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"logpulse-{args.report}")
     result = jobs[args.report](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").format(args.format).save(args.out)
+        result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(20, truncate=False)
     return 0

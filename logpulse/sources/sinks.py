@@ -3,8 +3,9 @@
 Structured Streaming's ``foreachBatch`` is at-least-once: a micro-batch can run
 again after a failure.  Every batch writer here is therefore *repeatable*:
 
-* each micro-batch goes to its own ``batch_id=N`` folder, replaced wholesale
-  when the batch is retried, so a retry never adds rows;
+* each micro-batch goes to its own ``batch_id=N`` folder; a retried batch
+  whose folder is committed is skipped, and an uncommitted attempt's debris
+  is replaced, so a retry never adds rows;
 * keyed tables (rows identified by their source position) also skip keys that
   earlier batches already stored, reading only the key columns of the stored
   table within the batch's key range.
@@ -36,10 +37,19 @@ def batch_path(path: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                 sort_by: Sequence[str] | None = None) -> None:
-    """Replace the ``batch_id=N`` folder of a batch-partitioned table with ``df``."""
+    """Write ``df`` as the ``batch_id=N`` folder of a batch-partitioned table.
+
+    A batch whose folder is already committed (``_SUCCESS`` present) was fully
+    written by an earlier attempt and is left as it is.  Otherwise any folder
+    there is debris of an uncommitted attempt of this same batch and is
+    replaced, so a retry never adds rows and committed data is never deleted.
+    """
+    target = batch_path(path, batch_id)
+    if _exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
+        return
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    df.write.mode("overwrite").format(fmt).save(batch_path(path, batch_id))
+    df.write.mode("overwrite").format(fmt).save(target)
 
 
 def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SOURCE_KEY,
@@ -208,7 +218,7 @@ def merge_into_collection(updates: DataFrame, path: str, staging: str, key: Sequ
         kept = (stored.join(touched, on=["partition", "block"], how="left_semi")
                       .join(incoming.select(*key), on=list(key), how="left_anti"))
         merged = incoming.unionByName(kept.select(*incoming.columns))
-    merged.write.mode("overwrite").parquet(staging)
+    merged.write.mode("errorifexists").parquet(staging)
     (spark.read.parquet(staging).repartition("partition", "block").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition", "block").parquet(path))
