@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 # skewed partitions and coalesces small ones towards the advisory size, and
 # scans split files into input partitions that fit comfortably in an executor
 # core's memory.  Set spark.sql.shuffle.partitions high for the cluster (a few
-# per core); AQE coalesces what turns out small.
+# per core); AQE coalesces what turns out small.  Streaming state lives in
+# RocksDB (off the JVM heap, spilling to local disk) and is checkpointed as
+# change logs, so large join and dedup state neither exhausts executor memory
+# nor rewrites full snapshots every micro-batch.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
