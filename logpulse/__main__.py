@@ -26,7 +26,7 @@ def reports() -> dict:
             if callable(job) and not name.startswith("_") and getattr(job, "__module__", "") == module.__name__:
                 found[name] = job
     found.pop("outcomes", None)
-    for helper in ("search_messages", "preview"):
+    for helper in ("search_messages", "preview", "delivery_bundle"):
         found.pop(helper, None)
     return found
 

@@ -124,3 +124,32 @@ def store_lag_by_series(spark: SparkSession, base: str) -> DataFrame:
     """Per series, how long stored lines took from their header time to the store."""
     use_utc(spark)
     return d.store_lag_by_series(read_table(spark, base, "stored_logs"))
+
+
+def delivery_bundle(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
+    """Every delivery report from one probe-to-document join.
+
+    The outcomes are computed once and written to ``<out>/outcomes`` (``out`` is
+    a new folder on shared storage); each report then reads that table instead
+    of repeating the join.  Returns report name -> DataFrame.
+    """
+    import os
+
+    from logpulse.operators import exporter as ex
+
+    path = os.path.join(out, "outcomes")
+    outcomes(spark, base).write.mode("errorifexists").parquet(path)
+    o = spark.read.parquet(path)
+    pipes = read_table(spark, base, "pipelines")
+    return {
+        "match_probes": d.match_probes(o), "lost_probes": d.lost_probes(o),
+        "late_deliveries": d.late_deliveries(o), "duplicate_deliveries": d.duplicate_deliveries(o),
+        "delivery_counts": d.delivery_counts(o), "latency_histogram": d.latency_histogram(o),
+        "latest_latency": d.latest_latency(o), "latency_extremes": d.latency_extremes(o),
+        "latency_summary": d.latency_summary(o), "exact_latency_percentiles": d.exact_latency_percentiles(o),
+        "approx_latency_quantiles": d.approx_latency_quantiles(o),
+        "hourly_delivery_report": d.hourly_delivery_report(o), "daily_delivery_loss": d.daily_delivery_loss(o),
+        "scenario_latency_summary": d.scenario_latency_summary(o, pipes),
+        "running_probe_metrics": ex.running_probe_metrics(o), "latency_spread": ex.latency_spread(o),
+        "probe_metrics_final": ex.final_metrics(o), "probe_metrics_scrape": ex.scrape_metrics(o),
+    }

@@ -42,3 +42,13 @@ def test_report_matches_sql(spark, folder, con, name):
 def test_every_sql_has_a_job():
     for name in SQL:
         assert callable(plan(name))
+
+
+def test_delivery_bundle_matches_single_reports(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    bundle = delivery.delivery_bundle(spark, base, str(tmp_path / "bundle"))
+    con = duck(base)
+    for name, df in bundle.items():
+        if name in SQL:
+            got, want = spark_rows(df), sql_rows(con, SQL[name])
+            assert got == want, (name, diff(got, want))
