@@ -15,17 +15,23 @@ PROCESSED_TOPIC = "SyslogProcessed"
 
 
 def read_topic(spark: SparkSession, topic: str, bootstrap_servers: str, start: str = "latest",
-               streaming: bool = True, options: dict | None = None) -> DataFrame:
+               streaming: bool = True, max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None, options: dict | None = None) -> DataFrame:
     """Subscribe to a Kafka topic.  A fresh streaming query starts at ``start``
-    (``latest`` skips what is already there); later runs resume from their
-    checkpoint.  Needs the Kafka connector on the classpath."""
+    (``latest`` skips what is already there, ``earliest`` replays it); later
+    runs resume from their checkpoint.  ``max_offsets_per_trigger`` bounds each
+    micro-batch and ``min_partitions`` splits a topic with few partitions over
+    more tasks.  Needs the Kafka connector on the classpath."""
     reader = spark.readStream if streaming else spark.read
-    return (reader.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", start)
-            .options(**(options or {}))
-            .load())
+    reader = (reader.format("kafka")
+              .option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", start))
+    if max_offsets_per_trigger and streaming:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
+    return reader.options(**(options or {})).load()
 
 
 def value_text(value: str = "value"):
