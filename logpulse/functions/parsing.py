@@ -54,7 +54,9 @@ def split_fields(line: Column | str) -> tuple[Column, Column, Column]:
     line breaks stay inside the message.
     """
     line = _col(line)
-    pieces = F.split(line, " ", -1)
+    # Only the first two pieces are used; a limit of 3 keeps the rest of the
+    # line in one piece instead of splitting long messages word by word.
+    pieces = F.split(line, " ", 3)
     first = F.try_element_at(pieces, F.lit(1))
     second = F.try_element_at(pieces, F.lit(2))
     start = F.length(first) + F.length(second) + F.lit(2)

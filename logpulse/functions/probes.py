@@ -6,12 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The probe ID is the first whitespace-free token after this marker.
+PROBE_MARKER = "unique id "
 PROBE_ID_PATTERN = r"unique id (\S+)"
 # The claimed send time, epoch seconds with up to six decimals.
 SENT_AT_PATTERN = r" - sent at (\S+)"
 PROBE_ID_PREFIX = "test-id-"
 
 
+def may_carry_probe(text: Column) -> Column:
+    """Cheap pre-check (a substring search) that every probe message passes;
+    filtering on it first keeps ordinary log lines away from the regex."""
+    return text.contains(PROBE_MARKER)
+
+
 def probe_id(text: Column) -> Column:
     """The probe ID carried by a message, or null when it carries none."""
     token = F.regexp_extract(text, PROBE_ID_PATTERN, 1)

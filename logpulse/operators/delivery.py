@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logpulse.functions.probes import PROBE_ID_PREFIX, claimed_sent_at, probe_id
+from logpulse.functions.probes import PROBE_ID_PREFIX, claimed_sent_at, may_carry_probe, probe_id
 
 DEADLINE_SECONDS = 10
 # Upper bounds (seconds) of the exporter's latency histogram buckets; +Infinity
@@ -36,7 +36,7 @@ def sightings(docs: DataFrame, field: str = "content") -> DataFrame:
     carries a probe ID and a store time; ``doc_key`` is a hash of the document's
     identity, used to spread one probe's many copies over tasks."""
     ident = [F.col("doc_id")] if "doc_id" in docs.columns else [F.col(field)]
-    return (docs.select("series", probe_id(F.col(field)).alias("probe_id"), "stored_at",
+    return (docs.where(may_carry_probe(F.col(field))).select("series", probe_id(F.col(field)).alias("probe_id"), "stored_at",
                         F.xxhash64(*ident, F.col("stored_at")).alias("doc_key"))
                 .where(F.col("probe_id").isNotNull() & F.col("stored_at").isNotNull()))
 
@@ -44,7 +44,7 @@ def sightings(docs: DataFrame, field: str = "content") -> DataFrame:
 def extract_probe_ids(docs: DataFrame, field: str = "content") -> DataFrame:
     """``doc_id, probe_id, claimed_sent_at`` for documents holding a probe message."""
     pid = probe_id(F.col(field))
-    return (docs.select("doc_id", pid.alias("probe_id"), claimed_sent_at(F.col(field)).alias("claimed_sent_at"))
+    return (docs.where(may_carry_probe(F.col(field))).select("doc_id", pid.alias("probe_id"), claimed_sent_at(F.col(field)).alias("claimed_sent_at"))
                 .where(F.col("probe_id").startswith(PROBE_ID_PREFIX)))
 
 

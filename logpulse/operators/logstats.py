@@ -85,9 +85,11 @@ def ingest_lag_by_host(records: DataFrame, late_after_s: float = 60.0) -> DataFr
 
 
 def heartbeats(records: DataFrame) -> DataFrame:
-    """``partition, offset, hostname, timestamp`` of every distinct heartbeat line."""
+    """``partition, offset, hostname, timestamp`` of every distinct heartbeat line
+    (lines without the heartbeat text are dropped by a substring test before
+    any parsing)."""
     text = value_text()
-    rows = _syslog(records).select(
+    rows = _syslog(records).where(F.col("value").cast("string").contains(HEARTBEAT_TEXT)).select(
         "partition", "offset", "timestamp",
         _host(text).alias("hostname"),
         F.rtrim(F.regexp_extract(text, LINE_PATTERN, 3)).alias("content"))

@@ -71,20 +71,23 @@ def delimited_rejects(records: DataFrame) -> DataFrame:
 
 
 def parser_disagreements(records: DataFrame) -> DataFrame:
-    """Lines on which the regex, trim-then-regex and split parsers disagree."""
+    """Lines on which the regex, trim-then-regex and split parsers disagree.
+
+    Each parser's fields form one struct; a line disagrees when the three
+    structs are not all equal.  Comparing them through one ``array_distinct``
+    names every parsed field once, so the regular expressions are not
+    re-evaluated for each pairwise comparison.  (Only the split parser yields
+    null fields, so no two null-holding structs are ever compared.)
+    """
     rows = topic_records(records, SYSLOG_TOPIC).select("partition", "offset", line_text().alias("line"))
     rows = rows.where(F.col("line").isNotNull())
-    cols = {}
-    for prefix, parser in (("r", regex_fields), ("t", trimmed_fields), ("s", split_fields)):
-        for name, field in zip(("time", "host", "text"), parser(F.col("line"))):
-            cols[f"{prefix}_{name}"] = field
-    parsed = rows.select("partition", "offset", *[c.alias(n) for n, c in cols.items()])
-    same = None
-    for name in ("time", "host", "text"):
-        for a, b in (("r", "t"), ("r", "s"), ("t", "s")):
-            cond = F.col(f"{a}_{name}").eqNullSafe(F.col(f"{b}_{name}"))
-            same = cond if same is None else same & cond
-    return once_per_record(parsed.where(~same))
+    names = ("time", "host", "text")
+    structs = [F.struct(*[f.alias(n) for f, n in zip(parser(F.col("line")), names)])
+               for parser in (regex_fields, trimmed_fields, split_fields)]
+    parsed = rows.select("partition", "offset", F.array(*structs).alias("_p"))
+    differ = parsed.where(F.size(F.array_distinct("_p")) > 1)
+    fields = [F.col("_p")[i][n].alias(f"{prefix}_{n}") for i, prefix in enumerate("rts") for n in names]
+    return once_per_record(differ.select("partition", "offset", *fields))
 
 
 def invalid_header_times(records: DataFrame) -> DataFrame:

@@ -32,16 +32,17 @@ FROM (SELECT `partition`, `offset`, try_validate_utf8(CAST(value AS STRING)) AS
       FROM {records} WHERE topic = 'syslog')
 WHERE value IS NULL OR NOT contains(value, ',')
 """
-# Time is the first piece of SPLIT(value, ' '), host the second, and the message
+# Time is the first piece of SPLIT(value, ' '), host the second (splitting at
+# most twice gives the same two pieces), and the message
 # the rest of the line after both, trimmed of spaces, tabs, CR and LF.
 PARSED_STREAM_SQL = r"""
 SELECT `partition`, `offset`,
        to_json(named_struct(
-         'TIMESTAMP', try_element_at(split(value, ' '), 1),
-         'HOSTNAME', try_element_at(split(value, ' '), 2),
-         'MESSAGE', CASE WHEN try_element_at(split(value, ' '), 2) IS NOT NULL
-                         THEN btrim(substring(value, length(try_element_at(split(value, ' '), 1))
-                                                     + length(try_element_at(split(value, ' '), 2)) + 2),
+         'TIMESTAMP', try_element_at(split(value, ' ', 3), 1),
+         'HOSTNAME', try_element_at(split(value, ' ', 3), 2),
+         'MESSAGE', CASE WHEN try_element_at(split(value, ' ', 3), 2) IS NOT NULL
+                         THEN btrim(substring(value, length(try_element_at(split(value, ' ', 3), 1))
+                                                     + length(try_element_at(split(value, ' ', 3), 2)) + 2),
                                     ' \t\r\n') END)) AS value
 FROM {raw}
 """

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from logpulse.functions.probes import probe_id
+from logpulse.functions.probes import may_carry_probe, probe_id
 from logpulse.operators.delivery import DEADLINE_SECONDS
 from logpulse.sources.sinks import run_stream, write_batch
 
@@ -39,6 +39,7 @@ def probe_outcome_stream(probes: DataFrame, docs: DataFrame, deadline_s: float =
     p = probes.select("probe_id", "series", "sent_at").withWatermark("sent_at", probe_lateness)
     s = (docs.withWatermark("stored_at", doc_lateness)
          .dropDuplicatesWithinWatermark(["doc_id"])
+         .where(may_carry_probe(F.col("content")))
          .select(F.col("series").alias("doc_series"), probe_id(F.col("content")).alias("doc_probe"), "stored_at")
          .where(F.col("doc_probe").isNotNull() & F.col("stored_at").isNotNull()))
     cond = F.expr(f"series = doc_series AND probe_id = doc_probe AND stored_at >= sent_at "
