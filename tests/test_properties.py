@@ -65,3 +65,42 @@ def test_exact_percentiles_match_brute_force(spark, values, width):
         h = q * (len(xs) - 1)
         lo, hi = xs[int(h // 1)], xs[-int(-h // 1)]
         assert abs(got[q] - (lo + (h - h // 1) * (hi - lo))) < 1e-6
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 40)), min_size=1, max_size=40,
+                unique=True))
+def test_chunked_neighbours_match_brute_force(spark, points):
+    from logpulse.operators.series import with_next, with_previous
+
+    # Times in whole "units" of 10 µs with chunks of 70 µs: many boundaries, some empty chunks.
+    df = spark.createDataFrame([(k, t * 10) for k, t in points], "k string, t long")
+    chunk = F.col("t") - F.pmod(F.col("t"), F.lit(70))
+    prev = {(r["k"], r["t"]): r["prev_t"] for r in with_previous(df, ["k"], ["t"], chunk, ["t"]).collect()}
+    nxt = {(r["k"], r["t"]): r["next_t"] for r in with_next(df, ["k"], ["t"], chunk, ["t"]).collect()}
+    for k in {k for k, _ in points}:
+        ts = sorted(t * 10 for kk, t in points if kk == k)
+        for i, t in enumerate(ts):
+            assert prev[(k, t)] == (ts[i - 1] if i else None)
+            assert nxt[(k, t)] == (ts[i + 1] if i + 1 < len(ts) else None)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3000), st.floats(0, 10, allow_nan=False)), min_size=1, max_size=40,
+                unique_by=lambda p: p[0]))
+def test_trailing_mean_matches_brute_force(spark, points):
+    import datetime as dt
+
+    from logpulse.operators.metrics import moving_average
+
+    t0 = dt.datetime(2026, 2, 2)
+    rows = [("latest_message_latency_seconds", "s", "i", None, t0 + dt.timedelta(seconds=s), v) for s, v in points]
+    df = spark.createDataFrame(rows, "metric string, series string, instance string, le double, ts timestamp, "
+                                     "value double")
+    # A 900 s chunk, equal to the widest span, makes every frame reach into the previous chunk.
+    got = {(r["ts"], r["span_minutes"]): r["avg_value"]
+           for r in moving_average(df, chunk_us=900_000_000).collect()}
+    for s, _ in points:
+        for m in (5, 10, 15):
+            window = [v for s2, v in points if s - 60 * m <= s2 <= s]
+            assert abs(got[(t0 + dt.timedelta(seconds=s), m)] - sum(window) / len(window)) < 1e-9
