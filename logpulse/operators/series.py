@@ -43,9 +43,13 @@ def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
     edge = "_first" if forward else "_last"
     edges = out.where(F.col(edge)).select(*keys, "_chunk", F.struct(*carry).alias("_row"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
-    carried = edges.select(*keys, "_chunk", step("_row").over(wc).alias("_carry"))
+    on = [*keys, "_chunk"]
+    carried = edges.select(*[F.col(k).alias(f"_k_{k}") for k in on], step("_row").over(wc).alias("_carry"))
     fill_at = "_last" if forward else "_first"
-    joined = out.join(carried, on=[*keys, "_chunk"], how="left")
+    # Key columns may hold nulls (a histogram bound is null for plain metrics),
+    # so the carry is joined null-safely.
+    cond = [out[k].eqNullSafe(carried[f"_k_{k}"]) for k in on]
+    joined = out.join(carried, cond, how="left").drop(*[f"_k_{k}" for k in on])
     filled = {f"{prefix}{c}": F.when(F.col(fill_at), F.col("_carry")[c]).otherwise(F.col(f"{prefix}{c}"))
               for c in carry}
     return joined.withColumns(filled).drop("_chunk", "_first", "_last", "_carry")

@@ -74,10 +74,12 @@ def test_chunked_neighbours_match_brute_force(spark, points):
     from logpulse.operators.series import with_next, with_previous
 
     # Times in whole "units" of 10 µs with chunks of 70 µs: many boundaries, some empty chunks.
-    df = spark.createDataFrame([(k, t * 10) for k, t in points], "k string, t long")
+    # The second key column is null for every row, like the bound of a plain metric.
+    df = spark.createDataFrame([(k, None, t * 10) for k, t in points], "k string, le double, t long")
     chunk = F.col("t") - F.pmod(F.col("t"), F.lit(70))
-    prev = {(r["k"], r["t"]): r["prev_t"] for r in with_previous(df, ["k"], ["t"], chunk, ["t"]).collect()}
-    nxt = {(r["k"], r["t"]): r["next_t"] for r in with_next(df, ["k"], ["t"], chunk, ["t"]).collect()}
+    keys = ["k", "le"]
+    prev = {(r["k"], r["t"]): r["prev_t"] for r in with_previous(df, keys, ["t"], chunk, ["t"]).collect()}
+    nxt = {(r["k"], r["t"]): r["next_t"] for r in with_next(df, keys, ["t"], chunk, ["t"]).collect()}
     for k in {k for k, _ in points}:
         ts = sorted(t * 10 for kk, t in points if kk == k)
         for i, t in enumerate(ts):
@@ -104,3 +106,63 @@ def test_trailing_mean_matches_brute_force(spark, points):
         for m in (5, 10, 15):
             window = [v for s2, v in points if s - 60 * m <= s2 <= s]
             assert abs(got[(t0 + dt.timedelta(seconds=s), m)] - sum(window) / len(window)) < 1e-9
+
+
+def _rate_by_formula(samples, at, span):
+    """The reset-corrected, extrapolated per-second rate over [at - span, at]."""
+    pts = [(t, v) for t, v in samples if at - span <= t <= at]
+    if len(pts) < 2:
+        return None
+    delta = pts[-1][1] - pts[0][1] + sum(p[1] for p, c in zip(pts, pts[1:]) if c[1] < p[1])
+    covered = pts[-1][0] - pts[0][0]
+    gap = covered / (len(pts) - 1)
+    head, tail = pts[0][0] - (at - span), at - pts[-1][0]
+    if delta > 0:
+        head = min(head, covered * pts[0][1] / delta)
+    head = gap / 2 if head >= 1.1 * gap else head
+    tail = gap / 2 if tail >= 1.1 * gap else tail
+    return delta * (covered + head + tail) / covered / span
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2000), st.integers(0, 50)), min_size=1, max_size=40,
+                unique_by=lambda p: p[0]))
+def test_counter_rates_match_formula(spark, points):
+    import datetime as dt
+
+    from logpulse.operators.metrics import counter_rates
+
+    t0 = dt.datetime(2026, 2, 2)
+    pts = sorted(points)
+    rows = [("messages_sent_total", "s", "i", None, t0 + dt.timedelta(seconds=s), float(v)) for s, v in pts]
+    df = spark.createDataFrame(rows, "metric string, series string, instance string, le double, ts timestamp, "
+                                     "value double")
+    got = {r["ts"]: r["rate"] for r in counter_rates(df, span_seconds=300, chunk_us=300_000_000).collect()}
+    for s, _ in pts:
+        want = _rate_by_formula(pts, s, 300)
+        key = t0 + dt.timedelta(seconds=s)
+        if want is None:
+            assert key not in got
+        else:
+            assert abs(got[key] - want) < 1e-9 * max(1.0, abs(want))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 400), st.integers(0, 9)), min_size=1, max_size=30,
+                unique_by=lambda p: p[0]))
+def test_grid_resampling_matches_brute_force(spark, points):
+    import datetime as dt
+
+    from logpulse.operators.metrics import resample_on_grid
+
+    t0 = dt.datetime(2026, 2, 2)
+    pts = sorted(points)
+    rows = [("m", "s", "i", None, t0 + dt.timedelta(seconds=s), float(v)) for s, v in pts]
+    df = spark.createDataFrame(rows, "metric string, series string, instance string, le double, ts timestamp, "
+                                     "value double")
+    got = {r["ts"]: r["value"] for r in resample_on_grid(df, chunk_us=60_000_000).collect()}
+    first = -(-pts[0][0] // 15) * 15
+    want = {}
+    for tick in range(first, pts[-1][0] + 1, 15):
+        want[t0 + dt.timedelta(seconds=tick)] = float([v for s, v in pts if s <= tick][-1])
+    assert got == want
