@@ -166,3 +166,36 @@ def test_grid_resampling_matches_brute_force(spark, points):
     for tick in range(first, pts[-1][0] + 1, 15):
         want[t0 + dt.timedelta(seconds=tick)] = float([v for s, v in pts if s <= tick][-1])
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["min", "max", "stddev"]), st.sampled_from(["s1", "s2", "s3"]),
+                          st.integers(0, 1500), st.integers(0, 20)), min_size=1, max_size=40,
+                unique_by=lambda p: (p[0], p[1], p[2])))
+def test_cross_series_panels_match_brute_force(spark, points):
+    import datetime as dt
+    import statistics
+
+    from logpulse.operators.metrics import CROSS_SERIES_PANELS, cross_series_aggregates
+
+    t0 = dt.datetime(2026, 2, 2)
+    metric = {name: m for name, m, _ in CROSS_SERIES_PANELS}
+    rows = [(metric[p], s, "i", None, t0 + dt.timedelta(seconds=t), float(v)) for p, s, t, v in points]
+    df = spark.createDataFrame(rows, "metric string, series string, instance string, le double, ts timestamp, "
+                                     "value double")
+    got = {(r["ts"], r["panel"]): r["value"]
+           for r in cross_series_aggregates(df, t0, t0 + dt.timedelta(days=1), chunk_us=120_000_000).collect()}
+    want = {}
+    for tick in range(0, 1500 + 301, 15):
+        for panel, _, _ in CROSS_SERIES_PANELS:
+            latest = {}
+            for p, s, t, v in points:
+                if p == panel and tick - 300 < t <= tick and (s not in latest or t > latest[s][0]):
+                    latest[s] = (t, v)
+            vals = [v for _, v in latest.values()]
+            if vals:
+                agg = {"min": min, "max": max, "stddev": statistics.pstdev}[panel](vals)
+                want[(t0 + dt.timedelta(seconds=tick), panel)] = float(agg)
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-9
