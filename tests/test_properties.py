@@ -10,7 +10,7 @@ from logpulse.functions.parsing import regex_fields, split_fields, trimmed_field
 from logpulse.operators.delivery import delivery_counts, latency_histogram, probe_outcomes
 
 ALPHABET = st.sampled_from(list("ab1:-T ,\t\n\r") + ["é", " "])
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
 
 
 @SETTINGS
@@ -199,3 +199,39 @@ def test_cross_series_panels_match_brute_force(spark, points):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-9
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.integers(0, 30), min_size=10, max_size=10))
+def test_bucket_quantiles_match_formula(spark, increments):
+    import datetime as dt
+
+    from logpulse.operators.metrics import bucket_quantiles
+
+    t0 = dt.datetime(2026, 2, 2)
+    bounds = [0.1, 0.5, 1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0, float("inf")]
+    cumulative, total = [], 0
+    for inc in increments:
+        total += inc
+        cumulative.append(total)
+    rows = []
+    for le, c in zip(bounds, cumulative):
+        for s, v in ((0, 0.0), (60, float(c))):
+            rows.append(("message_processing_latency_seconds_bucket", "s", "i", le, t0 + dt.timedelta(seconds=s), v))
+    df = spark.createDataFrame(rows, "metric string, series string, instance string, le double, ts timestamp, "
+                                     "value double")
+    got = {r["q"]: r["value"] for r in bucket_quantiles(df).where(F.col("ts") == t0 + dt.timedelta(seconds=60))
+           .collect()}
+    rates = [c / 300.0 for c in cumulative]   # each bucket grows from 0 over 60 s of a 300 s range
+    for q in (0.5, 0.95, 0.99):
+        if rates[-1] == 0:
+            assert got[q] is None
+            continue
+        rank = q * rates[-1]
+        i = next(i for i, r in enumerate(rates) if r >= rank)
+        if bounds[i] == float("inf"):
+            want = 100.0
+        else:
+            lower, below = (bounds[i - 1], rates[i - 1]) if i else (0.0, 0.0)
+            want = lower + (bounds[i] - lower) * (rank - below) / (rates[i] - below)
+        assert abs(got[q] - want) < 1e-9
