@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.functions.probes import PROBE_ID_PREFIX, claimed_sent_at, may_carry_probe, probe_id
+from logpulse.operators.series import join_on
 
 DEADLINE_SECONDS = 10
 # Upper bounds (seconds) of the exporter's latency histogram buckets; +Infinity
@@ -200,10 +201,10 @@ def exact_percentiles(df: DataFrame, keys: Sequence[str], value: str, qs: Sequen
     targets = targets.where(inside(F.col("_fl")) | inside(F.col("_ce")))
     wanted = targets.select(*keys, "_vb", "_before").distinct()
     w = Window.partitionBy(*keys, "_vb").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.join(wanted, on=[*keys, "_vb"], how="inner")
+    ranked = (join_on(counts, wanted, [*keys, "_vb"])
               .withColumn("_hi", F.col("_before") + F.sum("_c").over(w))
               .withColumn("_lo", F.col("_hi") - F.col("_c")))
-    picks = ranked.join(targets.select(*keys, "_vb", "q", "_h", "_fl", "_ce"), on=[*keys, "_vb"], how="inner")
+    picks = join_on(ranked, targets.select(*keys, "_vb", "q", "_h", "_fl", "_ce"), [*keys, "_vb"])
     covers = lambda r: (F.col("_lo") <= r) & (r < F.col("_hi"))
     picks = picks.where(covers(F.col("_fl")) | covers(F.col("_ce")))
     return picks.groupBy(*keys, "q").agg(
@@ -232,7 +233,7 @@ def latency_summary(outcomes: DataFrame, by: Sequence[str] = ("series",)) -> Dat
         seconds(F.max("latency_us")).alias("max_s"))
     med = exact_percentiles(found, list(by), "latency_us", [0.5]).select(
         *by, ((seconds(F.col("lo_value")) + seconds(F.col("hi_value"))) / 2).alias("median_s"))
-    return stats.join(med, on=list(by), how="left").select(*by, "found", "mean_s", "median_s", "min_s", "max_s")
+    return join_on(stats, med, list(by), "left").select(*by, "found", "mean_s", "median_s", "min_s", "max_s")
 
 
 def approx_latency_quantiles(outcomes: DataFrame, qs: Sequence[float] = QUANTILES,

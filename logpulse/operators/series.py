@@ -28,6 +28,14 @@ def time_chunk(t_us: Column | str, chunk_us: int = DAY_US) -> Column:
     return t - F.pmod(t, F.lit(chunk_us))
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` treating nulls as equal (a grouping key may be
+    null); the result has one copy of each key column, as ``join(on=keys)``."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                carry: Sequence[str], prefix: str, forward: bool) -> DataFrame:
     df = df.withColumn("_chunk", chunk)
@@ -43,13 +51,10 @@ def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
     edge = "_first" if forward else "_last"
     edges = out.where(F.col(edge)).select(*keys, "_chunk", F.struct(*carry).alias("_row"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
-    on = [*keys, "_chunk"]
-    carried = edges.select(*[F.col(k).alias(f"_k_{k}") for k in on], step("_row").over(wc).alias("_carry"))
+    carried = edges.select(*keys, "_chunk", step("_row").over(wc).alias("_carry"))
     fill_at = "_last" if forward else "_first"
-    # Key columns may hold nulls (a histogram bound is null for plain metrics),
-    # so the carry is joined null-safely.
-    cond = [out[k].eqNullSafe(carried[f"_k_{k}"]) for k in on]
-    joined = out.join(carried, cond, how="left").drop(*[f"_k_{k}" for k in on])
+    # Key columns may hold nulls (a histogram bound is null for plain metrics).
+    joined = join_on(out, carried, [*keys, "_chunk"], "left")
     filled = {f"{prefix}{c}": F.when(F.col(fill_at), F.col("_carry")[c]).otherwise(F.col(f"{prefix}{c}"))
               for c in carry}
     return joined.withColumns(filled).drop("_chunk", "_first", "_last", "_carry")

@@ -137,3 +137,12 @@ def test_bucket_quantiles(spark):
     assert got == {0.5: 100.0, 0.95: 100.0, 0.99: 100.0}
     got = [r["value"] for r in bucket_quantiles(buckets(spark, base)).collect()]
     assert got and all(v is None for v in got)
+
+
+def test_percentiles_with_a_null_key(spark):
+    from logpulse.operators.delivery import exact_percentiles
+
+    df = spark.createDataFrame([(None, v) for v in (1, 2, 3, 4)] + [("k", v) for v in (10, 20)], "g string, v long")
+    got = {(r["g"], r["q"]): r["lo_value"] + r["frac"] * (r["hi_value"] - r["lo_value"])
+           for r in exact_percentiles(df, ["g"], "v", [0.5]).collect()}
+    assert got == {(None, 0.5): 2.5, ("k", 0.5): 15.0}
