@@ -3,6 +3,8 @@ and no nested-loop join in probe matching."""
 
 import os
 
+import pytest
+
 from logpulse.plans import delivery, logs
 
 
@@ -28,3 +30,34 @@ def test_probe_matching_is_an_equi_join(spark, data_root):
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "HashJoin" in text or "SortMergeJoin" in text
     assert "ReadSchema: struct<series:string,content:string,stored_at:timestamp>" in text
+
+
+BATCH_MODULES = ("delivery", "logs", "collector", "store", "metrics")
+
+
+def batch_reports():
+    import importlib
+
+    found = []
+    for name in BATCH_MODULES:
+        module = importlib.import_module(f"logpulse.plans.{name}")
+        for attr in dir(module):
+            job = getattr(module, attr)
+            if (callable(job) and not attr.startswith("_") and getattr(job, "__module__", "") == module.__name__
+                    and attr not in ("outcomes", "search_messages", "preview", "delivery_bundle")):
+                found.append(attr)
+    return sorted(found)
+
+
+@pytest.mark.parametrize("name", batch_reports())
+def test_batch_plan_has_no_python_or_nested_loops(spark, data_root, name):
+    import importlib
+
+    for module_name in BATCH_MODULES:
+        module = importlib.import_module(f"logpulse.plans.{module_name}")
+        if hasattr(module, name):
+            df = getattr(module, name)(spark, os.path.join(data_root, "sf0.001"))
+            break
+    text = plan_text(df)
+    for bad in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "NestedLoopJoin", "CartesianProduct"):
+        assert bad not in text, (name, bad)
