@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import delivery as d
+from logpulse.operators import exporter as ex
 from logpulse.session import use_utc
 from logpulse.sources.tables import read_table
 
@@ -87,26 +90,22 @@ def extract_probe_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def running_probe_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Exporter counters and gauges of a series after each probe's outcome."""
-    from logpulse.operators.exporter import running_probe_metrics as run
-    return run(outcomes(spark, base))
+    return ex.running_probe_metrics(outcomes(spark, base))
 
 
 def latency_spread(spark: SparkSession, base: str) -> DataFrame:
     """The exporter's three-point spread gauge at every found probe."""
-    from logpulse.operators.exporter import latency_spread as spread
-    return spread(outcomes(spark, base))
+    return ex.latency_spread(outcomes(spark, base))
 
 
 def probe_metrics_final(spark: SparkSession, base: str) -> DataFrame:
     """Every series' final exporter counters, gauges and latency histogram."""
-    from logpulse.operators.exporter import final_metrics
-    return final_metrics(outcomes(spark, base))
+    return ex.final_metrics(outcomes(spark, base))
 
 
 def probe_metrics_scrape(spark: SparkSession, base: str) -> DataFrame:
     """The exporter's metric state sampled every 15 s per series."""
-    from logpulse.operators.exporter import scrape_metrics
-    return scrape_metrics(outcomes(spark, base))
+    return ex.scrape_metrics(outcomes(spark, base))
 
 
 def daily_delivery_loss(spark: SparkSession, base: str) -> DataFrame:
@@ -133,10 +132,6 @@ def delivery_bundle(spark: SparkSession, base: str, out: str) -> dict[str, DataF
     a new folder on shared storage); each report then reads that table instead
     of repeating the join.  Returns report name -> DataFrame.
     """
-    import os
-
-    from logpulse.operators import exporter as ex
-
     path = os.path.join(out, "outcomes")
     outcomes(spark, base).write.mode("errorifexists").parquet(path)
     o = spark.read.parquet(path)
