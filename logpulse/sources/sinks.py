@@ -196,6 +196,22 @@ def write_text_archive(lines: DataFrame, path: str, time_col: str = "received_at
      .write.mode("append").partitionBy("date").text(path))
 
 
+def archive_batch_writer(path: str, render: Callable[[DataFrame], DataFrame],
+                         time_col: str = "received_at") -> BatchWriter:
+    """``foreachBatch`` function appending ``render(batch)`` (``received_at,
+    value``) to a text archive as ``batch_id=N/date=D`` folders: per UTC date
+    within each batch, and repeatable like every batch writer here."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = batch_path(path, batch_id)
+        if _exists(batch.sparkSession, os.path.join(target, "_SUCCESS")):
+            return
+        lines = render(batch).select(F.to_date(time_col).alias("date"), F.col("value"))
+        lines.write.mode("overwrite").partitionBy("date").text(target)
+
+    return write
+
+
 def merge_into_collection(updates: DataFrame, path: str, staging: str, key: Sequence[str] = SOURCE_KEY,
                           block_size: int = 1_000_000) -> None:
     """Upsert ``updates`` into a Parquet collection keyed by ``key``.

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions.jsonfmt import decode_record, is_json_object
+from logpulse.operators.collector import kv_lines, stamped_lines
 from logpulse.operators.records import decode_processed, structure_syslog, syslog_to_json
-from logpulse.sources.sinks import (console_writer, fan_out, keyed_batch_writer, new_keys, run_stream,
-                                    write_batch, write_collection, write_console, write_topic)
+from logpulse.sources.sinks import (archive_batch_writer, console_writer, fan_out, keyed_batch_writer, new_keys,
+                                    run_stream, write_batch, write_collection, write_console, write_topic)
 from logpulse.sources.files import read_log_lines
 from logpulse.sources.topics import PROCESSED_TOPIC, topic_records, value_text
 
@@ -152,6 +153,20 @@ def start_fan_out(records: DataFrame, collection: str, topic_path: str, checkpoi
     return run_stream(parsed, fan_out_batch_writer(collection, topic_path, show), checkpoint, trigger)
 
 
+def start_collector(messages: DataFrame, topic_path: str, archive_path: str, kv_path: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """The collector as a standing job: every micro-batch of received messages
+    (internal, UDP and TCP sources already merged) is stamped once and sent to
+    the syslog topic, the plain-text archive and the key-value archive.  Each
+    sink write is repeatable, so a retried batch duplicates nothing."""
+    def to_topic(batch: DataFrame, batch_id: int) -> None:
+        write_batch(stamped_lines(batch), topic_path, batch_id)
+
+    writers = fan_out(to_topic, archive_batch_writer(archive_path, stamped_lines),
+                      archive_batch_writer(kv_path, kv_lines))
+    return run_stream(messages, writers, checkpoint, trigger)
+
+
 def start_replay_by_bytes(path: str, spark, bytes_per_trigger: int, sink: str, checkpoint: str,
                           interval: str = "1 second") -> StreamingQuery:
     """Backfill archived log files as a stream admitting at most

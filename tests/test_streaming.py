@@ -190,3 +190,32 @@ def test_collector_writes_topic_and_archives(spark, data_root):
     archived = spark.read.text(os.path.join(topic_folder, "messages"))
     # Bodies may hold line breaks, so the text archive has at least one line per message.
     assert archived.count() >= published.count()
+
+
+def test_streaming_collector_fans_out_once(spark, scratch):
+    from logpulse.operators.collector import merge_sources
+    from logpulse.sources.sinks import read_batched
+
+    # Made-up received messages from the three sources, including a repeated one.
+    schema = SCHEMAS["wire_messages"]
+    day1, day2 = dt.datetime(2026, 2, 2, 23, 59, 59), dt.datetime(2026, 2, 3, 0, 0, 1)
+    internal = [(day1, "collector-01", "internal", "-- MARK --", None)]
+    udp = [(day1, "web-01", "udp", "sshd[1]: made-up line", [{"name": "PROGRAM", "value": "sshd"}]),
+           (day2, None, "udp", "no sender", [])]
+    tcp = [(day2, "db-01", "tcp", "repeat", None), (day2, "db-01", "tcp", "repeat", None)]
+    for i, rows in enumerate((internal, udp, tcp)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/wire/{i}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/wire/*")
+    merged = merge_sources(stream.where("transport = 'internal'"), stream.where("transport <> 'internal'"))
+    q = sp.start_collector(merged, f"{scratch}/topic", f"{scratch}/messages", f"{scratch}/kv", f"{scratch}/ck")
+    q.awaitTermination()
+    topic = sorted(r["value"] for r in read_batched(spark, f"{scratch}/topic", ["value"]).collect())
+    assert topic == ["2026-02-02T23:59:59+00:00 collector-01 -- MARK --",
+                     "2026-02-02T23:59:59+00:00 web-01 sshd[1]: made-up line",
+                     "2026-02-03T00:00:01+00:00 db-01 repeat", "2026-02-03T00:00:01+00:00 db-01 repeat",
+                     "2026-02-03T00:00:01+00:00 no sender"]
+    archived = spark.read.text(f"{scratch}/messages")
+    assert sorted(r["value"] for r in archived.collect()) == topic
+    assert {str(r["date"]) for r in archived.select("date").distinct().collect()} == {"2026-02-02", "2026-02-03"}
+    kv = sorted(r["value"] for r in spark.read.text(f"{scratch}/kv").collect())
+    assert "2026-02-02T23:59:59.000+00:00 web-01 PROGRAM=sshd" in kv and len(kv) == 5
