@@ -235,3 +235,64 @@ def test_bucket_quantiles_match_formula(spark, increments):
             lower, below = (bounds[i - 1], rates[i - 1]) if i else (0.0, 0.0)
             want = lower + (bounds[i] - lower) * (rank - below) / (rates[i] - below)
         assert abs(got[q] - want) < 1e-9
+
+
+def _replay(probes):
+    """Exporter state after each event, folded in plain Python from the rules."""
+    events = []
+    for pid, sent, lat in probes:
+        events.append((sent * 1_000_000, 0, pid, None))
+        end = sent * 1_000_000 + (lat * 1000 if lat is not None else 10_000_000)
+        events.append((end, 1, pid, None if lat is None else lat * 1000))
+    events.sort(key=lambda e: (e[0], e[1], e[2]))
+    sent = stored = lost = 0
+    latest = lo = hi = None
+    spread = 0.0
+    out = []
+    for t, kind, pid, lat in events:
+        if kind == 0:
+            sent += 1
+        elif lat is None:
+            lost += 1
+        else:
+            stored += 1
+            a, b, x = (lo or 0) / 1e6, (hi or 0) / 1e6, lat / 1e6
+            spread = (((a - x) ** 2 + (b - x) ** 2) / 3) ** 0.5
+            latest = lat
+            if lat > 0:
+                lo = lat if lo is None else min(lo, lat)
+                hi = lat if hi is None else max(hi, lat)
+        out.append((t, kind, pid, sent, stored, lost, latest or 0, lo or 0, hi or 0, spread))
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 120), st.one_of(st.none(), st.integers(0, 10_000))), min_size=1,
+                max_size=25))
+def test_exporter_state_matches_replay(spark, draws):
+    import datetime as dt
+
+    from logpulse.operators.exporter import scrape_metrics, state_after_events
+
+    t0 = dt.datetime(2026, 2, 2)
+    probes = [(f"p{i:02d}", sent, lat) for i, (sent, lat) in enumerate(draws)]
+    rows = [(pid, "s", t0 + dt.timedelta(seconds=sent),
+             None if lat is None else t0 + dt.timedelta(seconds=sent, milliseconds=lat),
+             None if lat is None else lat * 1000) for pid, sent, lat in probes]
+    outcomes = spark.createDataFrame(rows, "probe_id string, series string, sent_at timestamp, "
+                                           "observed_at timestamp, latency_us long")
+    base_us = int(t0.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    want = _replay(probes)
+    got = sorted((r["t"] - base_us, r["kind"], r["probe_id"], r["sent_total"], r["stored_total"],
+                  r["not_found_total"], r["latest_us"], r["min_us"], r["max_us"], r["spread_s"])
+                 for r in state_after_events(outcomes, chunk_us=20_000_000).collect())
+    assert len(got) == len(want)
+    for g, w in zip(got, sorted(want, key=lambda e: (e[0], e[1], e[2]))):
+        assert g[:9] == w[:9]
+        assert abs(g[9] - w[9]) < 1e-9
+    scraped = {r["ts"]: r["value"] for r in scrape_metrics(outcomes, chunk_us=20_000_000)
+               .where(F.col("metric") == "messages_stored_total").collect()}
+    first, last = min(e[0] for e in want), max(e[0] for e in want)
+    for tick in range(-(-first // 15_000_000) * 15_000_000, last + 1, 15_000_000):
+        state = [e for e in want if e[0] <= tick][-1]
+        assert scraped[t0 + dt.timedelta(microseconds=tick)] == state[4]
