@@ -296,3 +296,43 @@ def test_exporter_state_matches_replay(spark, draws):
     for tick in range(-(-first // 15_000_000) * 15_000_000, last + 1, 15_000_000):
         state = [e for e in want if e[0] <= tick][-1]
         assert scraped[t0 + dt.timedelta(microseconds=tick)] == state[4]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(0, 3), st.sampled_from([0.1, 0.5, 1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0,
+                                                              float("inf"), None, "count"]),
+                          st.integers(0, 5)), min_size=1, max_size=40))
+def test_histogram_checks_match_brute_force(spark, draws):
+    import datetime as dt
+
+    from logpulse.operators.metrics import histogram_integrity
+
+    t0 = dt.datetime(2026, 2, 2)
+    rows = []
+    for scrape, le, v in draws:
+        metric = "message_processing_latency_seconds_" + ("count" if le == "count" else "bucket")
+        rows.append((metric, "s", "i", None if le == "count" else le, t0 + dt.timedelta(seconds=15 * scrape),
+                     float(v)))
+    df = spark.createDataFrame(rows, "metric string, series string, instance string, le double, ts timestamp, "
+                                     "value double")
+    got = {(r["ts"], r["problem"]) for r in histogram_integrity(df).collect()}
+    want = set()
+    bounds = [0.1, 0.5, 1.0, 2.0, 5.0, 10.0, 20.0, 50.0, 100.0, float("inf")]
+    for scrape in {d[0] for d in draws}:
+        ts = t0 + dt.timedelta(seconds=15 * scrape)
+        buckets, count = {}, None
+        for s, le, v in draws:
+            if s != scrape:
+                continue
+            if le == "count":
+                count = v if count is None else max(count, v)
+            elif le is not None:
+                buckets[le] = max(buckets.get(le, v), v)
+        ordered = [buckets[le] for le in sorted(buckets)]
+        if any(v < max(ordered[:i]) for i, v in enumerate(ordered) if i):
+            want.add((ts, "decreasing"))
+        if any(b not in buckets for b in bounds):
+            want.add((ts, "missing_bucket"))
+        if count is not None and float("inf") in buckets and count != buckets[float("inf")]:
+            want.add((ts, "count_mismatch"))
+    assert got == want
