@@ -336,3 +336,40 @@ def test_histogram_checks_match_brute_force(spark, draws):
         if count is not None and float("inf") in buckets and count != buckets[float("inf")]:
             want.add((ts, "count_mismatch"))
     assert got == want
+
+
+TEXT = st.text(st.characters(codec="utf-8", exclude_categories=("Cs",)), max_size=12)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.one_of(st.none(), TEXT), st.one_of(st.none(), TEXT), st.one_of(st.none(), TEXT)),
+                min_size=1, max_size=20))
+def test_json_records_round_trip(spark, fields):
+    from logpulse.functions.jsonfmt import decode_record, encode_record, is_json_object
+
+    df = spark.createDataFrame(fields, "t string, h string, m string")
+    enc = df.select("t", "h", "m", encode_record(F.col("t"), F.col("h"), F.col("m")).alias("v"))
+    back = enc.select("t", "h", "m", is_json_object(F.col("v")).alias("ok"), decode_record(F.col("v")).alias("d"))
+    for r in back.collect():
+        assert r["ok"]
+        assert (r["d"]["TIMESTAMP"], r["d"]["HOSTNAME"], r["d"]["MESSAGE"]) == (r["t"], r["h"], r["m"])
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.lists(st.tuples(st.sampled_from(["PID", "HOST", "A", "a", "MSG"]),
+                                                        st.one_of(st.none(), st.text("ab =\"", max_size=5))),
+                                              max_size=5)), min_size=1, max_size=10),
+       st.one_of(st.none(), st.sampled_from(["web-01", "10.0.0.1"])))
+def test_key_value_lines_match_plain_rendering(spark, attr_lists, sender):
+    import datetime as dt
+
+    from logpulse.functions.formats import format_key_values
+
+    ts = dt.datetime(2026, 2, 2, 1, 2, 3, 456789)
+    rows = [(ts, sender, None if a is None else [{"name": n, "value": v} for n, v in a]) for a in attr_lists]
+    df = spark.createDataFrame(rows, "ts timestamp, sender string, attrs array<struct<name:string,value:string>>")
+    got = [r[0] for r in df.select(format_key_values(F.col("ts"), F.col("sender"), F.col("attrs"))).collect()]
+    for line, attrs in zip(got, attr_lists):
+        pairs = sorted((n, v) for n, v in (attrs or []) if v is not None)
+        text = "".join(f' {n}={chr(34) + v + chr(34) if " " in v else v}' for n, v in pairs)
+        assert line == f"2026-02-02T01:02:03.456+00:00 {sender or ''}{text}"
