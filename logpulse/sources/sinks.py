@@ -120,10 +120,12 @@ def run_stream(df: DataFrame, writer: BatchWriter, checkpoint: str, trigger: dic
 
 
 def write_collection(stream: DataFrame, path: str, checkpoint: str, key: Sequence[str] = SOURCE_KEY,
-                     show: bool = False, trigger: dict | None = None) -> StreamingQuery:
+                     show: bool = False, trigger: dict | None = None,
+                     lookback_batches: int | None = None) -> StreamingQuery:
     """Append every micro-batch of ``stream`` to the collection at ``path``
     exactly once per key; the checkpoint lets a restart resume where it stopped."""
-    return run_stream(stream, keyed_batch_writer(path, key, show), checkpoint, trigger)
+    writer = keyed_batch_writer(path, key, show, lookback_batches=lookback_batches)
+    return run_stream(stream, writer, checkpoint, trigger)
 
 
 def fan_out(*writers: BatchWriter) -> BatchWriter:
@@ -162,7 +164,8 @@ def write_console(df: DataFrame, checkpoint: str, trigger: dict | None = None, n
 
 
 def write_topic(df: DataFrame, topic: str, checkpoint: str, bootstrap_servers: str | None = None,
-                path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                path: str | None = None, trigger: dict | None = None,
+                lookback_batches: int | None = None) -> StreamingQuery:
     """Publish ``value`` to a topic with no record key.
 
     With ``bootstrap_servers`` this is Spark's Kafka sink (at-least-once; needs
@@ -174,7 +177,7 @@ def write_topic(df: DataFrame, topic: str, checkpoint: str, bootstrap_servers: s
                 .option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
                 .option("checkpointLocation", checkpoint).outputMode("append")
                 .trigger(**(trigger or {"availableNow": True})).start())
-    return run_stream(df, keyed_batch_writer(path), checkpoint, trigger)
+    return run_stream(df, keyed_batch_writer(path, lookback_batches=lookback_batches), checkpoint, trigger)
 
 
 def read_batched(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

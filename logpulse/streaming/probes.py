@@ -56,9 +56,11 @@ def outcome_batch_writer(path: str):
 
 
 def start_probe_matching(probes: DataFrame, docs: DataFrame, sink: str, checkpoint: str,
-                         deadline_s: float = DEADLINE_SECONDS, trigger: dict | None = None) -> StreamingQuery:
+                         deadline_s: float = DEADLINE_SECONDS, trigger: dict | None = None,
+                         doc_lateness: str = "10 minutes", probe_lateness: str = "10 minutes") -> StreamingQuery:
     """Write every probe's outcome once its deadline (plus lateness) has passed."""
-    return run_stream(probe_outcome_stream(probes, docs, deadline_s), outcome_batch_writer(sink), checkpoint, trigger)
+    stream = probe_outcome_stream(probes, docs, deadline_s, doc_lateness, probe_lateness)
+    return run_stream(stream, outcome_batch_writer(sink), checkpoint, trigger)
 
 
 def state_folder():
