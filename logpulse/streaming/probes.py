@@ -41,7 +41,9 @@ def probe_outcome_stream(probes: DataFrame, docs: DataFrame, deadline_s: float =
          .dropDuplicatesWithinWatermark(["doc_id"])
          .where(may_carry_probe(F.col("content")))
          .select(F.col("series").alias("doc_series"), probe_id(F.col("content")).alias("doc_probe"), "stored_at")
-         .where(F.col("doc_probe").isNotNull() & F.col("stored_at").isNotNull()))
+         .where(F.col("doc_probe").isNotNull() & F.col("stored_at").isNotNull())
+         # Copies stored at the same instant cannot change the earliest sighting.
+         .dropDuplicatesWithinWatermark(["doc_series", "doc_probe", "stored_at"]))
     cond = F.expr(f"series = doc_series AND probe_id = doc_probe AND stored_at >= sent_at "
                   f"AND stored_at <= sent_at + INTERVAL {int(deadline_s * 1_000_000)} MICROSECONDS")
     joined = p.join(s, cond, "leftOuter")
