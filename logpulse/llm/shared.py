@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.session import work_dir
@@ -43,3 +43,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     return (docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id").select("text", "label"))
+
+
+def sent_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Mark ``df`` for broadcasting when it has at most ``rows`` (short) rows; else leave the join to Spark."""
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def running_total(rows: DataFrame, group: list[str], part: str, order: list[str], amount: Column, name: str) -> DataFrame:
+    """``rows`` with the sum of ``amount`` over all earlier rows of the same group.
+
+    Rows of a group are ordered by ``part`` and then by ``order``.  Each part is
+    summed on its own and starts from the totals of the parts before it, so a
+    group of any size is spread over as many tasks as it has parts.
+    """
+    rows = rows.withColumn("_amount", amount.cast("long"))
+    before = Window.partitionBy(*group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = (rows.groupBy(*group, part).agg(F.sum("_amount").alias("_total"))
+              .withColumn("_start", F.coalesce(F.sum("_total").over(before), F.lit(0)))
+              .select(*(F.col(c).alias(f"_{c}") for c in [*group, part]), "_start"))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*group, part]]
+    return (rows.withColumn("_within", F.coalesce(F.sum("_amount").over(within), F.lit(0)))
+            .join(starts, same).withColumn(name, F.col("_start") + F.col("_within"))
+            .select(*(c for c in rows.columns if c not in ("_amount", name)), name))
