@@ -61,14 +61,17 @@ def blocks(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, in
         row = stop
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, start byte, end byte) of each word, and for each text the range of its words as offsets."""
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, start byte, end byte) of each word, and for each text the range of its words as offsets.
+
+    ``between`` tells for each byte value whether it separates words.
+    """
     n = len(data)
     if n == 0:
         none = np.zeros(0, np.int64)
         return np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64)
     space = np.ones(n + 1, bool)
-    np.take(SPACE, data, out=space[:n])
+    np.take(between, data, out=space[:n])
     before = np.empty(n, bool)
     before[0] = True
     before[1:] = space[:n - 1]
