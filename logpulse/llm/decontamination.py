@@ -25,7 +25,7 @@ from logpulse.llm import shared
 from logpulse.llm.wordhash import SPACE, blocks, mix, words
 from logpulse.sources.tables import read_table
 
-WORD_BITS = 16            # words are hashed into 2 ** WORD_BITS columns
+WORD_BITS = 15            # words are hashed into 2 ** WORD_BITS columns
 RANK = 64                 # dimensions of the latent space
 SAMPLE_DOCUMENTS = 2_000  # documents whose passages the latent space is fitted to, at most
 SAMPLE_PARTITIONS = 4     # each sends one matrix of 2 ** WORD_BITS x RANK numbers to the driver
@@ -118,8 +118,13 @@ def _multiply(table, transposed: bool) -> Callable:
 
 def _product(passages: DataFrame, right: tuple[np.ndarray, np.ndarray], transposed: bool) -> np.ndarray:
     """Add up the partial products, one matrix for each of the sample's few partitions."""
-    parts = passages.mapInArrow(_multiply(passages.sparkSession.sparkContext.broadcast(right), transposed), "matrix binary")
-    return sum(np.frombuffer(row["matrix"], np.float32).reshape(-1, right[1].shape[1]).astype(np.float64) for row in parts.collect())
+    sent = passages.sparkSession.sparkContext.broadcast(right)
+    parts = passages.mapInArrow(_multiply(sent, transposed), "matrix binary").collect()
+    total = np.zeros((right[1].shape[0] if transposed else right[1].shape[1], right[1].shape[1]), np.float32)
+    for row in parts:
+        total += np.frombuffer(row["matrix"], np.float32).reshape(total.shape)
+    sent.destroy()
+    return total
 
 
 def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
@@ -132,8 +137,8 @@ def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
     ``STEP`` words.  A random matrix multiplied by A'A gives the range, and the
     eigenvectors of A'A within that range give the singular vectors.
     """
-    noise = mix(np.arange((RANK << WORD_BITS), dtype=np.uint64) + np.uint64(1)).astype(np.float64) / 2.0 ** 63 - 1
-    start = noise.reshape(-1, RANK).astype(np.float32)
+    noise = mix(np.arange((RANK << WORD_BITS), dtype=np.uint64) + np.uint64(1)).astype(np.float32)
+    start = noise.reshape(-1, RANK) / np.float32(2.0 ** 63) - np.float32(1)
     basis = np.linalg.qr(_product(passages, (weights, start), True))[0].astype(np.float32)
     small = _product(passages, (weights, basis), False)
     values, vectors = np.linalg.eigh((small + small.T) / 2)
