@@ -32,7 +32,7 @@ SAMPLE_PARTITIONS = 4     # each sends one matrix of 2 ** WORD_BITS x RANK numbe
 ITEMS_PER_PASS = 5_000    # benchmark items that one pass over the documents looks for
 STEP = 8                  # words between the starts of two windows
 PARTS = (24, 40, 56)      # items are compared in parts of at most 56 words, each with windows of its length class
-LEAST_COSINE = 0.6
+LEAST_COSINE = 0.55
 COPY_SHARE = 0.8          # of an item's words found in order: a copy
 PARAPHRASE_SHARE = 0.6    # the same with the answer present: a paraphrase
 ANSWER_WORDS = 6

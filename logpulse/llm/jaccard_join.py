@@ -7,10 +7,9 @@ index.  Two rules keep the lists from being compared pair by pair:
 * Index lists are skipped by position.  Where a shingle stands in two sets bounds
   how much they can still share, so entries too far down a set never form a pair.
 * Answers are derived from those of a similar set.  Each list is first compared
-  with one hub set only.  What the hub's answers already connect needs no
-  comparison; only members of different groups are compared after that, and of
-  those only such whose distances to the hub allow a link at all (Jaccard
-  distance obeys the triangle inequality).
+  with one hub only, the set that shares most with all others.  What the hub's
+  answers already connect needs no comparison; only members of different groups
+  are compared after that.
 
 The result is exact: no list is cut and no link between different groups is lost.
 """
@@ -18,6 +17,7 @@ The result is exact: no list is cut and no link between different groups is lost
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ from logpulse.llm.wordhash import blocks, mix, shingles, words
 
 BUCKET_BITS = 20        # shingle frequencies are counted in this many buckets
 COMMON_BUCKETS = 1 << 16  # the most frequent buckets, which order shingles last
+HUB_TURNS = 1           # times that lists are compared with one hub before the rest is compared pair by pair
 FILTER_BITS = 1 << 26   # bits of the filter that picks the texts to compare
 
 
@@ -117,12 +118,7 @@ def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     A bit filter of fixed size picks the texts where they are read, so that only
     texts with a possible partner are shuffled.
     """
-    place = wanted.select(_place("doc_id").alias("place"))
-    parts = (place.groupBy(F.shiftright("place", 15).alias("part"))
-             .agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")).toPandas())
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for part, own in zip(parts["part"], parts["bits"]):
-        bits[part * 4096:(part + 1) * 4096] = np.frombuffer(own, np.uint8)
+    bits = shared.bit_filter(wanted.select(_place("doc_id").alias("place")), FILTER_BITS)
     return docs.select("text", _place("doc_id").alias("place")).mapInArrow(
         _fetch(width, docs.sparkSession.sparkContext.broadcast(bits)), "set_id long, members array<long>")
 
@@ -132,8 +128,14 @@ def _can_link(percent: int, x: str, y: str) -> Column:
     return F.expr(f"{100 + percent} * least({x}.size - {x}.pos, {y}.size - {y}.pos) >= {percent} * ({x}.size + {y}.size)")
 
 
-def _compare(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """(a, b, share, total): sizes of the intersection and the union of both sets of each pair."""
+def _compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
+    """(a, b, share, total): sizes of the intersection and the union of both sets of each pair.
+
+    Only the texts that occur in a pair are read into sets.
+    """
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    members = shared.saved(_members(docs, involved.join(classes, "set_id").select("doc_id"), width)
+                           .join(involved, "set_id", "left_semi"))
     left = members.select(F.col("set_id").alias("a"), F.col("members").alias("left"))
     right = members.select(F.col("set_id").alias("b"), F.col("members").alias("right"))
     share = F.size(F.array_intersect("left", "right")).cast("long")
@@ -157,37 +159,37 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = shared.saved(docs.mapInArrow(
         _sign(width, percent, order), f"doc_id {kind}, n_shingles long, set_id long, prefix array<long>"))
-    classes = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    classes = shared.saved(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
 
     entries = (signed.where("n_shingles > 0").groupBy("set_id")
                .agg(F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
                .select("set_id", "size", F.posexplode("prefix").alias("pos", "shingle")))
-    hubs = (entries.groupBy("shingle")
-            .agg(F.min(F.struct("set_id", "size", "pos")).alias("hub"), F.max("set_id").alias("last"))
-            .where("hub.set_id < last").drop("last"))
-    lists = shared.saved(entries.join(hubs, "shingle"))
-
-    first = (lists.select("hub", F.struct("set_id", "size", "pos").alias("own")).where("own.set_id != hub.set_id")
-             .where(_can_link(percent, "hub", "own"))
-             .select(F.col("hub.set_id").alias("a"), F.col("own.set_id").alias("b")).distinct())
-    involved = lists.select("set_id").distinct().join(classes, "set_id").select("doc_id")
-    members = shared.saved(_members(docs, involved, width))
-    compared = shared.saved(_compare(first, members))
-    linked = F.expr(f"100 * share >= {percent} * total")
-    links = compared.where(linked).select("a", "b")
-    groups = connected_components(links)
-
-    placed = (lists.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("group", F.coalesce("component", "set_id")).drop("component"))
-    mixed = placed.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = placed.where("set_id != hub.set_id").join(mixed.select("shingle"), "shingle")
-    x = rest.select("shingle", "group", F.struct("set_id", "size", "pos").alias("x"))
-    y = rest.select("shingle", F.col("group").alias("other"), F.struct("set_id", "size", "pos").alias("y"))
-    second = (x.join(y, "shingle").where("group != other and x.set_id < y.set_id").where(_can_link(percent, "x", "y"))
-              .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    more = shared.saved(_compare(second, members).where(linked).select("a", "b"))
-    if not more.isEmpty():
-        groups = connected_components(links.unionByName(more))
+    met = entries.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1")
+    lists = shared.saved(entries.join(met, "shingle"))
+    known = lists.groupBy("set_id").agg(F.sum("met").alias("known"))
+    lists = lists.join(known, "set_id").select("shingle", F.struct("known", "set_id", "size", "pos").alias("x"),
+                                               F.col("set_id").alias("group"))
+
+    links = []
+    for turn in range(HUB_TURNS + 1):
+        mixed = (lists.groupBy("shingle").agg(F.max("x").alias("hub"), F.max_by("group", "x").alias("hub_group"),
+                                              F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low < high").drop("low", "high"))
+        lists = shared.saved(lists.join(mixed, "shingle"))
+        if turn < HUB_TURNS:
+            meetings = lists.where("group != hub_group").select(F.col("hub").alias("y"), "x")
+        else:
+            other = lists.select("shingle", F.col("group").alias("other"), F.col("x").alias("y"))
+            meetings = lists.join(other, "shingle").where("group < other").select("y", "x")
+        pairs = shared.saved(meetings.where(_can_link(percent, "x", "y"))
+                             .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
+                             .distinct())
+        links.append(shared.saved(_compare(pairs, docs, classes, width).where(f"100 * share >= {percent} * total")
+                                  .select("a", "b")))
+        groups = connected_components(reduce(DataFrame.unionByName, links))
+        lists = (lists.where("x.set_id != hub.set_id")
+                 .join(groups.select(F.col("node").alias("_node"), "component"), F.col("x.set_id") == F.col("_node"), "left")
+                 .select("shingle", "x", F.coalesce("component", "x.set_id").alias("group")))
 
     named = (classes.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +46,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
             .join(F.broadcast(chosen), "doc_id").select("text", "label"))
 
 
+def bit_filter(places: DataFrame, bits: int) -> np.ndarray:
+    """Bits set at every ``place`` (0 to ``bits - 1``), packed into bytes; its size does not depend on the data."""
+    parts = (places.groupBy(F.shiftright("place", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("place") % 32768).alias("bits")).toPandas())
+    out = np.zeros(bits // 8, np.uint8)
+    for part, own in zip(parts["part"], parts["bits"]):
+        out[part * 4096:(part + 1) * 4096] = np.frombuffer(own, np.uint8)
+    return out
+
+
 def sent_if_small(df: DataFrame, rows: int = 100_000) -> DataFrame:
     """Mark ``df`` for broadcasting when it has at most ``rows`` (short) rows; else leave the join to Spark."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

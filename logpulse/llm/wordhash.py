@@ -61,6 +61,18 @@ def blocks(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[tuple[int, in
         row = stop
 
 
+def polynomial_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each byte range, the case of A-Z ignored; equal for equal content anywhere."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    n = len(data)
+    forward, back = _power_tables(n)
+    total = np.empty(n + 1, np.uint64)
+    total[0] = 0
+    np.cumsum(_VALUE[data] * forward[:n], out=total[1:])
+    return mix((total[ends] - total[starts]) * back[starts])
+
+
 def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(hash, start byte, end byte) of each word, and for each text the range of its words as offsets.
 
@@ -82,11 +94,7 @@ def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) ->
     inside = ~space[:n]
     starts = np.flatnonzero(inside & before)
     ends = np.flatnonzero(inside & after) + 1
-    forward, back = _power_tables(n)
-    total = np.empty(n + 1, np.uint64)
-    total[0] = 0
-    np.cumsum(_VALUE[data] * forward[:n], out=total[1:])
-    return mix((total[ends] - total[starts]) * back[starts]), starts, ends, np.searchsorted(starts, offsets)
+    return polynomial_hashes(data, starts, ends), starts, ends, np.searchsorted(starts, offsets)
 
 
 def shingles(hashes: np.ndarray, ranges: np.ndarray, width: int) -> list[np.ndarray]:
