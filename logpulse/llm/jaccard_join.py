@@ -77,23 +77,42 @@ def _sign(width: int, percent: int, order) -> Callable:
         late = order.value
         for batch in batches:
             for first, sets in _sets(batch, width):
-                sizes, ids, prefixes = [], [], []
+                sizes, ids, prefixes, spreads = [], [], [], []
                 for own in sets:
                     n = len(own)
                     place = late[(own >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]
                     if place.any():
                         own = own[np.argsort(place, kind="stable")]
                     sizes.append(n)
+                    spreads.append(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64).astype(np.int32))
                     ids.append(_set_id(own) if n else None)
                     prefixes.append(own[:n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(sets)), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))],
-                    ["doc_id", "n_shingles", "set_id", "prefix"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes))), pa.array(spreads, pa.list_(pa.int32()))],
+                    ["doc_id", "n_shingles", "set_id", "prefix", "spread"])
     return sign
 
 
+def _index(met) -> Callable:
+    """Index entries of the shingles that may occur in other sets too."""
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = met.value
+        for batch in batches:
+            prefix = batch.column("prefix")
+            ends = prefix.offsets.to_numpy()
+            shingle = prefix.values.to_numpy()[ends[0]:ends[-1]]
+            row = np.repeat(np.arange(len(prefix)), np.diff(ends))
+            place = shingle & (FILTER_BITS - 1)
+            keep = np.flatnonzero((bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1)
+            own = pa.array(row[keep])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingle[keep]), batch.column("set_id").take(own), batch.column("n_shingles").take(own),
+                 pa.array(keep - (ends[row[keep]] - ends[0]))], ["shingle", "set_id", "size", "pos"])
+    return index
+
+
 def _fetch(width: int, wanted) -> Callable:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
@@ -128,19 +147,22 @@ def _can_link(percent: int, x: str, y: str) -> Column:
     return F.expr(f"{100 + percent} * least({x}.size - {x}.pos, {y}.size - {y}.pos) >= {percent} * ({x}.size + {y}.size)")
 
 
-def _compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int) -> DataFrame:
-    """(a, b, share, total): sizes of the intersection and the union of both sets of each pair.
+def _compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The (a, b) of ``pairs`` that link.
 
-    Only the texts that occur in a pair are read into sets.
+    How both sets spread over 64 ranges of hashes bounds what they share.  Only
+    the texts of pairs that pass this bound are read into sets and compared.
     """
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    members = shared.saved(_members(docs, involved.join(classes, "set_id").select("doc_id"), width)
-                           .join(involved, "set_id", "left_semi"))
-    left = members.select(F.col("set_id").alias("a"), F.col("members").alias("left"))
-    right = members.select(F.col("set_id").alias("b"), F.col("members").alias("right"))
-    share = F.size(F.array_intersect("left", "right")).cast("long")
-    return (pairs.join(right, "b").join(left, "a")
-            .select("a", "b", share.alias("share"), (F.size("left") + F.size("right") - share).alias("total")))
+    of = lambda side: classes.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("spread").alias(f"spread_{side}"))
+    most = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
+    pairs = shared.saved(pairs.join(of("a"), "a").join(of("b"), "b")
+                         .where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
+    wanted = sides.select("set_id").distinct().join(classes, "set_id").select("doc_id")
+    side = lambda name: F.first(F.when(F.col("set_id") == F.col(name), F.col("members")), ignorenulls=True).alias(f"of_{name}")
+    both = sides.join(_members(docs, wanted, width), "set_id").groupBy("a", "b").agg(side("a"), side("b"))
+    share = F.size(F.array_intersect("of_a", "of_b"))
+    return both.where((100 + percent) * share >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -158,14 +180,19 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     order = spark.sparkContext.broadcast(shingle_order(docs, width))
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = shared.saved(docs.mapInArrow(
-        _sign(width, percent, order), f"doc_id {kind}, n_shingles long, set_id long, prefix array<long>"))
-    classes = shared.saved(signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-
-    entries = (signed.where("n_shingles > 0").groupBy("set_id")
-               .agg(F.first("n_shingles").alias("size"), F.first("prefix").alias("prefix"))
-               .select("set_id", "size", F.posexplode("prefix").alias("pos", "shingle")))
-    met = entries.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1")
-    lists = shared.saved(entries.join(met, "shingle"))
+        _sign(width, percent, order), f"doc_id {kind}, n_shingles long, set_id long, prefix array<long>, spread array<int>"))
+    full = signed.where("n_shingles > 0")
+    classes = shared.saved(full.groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("spread").alias("spread")))
+
+    met = (full.select("set_id", F.explode("prefix").alias("shingle")).groupBy("shingle")
+           .agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high"))
+    bits = spark.sparkContext.broadcast(
+        shared.bit_filter(met.select(F.col("shingle").bitwiseAND(FILTER_BITS - 1).alias("place")), FILTER_BITS))
+    entries = shared.saved(full.select("set_id", "n_shingles", "prefix")
+                           .mapInArrow(_index(bits), "shingle long, set_id long, size long, pos long").distinct())
+    often = entries.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1")
+    lists = entries.join(often, "shingle")
     known = lists.groupBy("set_id").agg(F.sum("met").alias("known"))
     lists = lists.join(known, "set_id").select("shingle", F.struct("known", "set_id", "size", "pos").alias("x"),
                                                F.col("set_id").alias("group"))
@@ -181,11 +208,10 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         else:
             other = lists.select("shingle", F.col("group").alias("other"), F.col("x").alias("y"))
             meetings = lists.join(other, "shingle").where("group < other").select("y", "x")
-        pairs = shared.saved(meetings.where(_can_link(percent, "x", "y"))
-                             .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
-                             .distinct())
-        links.append(shared.saved(_compare(pairs, docs, classes, width).where(f"100 * share >= {percent} * total")
-                                  .select("a", "b")))
+        pairs = (meetings.where(_can_link(percent, "x", "y"))
+                 .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
+                 .distinct())
+        links.append(shared.saved(_compare(pairs, docs, classes, width, percent)))
         groups = connected_components(reduce(DataFrame.unionByName, links))
         lists = (lists.where("x.set_id != hub.set_id")
                  .join(groups.select(F.col("node").alias("_node"), "component"), F.col("x.set_id") == F.col("_node"), "left")
