@@ -84,7 +84,7 @@ def _sign(width: int, percent: int, order) -> Callable:
                     if place.any():
                         own = own[np.argsort(place, kind="stable")]
                     sizes.append(n)
-                    spreads.append(np.bincount((own >> np.uint64(58)).astype(np.int64), minlength=64).astype(np.int32))
+                    spreads.append(np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=32).astype(np.int32))
                     ids.append(_set_id(own) if n else None)
                     prefixes.append(own[:n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
@@ -150,7 +150,7 @@ def _can_link(percent: int, x: str, y: str) -> Column:
 def _compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` that link.
 
-    How both sets spread over 64 ranges of hashes bounds what they share.  Only
+    How both sets spread over 32 ranges of hashes bounds what they share.  Only
     the texts of pairs that pass this bound are read into sets and compared.
     """
     of = lambda side: classes.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("spread").alias(f"spread_{side}"))

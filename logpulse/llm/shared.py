@@ -18,6 +18,8 @@ def saved(df: DataFrame) -> DataFrame:
     a folder of its own.
     """
     context = df.sparkSession.sparkContext
+    # Spark deletes the shuffle files and checkpoints of earlier steps only after the JVM has collected their plans.
+    context._jvm.System.gc()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(work_dir(df.sparkSession, "checkpoints"))
     return df.checkpoint(eager=True)
