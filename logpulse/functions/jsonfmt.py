@@ -24,14 +24,13 @@ def encode_record(time: Column, host: Column, message: Column) -> Column:
 def is_json_object(text: Column) -> Column:
     """True when ``text`` is exactly one JSON object with only white space around.
 
-    The text is parsed inside brackets: junk after the object then breaks the
-    array syntax instead of being ignored, and the array must hold exactly one
-    element, which must be an object.  Null text gives false.
+    The text is parsed once inside brackets and once as the value of a key.  What
+    follows the object breaks at least one of the two, also when it starts with a
+    closing bracket.  Objects may repeat a key.  Null text gives false.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first_is_object = F.try_variant_get(wrapped, "$[0]", "map<string,variant>").isNotNull()
-    no_second = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.coalesce(first_is_object & no_second, F.lit(False))
+    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    one_value = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & one_element & one_value, F.lit(False))
 
 
 def decode_record(text: Column) -> Column:

@@ -11,6 +11,8 @@ PROBE_ID_PATTERN = r"unique id (\S+)"
 # The claimed send time, epoch seconds with up to six decimals.
 SENT_AT_PATTERN = r" - sent at (\S+)"
 PROBE_ID_PREFIX = "test-id-"
+# First and last second of a timestamp, from the epoch.
+TIMESTAMP_RANGE = (-62_135_596_800, 253_402_300_799)
 
 
 def may_carry_probe(text: Column) -> Column:
@@ -27,9 +29,10 @@ def probe_id(text: Column) -> Column:
 
 def claimed_sent_at(text: Column) -> Column:
     """The send time written in a probe message, to the microsecond; null if
-    absent or not a number."""
+    absent, not a number or outside the years 1 to 9999."""
     token = F.regexp_extract(text, SENT_AT_PATTERN, 1)
-    return F.timestamp_seconds(F.when(token != "", token).try_cast("decimal(24,6)"))
+    seconds = F.when(token != "", token).try_cast("decimal(24,6)")
+    return F.timestamp_seconds(F.when(seconds.between(*TIMESTAMP_RANGE), seconds))
 
 
 def probe_message(pid: Column, sent_at: Column) -> Column:

@@ -29,12 +29,12 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a file stream: every file named ``<name>.parquet`` or
-    ``<name>*.parquet`` in ``base`` (files added later are picked up too)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Read one table as a file stream.  The table may be one file or a folder of
+    files; files added later are picked up too."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base)
+    return reader.parquet(os.path.join(base, f"{name}*.parquet"))
 
 
 def read_collection(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:

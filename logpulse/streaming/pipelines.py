@@ -58,22 +58,20 @@ def derived_stream(spark, name: str, sql: str) -> DataFrame:
 
 
 def start_syslog_to_collection(records: DataFrame, collection: str, checkpoint: str, show: bool = True,
-                               trigger: dict | None = None, lookback_batches: int | None = None) -> StreamingQuery:
+                               trigger: dict | None = None) -> StreamingQuery:
     """Scenario 1: parse each syslog record with the regex parser and append it
     to the collection once (empty batches skipped, batches shown untruncated)."""
-    return write_collection(structure_syslog(records), collection, checkpoint, show=show, trigger=trigger,
-                            lookback_batches=lookback_batches)
+    return write_collection(structure_syslog(records), collection, checkpoint, show=show, trigger=trigger)
 
 
 def start_syslog_to_json_topic(records: DataFrame, topic_path: str, checkpoint: str,
                                console_checkpoint: str | None = None, bootstrap_servers: str | None = None,
-                               trigger: dict | None = None, lookback_batches: int | None = None,
+                               trigger: dict | None = None,
                                ) -> list[StreamingQuery]:
     """Scenario 2: trim and parse each syslog line, publish compact JSON to the
     processed topic with no key; a second query prints each batch untruncated."""
     out = syslog_to_json(records, parser="trim_regex")
-    queries = [write_topic(out, PROCESSED_TOPIC, checkpoint, bootstrap_servers, topic_path, trigger,
-                           lookback_batches)]
+    queries = [write_topic(out, PROCESSED_TOPIC, checkpoint, bootstrap_servers, topic_path, trigger)]
     if console_checkpoint:
         queries.append(write_console(out, console_checkpoint, trigger))
     return queries

@@ -34,11 +34,15 @@ OUTPUT_SCHEMA = ("series string, sent_total long, stored_total long, not_found_t
 
 
 def probe_outcome_stream(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADLINE_SECONDS,
-                         doc_lateness: str = "10 minutes", probe_lateness: str = "10 minutes") -> DataFrame:
-    """Streaming outcomes ``probe_id, series, sent_at, observed_at, latency_us``."""
+                         doc_lateness: str = "7 days", probe_lateness: str = "7 days") -> DataFrame:
+    """Streaming outcomes ``probe_id, series, sent_at, observed_at, latency_us``.
+
+    Rows further behind the newest one than the lateness are dropped, so it must
+    cover how far both inputs are out of order.  Only documents that carry a probe
+    advance time on their side.
+    """
     p = probes.select("probe_id", "series", "sent_at").withWatermark("sent_at", probe_lateness)
     s = (docs.withWatermark("stored_at", doc_lateness)
-         .dropDuplicatesWithinWatermark(["doc_id"])
          .where(may_carry_probe(F.col("content")))
          .select(F.col("series").alias("doc_series"), probe_id(F.col("content")).alias("doc_probe"), "stored_at")
          .where(F.col("doc_probe").isNotNull() & F.col("stored_at").isNotNull())
@@ -59,7 +63,7 @@ def outcome_batch_writer(path: str):
 
 def start_probe_matching(probes: DataFrame, docs: DataFrame, sink: str, checkpoint: str,
                          deadline_s: float = DEADLINE_SECONDS, trigger: dict | None = None,
-                         doc_lateness: str = "10 minutes", probe_lateness: str = "10 minutes") -> StreamingQuery:
+                         doc_lateness: str = "7 days", probe_lateness: str = "7 days") -> StreamingQuery:
     """Write every probe's outcome once its deadline (plus lateness) has passed."""
     stream = probe_outcome_stream(probes, docs, deadline_s, doc_lateness, probe_lateness)
     return run_stream(stream, outcome_batch_writer(sink), checkpoint, trigger)

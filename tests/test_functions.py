@@ -107,3 +107,16 @@ def test_probe_extraction(spark):
     assert tuple(rows[1]) == ("test-id-7", None)
     assert tuple(rows[2]) == (None, None)
     assert tuple(rows[3]) == (None, None)
+
+
+@pytest.mark.parametrize("text,valid", [
+    ('{"a":1}', True), (' {"a":1}\n', True), ('{"a":1,"a":2}', True), ("{}", True), ('{"a":1}] junk', False),
+    ('{"a":1}} junk', False), ('{"a":1}],[1', False), ('{"a":1},"b":2', False), ('{"a":1', False), ("[1]", False), (None, False)])
+def test_one_json_object_with_nothing_after_it(spark, text, valid):
+    row = spark.createDataFrame([(text,)], "t string").select(is_json_object(F.col("t")).alias("v")).first()
+    assert row["v"] is valid
+
+
+def test_send_time_outside_the_calendar_is_null(spark):
+    df = spark.createDataFrame([("x - sent at 99999999999999999",), ("x - sent at 0.5",)], "t string")
+    assert [r[0] is None for r in df.select(claimed_sent_at(F.col("t"))).collect()] == [True, False]

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from logpulse.operators.exporter import running_probe_metrics
 from logpulse.operators.records import structure_syslog, syslog_to_json
 from logpulse.sources.sinks import keyed_batch_writer, latest_per_key, merge_into_collection, read_batched
-from logpulse.sources.tables import SCHEMAS
+from logpulse.plans import delivery
+from logpulse.sources.tables import SCHEMAS, read_table, stream_table
 from logpulse.sources.topics import once_per_record
 from logpulse.streaming import pipelines as sp
 from logpulse.streaming import probes as spr
@@ -89,15 +90,41 @@ def test_retried_batch_adds_nothing(spark, scratch):
     assert spark.read.parquet(f"{scratch}/logs").count() == 40
 
 
-def test_lookback_limits_which_batches_are_checked(spark, scratch):
+def test_replay_from_far_back_is_stored_once(spark, scratch):
     df = structure_syslog(spark.createDataFrame(topic_rows(copies=False), SCHEMAS["topic_records"]))
-    write = keyed_batch_writer(f"{scratch}/logs", lookback_batches=1)
-    write(df.where("offset < 10"), 0)
-    write(df.where("offset >= 10 AND offset < 20"), 1)
-    write(df.where("offset < 20"), 2)   # offsets 10-19 are in the previous batch and skipped
+    write = keyed_batch_writer(f"{scratch}/logs")
+    for batch in range(4):
+        write(df.where(f"offset >= {5 * batch} AND offset < {5 * batch + 5}"), batch)
+    write(df.where("offset < 20"), 4)
     got = spark.read.parquet(f"{scratch}/logs")
-    assert got.where("batch_id = 2").count() == 10
-    assert got.select("partition", "offset").distinct().count() == 20
+    assert got.count() == got.select("partition", "offset").distinct().count() == df.where("offset < 20").count()
+
+
+def test_stream_reads_a_folder_of_files_like_one_file(spark, scratch, data_root):
+    table = read_table(spark, f"{data_root}/sf0.001", "probes")
+    table.repartition(5).write.parquet(f"{scratch}/probes.parquet")
+    for number, base in enumerate((f"{data_root}/sf0.001", scratch)):
+        (stream_table(spark, base, "probes", 1).writeStream.format("parquet").trigger(availableNow=True)
+         .option("checkpointLocation", f"{scratch}/checkpoint{number}").start(f"{scratch}/out{number}").awaitTermination())
+        assert spark.read.parquet(f"{scratch}/out{number}").exceptAll(table).isEmpty()
+        assert spark.read.parquet(f"{scratch}/out{number}").count() == table.count()
+
+
+def test_probe_matching_over_several_batches(spark, scratch, data_root):
+    """Inputs in many files, read one at a time in file order, match like the batch job."""
+    base = f"{data_root}/sf0.001"
+    end = dt.datetime(2100, 1, 1)
+    last = {"probes": ("last", "~end", end, ""), "stored_logs": ("last", "~end", "", "", "unique id last", end)}
+    for name, closing in last.items():
+        table = read_table(spark, base, name).repartitionByRange(5, "sent_at" if name == "probes" else "stored_at")
+        table.write.parquet(f"{scratch}/{name}.parquet")
+        time.sleep(1)
+        spark.createDataFrame([closing], SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}.parquet")
+    spr.start_probe_matching(stream_table(spark, scratch, "probes", 1), stream_table(spark, scratch, "stored_logs", 1),
+                             f"{scratch}/outcomes", f"{scratch}/checkpoint").awaitTermination()
+    got = read_batched(spark, f"{scratch}/outcomes", spr.OUTCOME_COLUMNS).where("series != '~end'")
+    want = delivery.match_probes(spark, base)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
 def test_merge_replaces_and_inserts(spark, scratch):
