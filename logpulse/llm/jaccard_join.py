@@ -45,6 +45,12 @@ def _set_id(own: np.ndarray) -> int:
     return int(mix(np.array([mix(own).sum() + np.uint64(len(own))], np.uint64)).view(np.int64)[0])
 
 
+def _spread(own: np.ndarray) -> np.ndarray:
+    """Members of a set in equal ranges of hashes, a power of 2 of them, with 6 to 12 members in most."""
+    bits = max(4, (len(own) // 12).bit_length())
+    return np.bincount((own >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.int32)
+
+
 def _count_common(width: int) -> Callable:
     """Buckets of shingles far above the average of their partition, with their counts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +90,7 @@ def _sign(width: int, percent: int, order) -> Callable:
                     if place.any():
                         own = own[np.argsort(place, kind="stable")]
                     sizes.append(n)
-                    spreads.append(np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=32).astype(np.int32))
+                    spreads.append(_spread(own))
                     ids.append(_set_id(own) if n else None)
                     prefixes.append(own[:n - -(-percent * n // 100) + 1 if n else 0].view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
@@ -150,13 +156,23 @@ def _can_link(percent: int, x: str, y: str) -> Column:
 def _compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """The (a, b) of ``pairs`` that link.
 
-    How both sets spread over 32 ranges of hashes bounds what they share.  Only
-    the texts of pairs that pass this bound are read into sets and compared.
+    How both sets spread over ranges of hashes bounds what they share; sets of
+    similar size have as many ranges or twice as many.  Only the texts of pairs
+    that pass this bound are read into sets and compared.
     """
     of = lambda side: classes.select(F.col("set_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("spread").alias(f"spread_{side}"))
-    most = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda total, x: total + x)
-    pairs = shared.saved(pairs.join(of("a"), "a").join(of("b"), "b")
-                         .where((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))).select("a", "b"))
+
+    def ranges(own: str, other: str) -> Column:
+        merged = F.transform(F.sequence(F.lit(0), F.size(own) - 1, F.lit(2)), lambda i: F.get(own, i) + F.get(own, i + 1))
+        return F.when(F.size(own) > F.size(other), merged).otherwise(F.col(own))
+
+    common = F.zip_with(ranges("spread_a", "spread_b"), ranges("spread_b", "spread_a"), lambda x, y: F.least(x, y))
+    most = F.aggregate(common, F.lit(0).cast("long"), lambda total, x: total + x)
+    sizes = F.col("size_a") + F.col("size_b")
+    # No set that is less than half as large can link, whatever the bound.
+    near = (2 * F.col("size_a") >= F.col("size_b")) & (2 * F.col("size_b") >= F.col("size_a"))
+    pairs = shared.saved(pairs.join(of("a"), "a").join(of("b"), "b").where(near)
+                         .where((100 + percent) * most >= percent * sizes).select("a", "b"))
     sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
     wanted = sides.select("set_id").distinct().join(classes, "set_id").select("doc_id")
     side = lambda name: F.first(F.when(F.col("set_id") == F.col(name), F.col("members")), ignorenulls=True).alias(f"of_{name}")
@@ -169,7 +185,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text, ...).
 
     Two texts link when ``100 * intersection >= percent * union`` of their
-    distinct ``width``-word shingles; ``component_id`` is the smallest doc_id
+    distinct ``width``-word shingles, with ``percent`` above 50; ``component_id`` is the smallest doc_id
     reachable by links.  Words ignore the case of A-Z.  A text with fewer words
     has its whole sequence as one shingle.  A null or empty text has no shingle
     and is its own component.  Repeated rows and identifiers stay, each judged by
