@@ -32,6 +32,8 @@ BUCKET_BITS = 20        # shingle frequencies are counted in this many buckets
 COMMON_BUCKETS = 1 << 16  # the most frequent buckets, which order shingles last
 HUB_TURNS = 1           # times that lists are compared with one hub before the rest is compared pair by pair
 FILTER_BITS = 1 << 26   # bits of the filter that picks the texts to compare
+PARTNERS = 16           # sets that are compared with one copy of another set
+MEMBER_BYTES = 6        # leading bytes of a shingle hash that whole sets are compared by
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -119,6 +121,17 @@ def _index(met) -> Callable:
     return index
 
 
+def _pack(own: np.ndarray) -> bytes:
+    return own.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :MEMBER_BYTES].tobytes()
+
+
+def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    own = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, MEMBER_BYTES)
+    wide = np.zeros((len(own), 8), np.uint8)
+    wide[:, :MEMBER_BYTES] = own
+    return wide.view(">u8").ravel().astype(np.uint64)
+
+
 def _fetch(width: int, wanted) -> Callable:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
@@ -128,11 +141,31 @@ def _fetch(width: int, wanted) -> Callable:
             for _, sets in _sets(batch, width):
                 sets = [own for own in sets if len(own)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_id(own) for own in sets], pa.int64()),
-                     pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))], ["set_id", "members"])
+                    [pa.array([_set_id(own) for own in sets], pa.int64()), pa.array(map(_pack, sets), pa.binary())],
+                    ["set_id", "members"])
     return fetch
 
 
+def _verify(percent: int) -> Callable:
+    """Links between a set and its partners, which follow it in the sorted rows; only one set is held at a time."""
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, of_a = None, None
+        for batch in batches:
+            linked = []
+            members = batch.column("members")
+            for row, (a, b) in enumerate(zip(batch.column("a").to_pylist(), batch.column("set_id").to_pylist())):
+                if a == b:
+                    if held != a:
+                        held, of_a = a, _unpack(members[row])
+                    continue
+                of_b = _unpack(members[row])
+                share = len(np.intersect1d(of_a, of_b, assume_unique=True))
+                if (100 + percent) * share >= percent * (len(of_a) + len(of_b)):
+                    linked.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in (0, 1)], ["a", "b"])
+    return verify
+
+
 def _place(doc_id: str) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
 
@@ -145,7 +178,7 @@ def _members(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """
     bits = shared.bit_filter(wanted.select(_place("doc_id").alias("place")), FILTER_BITS)
     return docs.select("text", _place("doc_id").alias("place")).mapInArrow(
-        _fetch(width, docs.sparkSession.sparkContext.broadcast(bits)), "set_id long, members array<long>")
+        _fetch(width, docs.sparkSession.sparkContext.broadcast(bits)), "set_id long, members binary")
 
 
 def _can_link(percent: int, x: str, y: str) -> Column:
@@ -173,12 +206,15 @@ def _compare(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int,
     near = (2 * F.col("size_a") >= F.col("size_b")) & (2 * F.col("size_b") >= F.col("size_a"))
     pairs = shared.saved(pairs.join(of("a"), "a").join(of("b"), "b").where(near)
                          .where((100 + percent) * most >= percent * sizes).select("a", "b"))
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("set_id"))
+    # One copy of a set serves a block of its partners, so a set with many partners is spread over many tasks.
+    many = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("blocks"))
+    placed = pairs.join(many, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
+    sides = (placed.select("a", "block", F.col("b").alias("set_id"))
+             .unionByName(placed.select("a", "block", F.col("a").alias("set_id")).distinct()))
     wanted = sides.select("set_id").distinct().join(classes, "set_id").select("doc_id")
-    side = lambda name: F.first(F.when(F.col("set_id") == F.col(name), F.col("members")), ignorenulls=True).alias(f"of_{name}")
-    both = sides.join(_members(docs, wanted, width), "set_id").groupBy("a", "b").agg(side("a"), side("b"))
-    share = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where((100 + percent) * share >= percent * (F.size("of_a") + F.size("of_b"))).select("a", "b")
+    return (sides.join(_members(docs, wanted, width), "set_id").repartition("a", "block")
+            .sortWithinPartitions("a", "block", F.col("set_id") != F.col("a"))
+            .mapInArrow(_verify(percent), "a long, b long"))
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -225,8 +261,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
             other = lists.select("shingle", F.col("group").alias("other"), F.col("x").alias("y"))
             meetings = lists.join(other, "shingle").where("group < other").select("y", "x")
         pairs = (meetings.where(_can_link(percent, "x", "y"))
-                 .select(F.greatest("x.set_id", "y.set_id").alias("a"), F.least("x.set_id", "y.set_id").alias("b"))
-                 .distinct())
+                 .select(F.col("y.set_id").alias("a"), F.col("x.set_id").alias("b")).distinct())
         links.append(shared.saved(_compare(pairs, docs, classes, width, percent)))
         groups = connected_components(reduce(DataFrame.unionByName, links))
         lists = (lists.where("x.set_id != hub.set_id")
