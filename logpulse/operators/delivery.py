@@ -50,12 +50,12 @@ def extract_probe_ids(docs: DataFrame, field: str = "content") -> DataFrame:
                 .where(F.col("probe_id").startswith(PROBE_ID_PREFIX)))
 
 
-# A probe ID with more sightings than this is split over several join tasks.
-SPLIT_SIGHTINGS = 2_000_000
+# Join tasks over which the copies of one probe's document are spread.
+SALTS = 16
 
 
 def probe_outcomes(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADLINE_SECONDS,
-                   field: str = "content", split_rows: int | None = SPLIT_SIGHTINGS) -> DataFrame:
+                   field: str = "content", salts: int = SALTS) -> DataFrame:
     """One row per probe: ``probe_id, series, sent_at, observed_at, latency_us,
     first_late_at, sightings``.
 
@@ -64,32 +64,15 @@ def probe_outcomes(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADL
     sighting whatever its time.
 
     Skew: a probe whose document was copied very many times would put all its
-    sightings into one join task.  Sightings are first counted per key (combined
-    map-side); keys with more than ``split_rows`` sightings are "hot".  The hot
-    table has at most ``sightings / split_rows`` rows, so it is broadcast.  A hot
-    key's sightings are spread over ``n / split_rows + 1`` salt values and its
-    probe row is copied once per salt; each (key, salt) is aggregated on its own
-    and the partial results are merged per probe.  Finding the hot keys costs a
-    second pass over the documents' text; ``split_rows=None`` skips it (and the
-    salting) when copies are known to be few.
+    sightings into one join task.  Every probe row is therefore repeated for
+    each of ``salts`` values and its sightings are spread over them; each (key,
+    salt) is aggregated on its own and the partial results are merged per probe.
+    The documents' text is read once.
     """
-    deadline_us = int(round(deadline_s * US))
-    seen = sightings(docs, field)
-    if split_rows is None:
-        return _outcomes(probes.select("probe_id", "series", "sent_at").withColumn("_salt", F.lit(0)),
-                         seen.withColumn("_salt", F.lit(0)).drop("doc_key"), deadline_us)
-    hot = (seen.groupBy("series", "probe_id").agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > split_rows)
-           .select("series", "probe_id", (F.col("_n") / F.lit(split_rows)).cast("int").alias("_extra")))
-    hot = F.broadcast(hot)
-    seen = (seen.join(hot, on=["series", "probe_id"], how="left")
-            .withColumn("_salt", F.when(F.col("_extra").isNull(), F.lit(0))
-                        .otherwise(F.pmod(F.col("doc_key"), F.col("_extra") + 1).cast("int")))
-            .drop("_extra", "doc_key"))
-    sent = (probes.select("probe_id", "series", "sent_at").join(hot, on=["series", "probe_id"], how="left")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_extra"), F.lit(0)))))
-            .drop("_extra"))
-    return _outcomes(sent, seen, deadline_us)
+    seen = sightings(docs, field).withColumn("_salt", F.pmod("doc_key", F.lit(salts)).cast("int")).drop("doc_key")
+    sent = (probes.select("probe_id", "series", "sent_at")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    return _outcomes(sent, seen, int(round(deadline_s * US)))
 
 
 def _outcomes(sent: DataFrame, seen: DataFrame, deadline_us: int) -> DataFrame:
@@ -285,7 +268,9 @@ def collection_duplicates(docs: DataFrame) -> DataFrame:
     """``series, duplicated, surplus``: per collection series, how many distinct
     documents (same timestamp, host and text) were stored more than once, and
     how many surplus copies there are."""
-    copies = docs.groupBy("series", "timestamp", "hostname", "content").agg(F.count(F.lit(1)).alias("_n"))
+    # The JSON text keeps null and empty fields apart; its digest spares shuffling whole texts.
+    document = F.sha2(F.to_json(F.struct("timestamp", "hostname", "content")), 256)
+    copies = docs.groupBy("series", document.alias("_document")).agg(F.count(F.lit(1)).alias("_n"))
     return copies.groupBy("series").agg(
         F.count_if(F.col("_n") >= 2).alias("duplicated"),
         F.sum(F.col("_n") - 1).cast("long").alias("surplus"))

@@ -121,12 +121,15 @@ def approx_distinct_hosts(records: DataFrame, rsd: float = 0.01) -> DataFrame:
 def host_silence_gaps(records: DataFrame, gap_seconds: float = 3600.0) -> DataFrame:
     """``hostname, silent_from, silent_until, silence_s``: consecutive syslog
     lines of a host (by broker time) more than ``gap_seconds`` apart, whatever
-    the line says - hosts that went quiet, heartbeats or not."""
-    rows = _syslog(records).select("partition", "offset", "timestamp", _host(value_text()).alias("hostname"))
-    rows = once_per_record(rows.where(F.col("hostname").isNotNull())).withColumn("t", F.unix_micros("timestamp"))
-    rows = with_previous(rows, keys=["hostname"], order=["t", "partition", "offset"],
-                         chunk=F.col("t") - F.pmod(F.col("t"), F.lit(86_400_000_000)), carry=["t", "timestamp"])
-    gap = (F.col("t") - F.col("prev_t")) / F.lit(1e6)
-    return (rows.where(gap > gap_seconds)
-            .select("hostname", F.col("prev_timestamp").alias("silent_from"), F.col("timestamp").alias("silent_until"),
-                    gap.alias("silence_s")))
+    the line says - hosts that went quiet, heartbeats or not.
+
+    Lines in one span of ``gap_seconds`` are never further apart than that, so
+    only the first and last time of each span are kept and compared."""
+    span = F.floor(F.unix_micros("timestamp") / F.lit(int(round(gap_seconds * 1_000_000))))
+    spans = (_syslog(records).select("timestamp", _host(value_text()).alias("hostname"))
+             .where(F.col("hostname").isNotNull()).groupBy("hostname", span.alias("span"))
+             .agg(F.min("timestamp").alias("silent_until"), F.max("timestamp").alias("last")))
+    before = F.lag("last").over(Window.partitionBy("hostname").orderBy("span"))
+    silence = (F.unix_micros("silent_until") - F.unix_micros("silent_from")) / F.lit(1e6)
+    return (spans.withColumn("silent_from", before).withColumn("silence_s", silence).where(F.col("silence_s") > gap_seconds)
+            .select("hostname", "silent_from", "silent_until", "silence_s"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import logstats as ls
 from logpulse.operators import records as rec
-from logpulse.session import use_utc
+from logpulse.session import use_utc, work_dir
 from logpulse.sources.tables import read_table
 from logpulse.sources.topics import once_per_record
 
@@ -66,9 +66,14 @@ def invalid_header_times(spark: SparkSession, base: str) -> DataFrame:
     return rec.invalid_header_times(_records(spark, base))
 
 
-def json_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Processed-topic records that are not one valid JSON object."""
-    return rec.quarantined(rec.processed_records(_records(spark, base)))
+def json_quarantine(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Processed-topic records that are not one valid JSON object.
+
+    They are appended to the Parquet folder ``table``, by default a new one in
+    the shared work folder, and returned as that folder holds them."""
+    table = table or work_dir(spark, "quarantine")
+    rec.quarantined(rec.processed_records(_records(spark, base))).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
 
 
 def decoded_processed(spark: SparkSession, base: str) -> DataFrame:

@@ -29,7 +29,8 @@ def test_probe_matching_is_an_equi_join(spark, data_root):
     text = plan_text(delivery.match_probes(spark, os.path.join(data_root, "sf0.001")))
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
     assert "HashJoin" in text or "SortMergeJoin" in text
-    assert "ReadSchema: struct<series:string,content:string,stored_at:timestamp>" in text
+    assert text.count("stored_logs") == 1, "document text is read once"
+    assert "ReadSchema: struct<doc_id:string,series:string,content:string,stored_at:timestamp>" in text
 
 
 BATCH_MODULES = ("delivery", "logs", "collector", "store", "metrics")

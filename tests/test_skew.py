@@ -25,9 +25,9 @@ def test_hot_probe_split_matches_brute_force(spark):
         ok = [t for t in times if sent <= t <= sent + dt.timedelta(seconds=10)]
         late = [t for t in times if t > sent + dt.timedelta(seconds=10)]
         want[pid] = (min(ok) if ok else None, min(late) if late else None, len(times))
-    for split in (50, 10_000_000, None):
+    for salts in (1, 7, 16):
         got = {r["probe_id"]: (r["observed_at"], r["first_late_at"], r["sightings"])
-               for r in probe_outcomes(p, s, split_rows=split).collect()}
-        assert got == want, split
-    plan = probe_outcomes(p, s, split_rows=50)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" in plan and "NestedLoop" not in plan
+               for r in probe_outcomes(p, s, salts=salts).collect()}
+        assert got == want, salts
+    plan = probe_outcomes(p, s, salts=7)._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan
