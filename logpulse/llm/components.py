@@ -10,7 +10,7 @@ from logpulse.llm.shared import saved
 
 def _toward_minimum(edges: DataFrame) -> DataFrame:
     """Tie the larger neighbours of every node to the smallest node it knows."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = edges.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
 
@@ -18,8 +18,8 @@ def _toward_minimum(edges: DataFrame) -> DataFrame:
 def _smaller_side(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them; ``a > b`` in each edge."""
     least = edges.groupBy("a").agg(F.min("b").alias("low"))
-    return (edges.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .unionByName(least.select("a", F.col("low").alias("b"))))
+    ties = F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))
+    return edges.join(least, "a").select(F.inline(ties)).where("a != b")
 
 
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
