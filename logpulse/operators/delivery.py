@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.parsing import header_time
 from logpulse.functions.probes import PROBE_ID_PREFIX, claimed_sent_at, may_carry_probe, probe_id
-from logpulse.operators.series import join_on
+from logpulse.operators.series import DAY_US, join_on, time_chunk, with_next, with_previous
 
 DEADLINE_SECONDS = 10
 # Upper bounds (seconds) of the exporter's latency histogram buckets; +Infinity
@@ -205,17 +205,17 @@ def exact_latency_percentiles(outcomes: DataFrame, qs: Sequence[float] = QUANTIL
     return p.select(*by, "q", (lo + F.col("frac") * (hi - lo)).alias("latency_s"))
 
 
-def latency_summary(outcomes: DataFrame, by: Sequence[str] = ("series",)) -> DataFrame:
+def latency_summary(outcomes: DataFrame, by: Sequence[str] = ("series",), bucket_width: int = 10_000) -> DataFrame:
     """``found, mean_s, median_s, min_s, max_s`` over found probes (zero latencies
     included); the median is exact, the mean of the two middle values for an
-    even count."""
+    even count.  ``bucket_width`` (microseconds) is that of ``exact_percentiles``."""
     found = outcomes.where(F.col("latency_us").isNotNull())
     stats = found.groupBy(*by).agg(
         F.count(F.lit(1)).alias("found"),
         seconds(F.sum("latency_us") / F.count(F.lit(1))).alias("mean_s"),
         seconds(F.min("latency_us")).alias("min_s"),
         seconds(F.max("latency_us")).alias("max_s"))
-    med = exact_percentiles(found, list(by), "latency_us", [0.5]).select(
+    med = exact_percentiles(found, list(by), "latency_us", [0.5], bucket_width).select(
         *by, ((seconds(F.col("lo_value")) + seconds(F.col("hi_value"))) / 2).alias("median_s"))
     return join_on(stats, med, list(by), "left").select(*by, "found", "mean_s", "median_s", "min_s", "max_s")
 
@@ -264,6 +264,43 @@ def daily_delivery_loss(outcomes: DataFrame) -> DataFrame:
             .withColumn("loss_ratio", F.col("lost") / F.col("sent")))
 
 
+def delivery_outages(outcomes: DataFrame, chunk_us: int = DAY_US) -> DataFrame:
+    """``series, first_probe_id, started_at, ended_at, lost_probes`` for every
+    unbroken run of lost probes of a series, in order of sending.
+
+    ``ended_at`` is the send time of the found probe after the run, null when the
+    series ends with it.  Probes are numbered per series and time chunk, so only
+    the first probe of each run is ever compared across chunks.
+    """
+    order = ["sent_at", "probe_id"]
+    rows = outcomes.select("series", *order, F.col("observed_at").isNull().alias("lost"),
+                           time_chunk(F.unix_micros("sent_at"), chunk_us).alias("chunk"))
+    whole = Window.partitionBy("series")
+    earlier = whole.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (rows.groupBy("series", "chunk").agg(F.count(F.lit(1)).alias("n"))
+              .select("series", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                      F.sum("n").over(whole).alias("probes")))
+    place = F.row_number().over(Window.partitionBy("series", "chunk").orderBy(*order))
+    rows = (rows.withColumn("place", place).join(chunks, ["series", "chunk"])
+            .withColumn("place", F.col("before") + F.col("place")))
+    rows = with_previous(rows, ["series"], order, F.col("chunk"), ["lost"])
+    changes = rows.where(F.col("lost") != F.coalesce("prev_lost", F.lit(False)))
+    changes = with_next(changes, ["series"], order, F.col("chunk"), ["sent_at", "place"])
+    return changes.where("lost").select(
+        "series", F.col("probe_id").alias("first_probe_id"), F.col("sent_at").alias("started_at"),
+        F.col("next_sent_at").alias("ended_at"),
+        (F.coalesce("next_place", F.col("probes") + 1) - F.col("place")).alias("lost_probes"))
+
+
+def message_kinds(docs: DataFrame) -> DataFrame:
+    """``kind, documents, hosts, first_stored_at, last_stored_at``: stored messages
+    grouped by their text with every number masked as ``#`` and outer spaces removed."""
+    kind = F.trim(F.regexp_replace("content", "[0-9]+", "#"))
+    return (docs.where(F.col("content").isNotNull()).groupBy(kind.alias("kind"))
+            .agg(F.count(F.lit(1)).alias("documents"), F.count_distinct("hostname").alias("hosts"),
+                 F.min("stored_at").alias("first_stored_at"), F.max("stored_at").alias("last_stored_at")))
+
+
 def collection_duplicates(docs: DataFrame) -> DataFrame:
     """``series, duplicated, surplus``: per collection series, how many distinct
     documents (same timestamp, host and text) were stored more than once, and

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import delivery as d
 from logpulse.operators import exporter as ex
-from logpulse.session import use_utc
+from logpulse.operators import hops
+from logpulse.session import use_utc, work_dir
 from logpulse.sources.tables import read_table
 
 
@@ -125,6 +126,49 @@ def store_lag_by_series(spark: SparkSession, base: str) -> DataFrame:
     return d.store_lag_by_series(read_table(spark, base, "stored_logs"))
 
 
+def delivery_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Outages of each pipeline: unbroken runs of lost probes."""
+    return d.delivery_outages(outcomes(spark, base))
+
+
+def message_kinds(spark: SparkSession, base: str) -> DataFrame:
+    """Stored messages grouped by their text with numbers masked."""
+    use_utc(spark)
+    return d.message_kinds(read_table(spark, base, "stored_logs"))
+
+
+def pipeline_stage_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Per pipeline, latency split into header to broker and broker to store."""
+    use_utc(spark)
+    return hops.stage_lag(*(read_table(spark, base, name) for name in ("pipeline_records", "document_sources", "stored_logs")))
+
+
+def lost_probe_hops(spark: SparkSession, base: str) -> DataFrame:
+    """The hop at which each lost probe was lost."""
+    return hops.lost_probe_hops(outcomes(spark, base), read_table(spark, base, "pipeline_records"))
+
+
+def latency_under_load(spark: SparkSession, base: str) -> DataFrame:
+    """Per pipeline and quarter hour, load beside probe latency."""
+    return hops.latency_under_load(outcomes(spark, base), read_table(spark, base, "pipeline_records"))
+
+
+def missing_document_repair(spark: SparkSession, base: str) -> DataFrame:
+    """Restore the documents whose records never reached their collection.
+
+    The restored documents are written to new files for each collection, with the
+    source position of each in a table of its own, and returned.
+    """
+    use_utc(spark)
+    out = work_dir(spark, "repair")
+    names = ("pipeline_records", "document_sources", "stored_logs", "pipelines")
+    restored, sources = os.path.join(out, "collections"), os.path.join(out, "document_sources")
+    hops.missing_documents(*(read_table(spark, base, name) for name in names)).write.partitionBy("collection").parquet(restored)
+    rows = spark.read.parquet(restored)
+    rows.select("doc_id", "partition", "offset").write.parquet(sources)
+    return rows.select(*hops.RECORD_KEY, *hops.FIELDS)
+
+
 def delivery_bundle(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:
     """Every delivery report from one probe-to-document join.
 

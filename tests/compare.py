@@ -10,7 +10,8 @@ import os
 
 import duckdb
 
-TABLES = ("pipelines", "topic_records", "wire_messages", "probes", "stored_logs", "metric_samples")
+TABLES = ("pipelines", "topic_records", "wire_messages", "probes", "stored_logs", "metric_samples",
+          "pipeline_records", "document_sources")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
