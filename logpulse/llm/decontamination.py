@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logpulse.llm import shared
-from logpulse.llm.wordhash import SPACE, blocks, mix, words
+from logpulse.llm.wordhash import SPACE, blocks, words
 from logpulse.sources.tables import read_table
 
 WORD_BITS = 15            # words are hashed into 2 ** WORD_BITS columns
@@ -119,7 +119,8 @@ def _multiply(table, transposed: bool) -> Callable:
 def _product(passages: DataFrame, right: tuple[np.ndarray, np.ndarray], transposed: bool) -> np.ndarray:
     """Add up the partial products, one matrix for each of the sample's few partitions."""
     sent = passages.sparkSession.sparkContext.broadcast(right)
-    parts = passages.mapInArrow(_multiply(sent, transposed), "matrix binary").collect()
+    # One partial matrix at a time reaches the driver.
+    parts = passages.mapInArrow(_multiply(sent, transposed), "matrix binary").toLocalIterator(prefetchPartitions=True)
     total = np.zeros((right[1].shape[0] if transposed else right[1].shape[1], right[1].shape[1]), np.float32)
     for row in parts:
         total += np.frombuffer(row["matrix"], np.float32).reshape(total.shape)
@@ -137,8 +138,7 @@ def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
     ``STEP`` words.  A random matrix multiplied by A'A gives the range, and the
     eigenvectors of A'A within that range give the singular vectors.
     """
-    noise = mix(np.arange((RANK << WORD_BITS), dtype=np.uint64) + np.uint64(1)).astype(np.float32)
-    start = noise.reshape(-1, RANK) / np.float32(2.0 ** 63) - np.float32(1)
+    start = np.random.default_rng(1).standard_normal((1 << WORD_BITS, RANK), np.float32)
     basis = np.linalg.qr(_product(passages, (weights, start), True))[0].astype(np.float32)
     small = _product(passages, (weights, basis), False)
     values, vectors = np.linalg.eigh((small + small.T) / 2)
