@@ -13,9 +13,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import collector as col
+from logpulse.operators import delivery
 from logpulse.session import use_utc, work_dir
-from logpulse.sources.sinks import latest_per_key, read_batched, write_text_archive
-from logpulse.sources.tables import read_table, stream_table
+from logpulse.sources.sinks import latest_per_key, path_exists, read_batched, write_text_archive
+from logpulse.sources.tables import SCHEMAS, read_collection, read_table, stream_table
+from logpulse.sources.topics import SYSLOG_TOPIC, from_position, topic_records
 from logpulse.streaming import metrics as sm
 from logpulse.streaming import pipelines as sp
 
@@ -36,6 +38,32 @@ def syslog_to_collection(spark: SparkSession, base: str, show: bool = True) -> D
     return read_batched(spark, os.path.join(out, "logs"), sp.COLLECTION_COLUMNS)
 
 
+def replay_topic_from_time(spark: SparkSession, base: str, start: str = "2026-02-05 00:00:00") -> DataFrame:
+    """Scenario 1 from a chosen start (``earliest``, ``latest`` or a time), to catch up after an outage."""
+    use_utc(spark)
+    out = work_dir(spark, "replay-from")
+    landed = topic_records(read_table(spark, base, "topic_records"), SYSLOG_TOPIC)
+    records = from_position(topic_records(stream_table(spark, base, "topic_records"), SYSLOG_TOPIC), landed, start,
+                            os.path.join(out, "start"))
+    _await(sp.start_syslog_to_collection(records, os.path.join(out, "logs"), os.path.join(out, "checkpoint"), show=False))
+    return read_batched(spark, os.path.join(out, "logs"), sp.COLLECTION_COLUMNS)
+
+
+def ingest_and_measure_delivery(spark: SparkSession, base: str, start: str = "earliest", fmt: str = "parquet",
+                                options: dict | None = None) -> DataFrame:
+    """Stream every pipeline's raw lines into its collection, then match probes against what was written."""
+    use_utc(spark)
+    out = work_dir(spark, "ingest")
+    pipes = read_table(spark, base, "pipelines")
+    records = from_position(stream_table(spark, base, "pipeline_records"), read_table(spark, base, "pipeline_records"), start,
+                            os.path.join(out, "start"), by=("series", "partition"))
+    collections = os.path.join(out, "collections")
+    _await(sp.start_pipeline_ingest(records, pipes, collections, os.path.join(out, "checkpoint"), fmt, options))
+    docs = (read_collection(spark, os.path.join(collections, "*", "*"), fmt, options) if path_exists(spark, collections)
+            else spark.createDataFrame([], SCHEMAS["stored_logs"]))
+    return delivery.match_probes(delivery.probe_outcomes(read_table(spark, base, "probes"), docs))
+
+
 def syslog_to_json_topic(spark: SparkSession, base: str) -> DataFrame:
     """Scenario 2: stream syslog records, trim and parse, publish compact JSON."""
     use_utc(spark)

@@ -22,9 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 BatchWriter = Callable[[DataFrame, int], None]
 SOURCE_KEY = ("partition", "offset")
+# Types of the written columns that are not text.
+COLUMN_TYPES = {"partition": "int", "offset": "bigint", "sent_at": "timestamp", "observed_at": "timestamp",
+                "latency_us": "bigint", "ts": "timestamp", "avg_value": "double"}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -36,8 +39,9 @@ def batch_path(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
-                sort_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` as the ``batch_id=N`` folder of a batch-partitioned table.
+                sort_by: Sequence[str] | None = None, options: dict | None = None) -> None:
+    """Write ``df`` as the ``batch_id=N`` folder of a batch-partitioned table, in any
+    file format of Spark with its ``options``.
 
     A batch whose folder is already committed (``_SUCCESS`` present) was fully
     written by an earlier attempt and is left as it is.  Otherwise any folder
@@ -45,14 +49,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
     replaced, so a retry never adds rows and committed data is never deleted.
     """
     target = batch_path(path, batch_id)
-    if _exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
+    if path_exists(df.sparkSession, os.path.join(target, "_SUCCESS")):
         return
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    df.write.mode("overwrite").format(fmt).save(target)
+    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
 
 
-def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SOURCE_KEY) -> DataFrame:
+def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SOURCE_KEY,
+             fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Rows of ``batch`` (one per key) whose key no earlier batch has stored.
 
     Only the key columns of the stored table are read, restricted to the
@@ -60,9 +65,9 @@ def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SO
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(list(key))
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return rows
-    stored = spark.read.parquet(path).where(F.col("batch_id") != batch_id)
+    stored = spark.read.format(fmt).options(**(options or {})).load(path).where(F.col("batch_id") != batch_id)
     if "offset" in key:
         bounds = rows.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
         if bounds["lo"] is None:
@@ -72,7 +77,8 @@ def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SO
 
 
 def keyed_batch_writer(path: str, key: Sequence[str] = SOURCE_KEY, show: bool = False,
-                       transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchWriter:
+                       transform: Callable[[DataFrame], DataFrame] | None = None,
+                       fmt: str = "parquet", options: dict | None = None) -> BatchWriter:
     """A ``foreachBatch`` function appending each micro-batch to a keyed table
     exactly once: empty batches are skipped, keys already stored are dropped,
     and a retried batch replaces its own earlier attempt."""
@@ -86,7 +92,7 @@ def keyed_batch_writer(path: str, key: Sequence[str] = SOURCE_KEY, show: bool =
                 print(f"batch {batch_id}")
                 batch.show(truncate=False)
             rows = transform(batch) if transform else batch
-            write_batch(new_keys(rows, path, batch_id, key), path, batch_id, sort_by=list(key))
+            write_batch(new_keys(rows, path, batch_id, key, fmt, options), path, batch_id, fmt, list(key), options)
         finally:
             batch.unpersist()
 
@@ -167,7 +173,9 @@ def write_topic(df: DataFrame, topic: str, checkpoint: str, bootstrap_servers: s
 
 
 def read_batched(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a batch-partitioned table back without its ``batch_id`` column."""
+    """Read a batch-partitioned table back without its ``batch_id`` column; no rows if no batch was written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ", ".join(f"`{c}` {COLUMN_TYPES.get(c, 'string')}" for c in columns))
     return spark.read.parquet(path).select(*columns)
 
 
@@ -193,7 +201,7 @@ def archive_batch_writer(path: str, render: Callable[[DataFrame], DataFrame],
 
     def write(batch: DataFrame, batch_id: int) -> None:
         target = batch_path(path, batch_id)
-        if _exists(batch.sparkSession, os.path.join(target, "_SUCCESS")):
+        if path_exists(batch.sparkSession, os.path.join(target, "_SUCCESS")):
             return
         lines = render(batch).select(F.to_date(time_col).alias("date"), F.col("value"))
         lines.write.mode("overwrite").partitionBy("date").text(target)
@@ -217,7 +225,7 @@ def merge_into_collection(updates: DataFrame, path: str, staging: str, key: Sequ
     incoming = (updates.dropDuplicates(list(key))
                 .withColumn("block", F.floor(F.col("offset") / F.lit(block_size)).cast("long")))
     merged = incoming
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = spark.read.parquet(path)
         touched = incoming.select("partition", "block").distinct()
         kept = (stored.join(touched, on=["partition", "block"], how="left_semi")

@@ -14,6 +14,7 @@ SCHEMAS = {
     "probes": "probe_id string, series string, sent_at timestamp, text string",
     "stored_logs": "doc_id string, series string, timestamp string, hostname string, content string, "
                    "stored_at timestamp",
+    "pipeline_records": "series string, partition int, offset bigint, timestamp timestamp, value binary",
     "metric_samples": "metric string, series string, instance string, le double, ts timestamp, value double",
     "pipelines": "series string, scenario int, route string, collection string, parser string",
 }

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logpulse.sources.sinks import path_exists
+
 SYSLOG_TOPIC = "syslog"
 PROCESSED_TOPIC = "SyslogProcessed"
 
@@ -34,6 +36,25 @@ def read_topic(spark: SparkSession, topic: str, bootstrap_servers: str, start: s
     return reader.options(**(options or {})).load()
 
 
+def from_position(stream: DataFrame, landed: DataFrame, start: str, saved: str, by: tuple[str, ...] = ("partition",)) -> DataFrame:
+    """The records of ``stream`` from a start position on.
+
+    ``start`` is ``earliest``, ``latest`` (only records that land from now on) or a
+    time: each partition then starts at its lowest offset with a broker time at or
+    after it.  The position is found in ``landed``, the same topic read as a table,
+    and kept in the folder ``saved``, so a restarted query keeps it.
+    """
+    if start == "earliest":
+        return stream
+    if not path_exists(stream.sparkSession, saved):
+        after = F.lit(False) if start == "latest" else F.col("timestamp") >= F.lit(start).cast("timestamp")
+        first = F.coalesce(F.min(F.when(after, F.col("offset"))), F.max("offset") + 1)
+        landed.groupBy(*by).agg(first.alias("first_offset")).write.parquet(saved)
+    positions = stream.sparkSession.read.parquet(saved)
+    return (stream.join(positions, list(by), "left").where(F.col("offset") >= F.coalesce("first_offset", F.lit(0)))
+            .select(*stream.columns))
+
+
 def value_text(value: str = "value"):
     """A record value as UTF-8 text; null when the bytes are not valid UTF-8, so
     malformed bytes never reach parsers, JSON writers or downstream stores."""

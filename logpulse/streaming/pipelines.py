@@ -9,12 +9,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions.jsonfmt import decode_record, is_json_object
 from logpulse.operators.collector import kv_lines, stamped_lines
+from logpulse.operators.hops import FIELDS, RECORD_KEY, document_id, parsed_records
 from logpulse.operators.records import decode_processed, structure_syslog, syslog_to_json
 from logpulse.sources.sinks import (archive_batch_writer, console_writer, fan_out, keyed_batch_writer, new_keys,
                                     run_stream, write_batch, write_collection, write_console, write_topic)
@@ -168,6 +171,24 @@ def start_collector(messages: DataFrame, topic_path: str, archive_path: str, kv_
     return run_stream(messages, writers, checkpoint, trigger)
 
 
+def start_pipeline_ingest(records: DataFrame, pipelines: DataFrame, collections: str, checkpoint: str,
+                          fmt: str = "parquet", options: dict | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Parse the records of all monitored pipelines, each by its own parser, and
+    append them to their collections, tables in the folder ``collections``.
+
+    Documents carry ``doc_id``, ``series`` and ``stored_at`` (the broker time), so
+    the delivery reports can read them.  ``fmt`` and ``options`` choose the format.
+    """
+    parsed = parsed_records(records, pipelines).select("collection", document_id().alias("doc_id"), *RECORD_KEY, *FIELDS, "stored_at")
+
+    def into(name: str):
+        write = keyed_batch_writer(os.path.join(collections, name), RECORD_KEY, fmt=fmt, options=options)
+        return lambda batch, batch_id: write(batch.where(F.col("collection") == name).drop("collection"), batch_id)
+
+    names = [row["collection"] for row in pipelines.select("collection").distinct().collect()]
+    return run_stream(parsed, fan_out(*map(into, names)), checkpoint, trigger)
+
+
 def start_replay_by_bytes(path: str, spark, bytes_per_trigger: int, sink: str, checkpoint: str,
                           interval: str = "1 second") -> StreamingQuery:
     """Backfill archived log files as a stream admitting at most
