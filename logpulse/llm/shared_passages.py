@@ -4,6 +4,8 @@ A gear rolling hash runs over the bytes of each text.  A chunk ends where the ha
 is the largest within a neighbourhood, so cuts depend on nearby text only: an
 insertion changes the chunks around it and no others.  Chunks are compared by
 digest; runs of chunks that other documents hold too form the repeated passages.
+A run is split where the first document that holds its chunks changes, so every
+passage stays whole in one document.
 """
 
 from __future__ import annotations
@@ -48,6 +50,8 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     if rest:
         most = np.maximum(most[:-rest], most[rest:])
     cuts = np.flatnonzero(value[REACH:n - REACH] == most) + REACH + 1
+    for _ in range(3):  # a cut within a character moves to its end
+        cuts += (data[cuts] & 0xC0) == 0x80
     return np.append(cuts, n)
 
 
@@ -77,8 +81,10 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     """(doc_id, start, stop, first_doc_id, kept) for each passage that other documents hold too.
 
     ``start`` and ``stop`` are byte offsets into the UTF-8 text.  ``first_doc_id`` is
-    the smallest identifier with a chunk of the passage; there ``kept`` is true, and
-    all other copies may be cut.  Documents without repeated passages have no row.
+    the smallest identifier that holds the passage; there ``kept`` is true, and all
+    other copies may be cut.  Neighbouring passages with different first documents
+    have a row each, and ``least_bytes`` applies to their total length.  Documents
+    without repeated passages have no row.
     A null or empty text has no chunks.  Repeats within one document, and rows
     without an identifier, do not count.  Other columns are ignored.
     """
@@ -91,11 +97,13 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     bits = docs.sparkSession.sparkContext.broadcast(
         shared.bit_filter(shared_chunks.select(F.col("digest").bitwiseAND(FILTER_BITS - 1).alias("place")), FILTER_BITS))
     chunks = docs.mapInArrow(_chunks(bits), schema).join(shared_chunks, "digest")
-    order = Window.partitionBy("doc_id").orderBy("number", "start")
-    runs = chunks.withColumn("run", F.col("number") - F.dense_rank().over(order))
-    return (runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("first").alias("first_doc_id"))
-            .where(F.col("stop") - F.col("start") >= least_bytes)
-            .select("doc_id", "start", "stop", "first_doc_id", (F.col("doc_id") == F.col("first_doc_id")).alias("kept")))
+    place = ["number", "start"]
+    runs = (chunks.withColumn("run", F.col("number") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy(*place)))
+            .withColumn("piece", F.col("number") - F.dense_rank().over(Window.partitionBy("doc_id", "first").orderBy(*place))))
+    whole = Window.partitionBy("doc_id", "run")
+    return (runs.groupBy("doc_id", "run", "first", "piece").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+            .withColumn("length", F.max("stop").over(whole) - F.min("start").over(whole)).where(F.col("length") >= least_bytes)
+            .select("doc_id", "start", "stop", F.col("first").alias("first_doc_id"), (F.col("doc_id") == F.col("first")).alias("kept")))
 
 
 def without_passages(text: str, spans: str) -> Column:

@@ -45,6 +45,22 @@ def test_a_passage_of_two_documents_is_found_and_can_be_cut(spark):
         assert r["first_doc_id"] == 10 and r["kept"] == (r["doc_id"] == 10)
 
 
+def test_copies_that_share_a_passage_with_an_earlier_document_keep_their_own_text_once(spark):
+    rng = random.Random(4)
+    accented = lambda n: invented(rng, n).replace("a", "é").replace("b", "語")
+    licence, before, after = accented(60), accented(90), accented(90)
+    copy = f"{before} {licence} {after} {licence}"
+    texts = {1: f"{accented(50)} {licence} {accented(50)}", 5: copy, 6: copy}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    spans = (shared_passages.repeated_passages(docs).where("not kept").groupBy("doc_id")
+             .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
+    left = dict(docs.join(spans, "doc_id").select("doc_id", shared_passages.without_passages("text", "spans")).collect())
+    assert set(left) == {5, 6}
+    assert before in left[5] and after in left[5] and licence not in left[5]
+    assert left[6] == ""
+    assert "\ufffd" not in left[5]
+
+
 def test_benchmark_item_is_found_where_it_was_planted(spark):
     rng = random.Random(3)
     items = [(i, invented(rng, 40)) for i in range(5)]
