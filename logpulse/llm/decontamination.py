@@ -1,11 +1,10 @@
-"""Find benchmark items inside documents by latent semantic retrieval.
-
-1. Count over all documents how many hold each (hashed) word, for TF-IDF weights.
-2. Fit a latent space with a randomised singular value decomposition of the TF-IDF
-   matrix of passages.  Spark multiplies the matrix, whose rows are the passages of
-   a bounded sample; only a few matrices of bounded size reach the driver.
-3. Move a window over every document and compare its latent vector with those of
-   the items.  Windows above a cosine are candidates.
+"""Find benchmark items inside documents, whole or paraphrased.
+
+1. Count how often each (hashed) word occurs in all documents.
+2. Choose for each item its rarest words, and how many of them any passage must
+   hold that keeps enough of the item.  No match can have fewer, so none is lost.
+3. Move a window over every document and count the chosen words of all items in
+   it.  Windows with enough of them are candidates.
 4. Confirm candidates by the longest common subsequence of words.  A passage that
    keeps most of an item's words in order is a copy.  With fewer, it is a
    paraphrase, and counts only if it also holds the item's answer, its last words.
@@ -26,16 +25,12 @@ from logpulse.llm.wordhash import SPACE, blocks, words
 from logpulse.sources.tables import read_table
 
 WORD_BITS = 15            # words are hashed into 2 ** WORD_BITS columns
-RANK = 64                 # dimensions of the latent space
-SAMPLE_DOCUMENTS = 2_000  # documents whose passages the latent space is fitted to, at most
-SAMPLE_PARTITIONS = 4     # each sends one matrix of 2 ** WORD_BITS x RANK numbers to the driver
-ITEMS_PER_PASS = 5_000    # benchmark items that one pass over the documents looks for
+ITEMS_PER_PASS = 1_000    # benchmark items that one pass over the documents looks for
 STEP = 8                  # words between the starts of two windows
-PARTS = (24, 40, 56)      # items are compared in parts of at most 56 words, each with windows of its length class
-LEAST_COSINE = 0.55
+SPREAD = 2                # a passage may be this many times as long as the item
 COPY_SHARE = 0.8          # of an item's words found in order: a copy
 PARAPHRASE_SHARE = 0.6    # the same with the answer present: a paraphrase
-ANSWER_WORDS = 6
+ANSWER_WORDS = 6          # an item with fewer words is common speech inside a longer text, and matches only short texts
 
 # Words end at white space and at ASCII punctuation, so changed punctuation hides nothing.
 _BETWEEN = SPACE.copy()
@@ -46,28 +41,22 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that hold each word; bucket -1 counts all documents."""
-    counts, rows = np.zeros(1 << WORD_BITS, np.int64), 0
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << WORD_BITS, np.int64)
     for batch in batches:
-        for first, stop, data, offsets in blocks(batch.column("text")):
-            hashes, _, _, ranges = words(data, offsets, _BETWEEN)
-            row = np.repeat(np.arange(stop - first), np.diff(ranges))
-            own = np.sort((row << WORD_BITS) | _buckets(hashes))
-            own = own[np.flatnonzero(np.diff(own, prepend=-1))]
-            counts += np.bincount(own & ((1 << WORD_BITS) - 1), minlength=1 << WORD_BITS)
-            rows += stop - first
+        for _, _, data, offsets in blocks(batch.column("text")):
+            counts += np.bincount(_buckets(words(data, offsets, _BETWEEN)[0]), minlength=1 << WORD_BITS)
     found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(counts[found], rows))], ["bucket", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
 
 
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """TF-IDF weight of every word bucket, from all documents."""
-    counts = (docs.select("text").mapInArrow(_count_documents, "bucket long, n long")
+def word_shares(docs: DataFrame) -> np.ndarray:
+    """Share of every word bucket in the words of all documents."""
+    counts = (docs.select("text").mapInArrow(_count_words, "bucket long, n long")
               .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    every = np.zeros((1 << WORD_BITS) + 1)
+    every = np.zeros(1 << WORD_BITS)
     every[counts["bucket"]] = counts["n"]
-    return np.log((1 + every[-1]) / (1 + every[:-1])).astype(np.float32)
+    return every / max(every.sum(), 1)
 
 
 def _chunks(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -77,98 +66,61 @@ def _chunks(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(ranges[:-1] - STEP * ends[:-1], count) + STEP * np.arange(ends[-1]), ends
 
 
-def _chunk_vectors(hashes: np.ndarray, ranges: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Sum of the table's rows over the words of each chunk."""
-    stop = np.repeat(ranges[1:], np.diff(ends))
-    words_of = np.append(_buckets(hashes), 0)
-    out = np.zeros((len(starts), table.shape[1]), np.float32)
-    for i in range(STEP):
-        own = table[words_of[np.minimum(starts + i, len(hashes))]]
-        beyond = starts + i >= stop
-        if beyond.any():
-            own[beyond] = 0
-        out += own
-    return out
-
-
-def _multiply(table, transposed: bool) -> Callable:
-    """One product with the passage matrix A: rows of A'(A T), or the small matrix (A T)'(A T)."""
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, right = table.value
-        width = right.shape[1]
-        weighted = right * weights[:, None]
-        out = np.zeros((1 << WORD_BITS if transposed else width, width), np.float32)
-        for batch in batches:
-            for _, _, data, offsets in blocks(batch.column("text"), 1 << 18):
-                hashes, _, _, ranges = words(data, offsets, _BETWEEN)
-                starts, ends = _chunks(ranges)
-                product = _chunk_vectors(hashes, ranges, starts, ends, weighted)
-                if transposed:
-                    of = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
-                    order = np.argsort(_buckets(hashes), kind="stable")
-                    own, first = np.unique(_buckets(hashes)[order], return_index=True)
-                    total = np.zeros((len(order) + 1, width), np.float32)
-                    np.cumsum(product[of[order]], axis=0, out=total[1:])
-                    out[own] += (total[np.append(first[1:], len(order))] - total[first]) * weights[own, None]
-                else:
-                    out += product.T @ product
-        yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()])], ["matrix"])
-    return multiply
-
-
-def _product(passages: DataFrame, right: tuple[np.ndarray, np.ndarray], transposed: bool) -> np.ndarray:
-    """Add up the partial products, one matrix for each of the sample's few partitions."""
-    sent = passages.sparkSession.sparkContext.broadcast(right)
-    # One partial matrix at a time reaches the driver.
-    parts = passages.mapInArrow(_multiply(sent, transposed), "matrix binary").toLocalIterator(prefetchPartitions=True)
-    total = np.zeros((right[1].shape[0] if transposed else right[1].shape[1], right[1].shape[1]), np.float32)
-    for row in parts:
-        total += np.frombuffer(row["matrix"], np.float32).reshape(total.shape)
-    sent.destroy()
-    return total
-
-
-def latent_space(passages: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """Latent direction of every word bucket, times its TF-IDF weight.
-
-    Directions have unit length before weighting.  Plain singular vectors would
-    shrink rare words, which tell passages apart best.
-
-    ``passages`` has a ``text`` column; the decomposition is of its runs of
-    ``STEP`` words.  A random matrix multiplied by A'A gives the range, and the
-    eigenvectors of A'A within that range give the singular vectors.
-    """
-    start = np.random.default_rng(1).standard_normal((1 << WORD_BITS, RANK), np.float32)
-    basis = np.linalg.qr(_product(passages, (weights, start), True))[0].astype(np.float32)
-    small = _product(passages, (weights, basis), False)
-    values, vectors = np.linalg.eigh((small + small.T) / 2)
-    keep = values > 1e-6 * max(values.max(), 1e-30)
-    terms = basis @ (vectors[:, keep] / np.sqrt(values[keep]))
-    terms /= np.maximum(np.linalg.norm(terms, axis=1), 1e-30)[:, None]
-    return (weights[:, None] * terms).astype(np.float32)
-
-
 @dataclass
 class Items:
-    """Benchmark items of one pass: their words, and for each part of an item its latent vector."""
+    """Benchmark items of one pass, shortest first."""
     ids: list
     words: list[np.ndarray]
-    part_item: list[np.ndarray]
-    vectors: list[np.ndarray]
+    row: np.ndarray                         # of ``chosen``, for each word bucket; row 0 is for words of no item
+    chosen: np.ndarray                      # 1 where the item (column) is searched by the word (row)
+    least: np.ndarray                       # chosen words that a match holds at least
+    classes: list[tuple[int, int, int]]     # first item, end item and chunks in a window
 
 
-def _prepare(ids: list, texts: list[str], table: np.ndarray) -> Items:
-    hashes, parts = [], [[] for _ in PARTS]
-    for i, (_, _, data, offsets) in enumerate(b for text in texts for b in blocks(pa.array([text]))):
-        own = words(data, offsets, _BETWEEN)[0]
-        hashes.append(own)
-        pieces = -(-len(own) // PARTS[-1])
-        for piece in np.array_split(own, pieces) if pieces else []:
-            vector = table[_buckets(piece)].sum(axis=0)
-            if norm := float(np.linalg.norm(vector)):
-                parts[int(np.searchsorted(PARTS, len(piece)))].append((i, vector / norm))
-    return Items(ids, hashes, [np.array([i for i, _ in own], np.int64) for own in parts],
-                 [np.array([v for _, v in own], np.float32).reshape(-1, table.shape[1]) for own in parts])
+def _chunk_counts(hashes: np.ndarray, ranges: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: Items) -> np.ndarray:
+    """How many of each item's chosen words every chunk holds."""
+    stop = np.repeat(ranges[1:], np.diff(ends))
+    rows = np.append(items.row[_buckets(hashes)], 0)
+    out = np.zeros((len(starts), items.chosen.shape[1]), np.uint8)
+    for i in range(STEP):
+        at = starts + i
+        out += items.chosen[np.where(at < stop, rows[np.minimum(at, len(hashes))], 0)]
+    return out
+
+
+def _rarest(buckets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, int]:
+    """Words to search an item by, and how many of them any match holds.
+
+    A match may lack some of the words, at worst all of them among the chosen
+    ones.  Of all numbers of rarest words, take the one whose least count is the
+    most unlikely in a window of ordinary text.
+    """
+    n = len(buckets)
+    lacking = n - int(np.ceil(PARAPHRASE_SHARE * n - 1e-9))
+    order = buckets[np.argsort(shares[buckets], kind="stable")]
+    new = np.zeros(n, bool)
+    new[np.unique(order, return_index=True)[1]] = True
+    usual = (SPREAD * n + STEP) * np.cumsum(shares[order] * new)[lacking:] + 1e-9
+    least = np.arange(1, n - lacking + 1)
+    unlikely = np.where(least > usual, least * np.log(least / usual) - least + usual, 0)
+    best = int(np.argmax(unlikely))
+    return np.unique(order[:lacking + best + 1]), best + 1
+
+
+def _prepare(ids: list, texts: list[str], shares: np.ndarray) -> Items:
+    every = [(i, words(data, offsets, _BETWEEN)[0]) for i, text in zip(ids, texts) for _, _, data, offsets in blocks(pa.array([text]))]
+    every = sorted((own for own in every if len(own[1])), key=lambda own: len(own[1]))
+    chosen = [_rarest(_buckets(own), shares) for _, own in every]
+    used = np.unique(np.concatenate([buckets for buckets, _ in chosen] or [np.zeros(0, np.int64)]))
+    row = np.zeros(1 << WORD_BITS, np.int32)
+    row[used] = np.arange(1, len(used) + 1)
+    table = np.zeros((len(used) + 1, len(every)), np.uint8)
+    for i, (buckets, _) in enumerate(chosen):
+        table[row[buckets], i] = 1
+    chunks = np.array([-(-SPREAD * len(own) // STEP) + 1 if len(own) >= ANSWER_WORDS else 0 for _, own in every], np.int64)
+    bounds = np.append(np.flatnonzero(np.diff(chunks, prepend=-1)), len(every)).tolist()
+    return Items([i for i, _ in every], [own for _, own in every], row, table, np.array([least for _, least in chosen], np.int32),
+                 [(a, b, int(chunks[a])) for a, b in zip(bounds[:-1], bounds[1:])])
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -196,32 +148,28 @@ def _confirm(item: np.ndarray, passage: np.ndarray) -> float | None:
 
 def _search(prepared) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, table = prepared.value
+        items = prepared.value
         for batch in batches:
             found = {}
             for first, _, data, offsets in blocks(batch.column("text"), 1 << 18):
                 hashes, _, _, ranges = words(data, offsets, _BETWEEN)
                 starts, ends = _chunks(ranges)
-                sums = np.zeros((len(starts) + 1, table.shape[1]), np.float32)
-                np.cumsum(_chunk_vectors(hashes, ranges, starts, ends, table), axis=0, out=sums[1:])
+                if not len(starts):
+                    continue
+                sums = np.zeros((len(starts) + 1, len(items.ids)), np.int32)
+                np.cumsum(_chunk_counts(hashes, ranges, starts, ends, items), axis=0, out=sums[1:])
                 row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-                for most, part_item, vectors in zip(PARTS, items.part_item, items.vectors):
-                    if not len(vectors) or not len(starts):
-                        continue
-                    stop = np.minimum(np.arange(len(starts)) + most // STEP + 1, ends[row + 1])
-                    window = sums[stop] - sums[:-1]
-                    window /= np.maximum(np.sqrt(np.einsum("ij,ij->i", window, window)), 1e-30)[:, None]
-                    at, part = np.divmod(np.flatnonzero(window @ vectors.T >= LEAST_COSINE), len(vectors))
-                    for i, j in zip(at.tolist(), part_item[part].tolist()):
-                        key = (first + int(row[i]), j)
-                        if found.get(key, (0,))[0] >= 1:
-                            continue
-                        reach = len(items.words[j])
-                        a, b = ranges[row[i]], ranges[row[i] + 1]
-                        passage = hashes[max(a, starts[i] - reach):min(b, starts[i] + most + STEP + reach)]
-                        share = _confirm(items.words[j], passage)
-                        if share is not None and share > found.get(key, (0,))[0]:
-                            found[key] = (share, int(starts[i] - a))
+                for low, high, chunks in items.classes:
+                    # Items shorter than an answer are compared with whole short texts only.
+                    at = np.arange(len(starts)) if chunks else np.flatnonzero(np.diff(ranges)[row] <= SPREAD * ANSWER_WORDS)
+                    stop = np.minimum(at + (chunks or len(starts)), ends[row[at] + 1])
+                    hits, own = np.nonzero(sums[stop, low:high] - sums[at, low:high] >= items.least[low:high])
+                    for i, k, j in zip(at[hits].tolist(), stop[hits].tolist(), (own + low).tolist()):
+                        a, b = int(ranges[row[i]]), int(ranges[row[i] + 1])
+                        share = _confirm(items.words[j], hashes[starts[i]:min(b, starts[k - 1] + STEP)])
+                        # The last of the best windows starts closest to the passage.
+                        if share is not None and share >= found.get((first + int(row[i]), j), (0,))[0]:
+                            found[first + int(row[i]), j] = (share, int(starts[i] - a))
             rows = [row for row, _ in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array([items.ids[j] for _, j in found], pa.int64()),
@@ -236,8 +184,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``share`` is the part of the item's words found in order, ``word`` the number
     of the first word of the matching window.  Documents without items have no row.  Null or
     empty texts, of documents and items, match nothing; repeated rows are judged
-    each for itself.  Columns other than doc_id, item_id and text are ignored.  A
-    long benchmark is searched in several passes over the documents.
+    each for itself.  Items of fewer than ``ANSWER_WORDS`` words are looked for in
+    short texts only.  Columns other than doc_id, item_id and text are ignored.
+    A long benchmark is searched in several passes over the documents.
     """
     docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
@@ -247,15 +196,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passes = -(-items.count() // ITEMS_PER_PASS)
     if not passes:
         return docs.sparkSession.createDataFrame([], schema)
-    weights = inverse_frequencies(docs)
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS).distinct()
-    sample = shared.saved(docs.join(F.broadcast(chosen), "doc_id").select("text")
-                          .unionByName(items.select("text").limit(ITEMS_PER_PASS)).repartition(SAMPLE_PARTITIONS))
-    table = latent_space(sample, weights)
+    shares = word_shares(docs)
     found = []
     for number in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toPandas()
-        prepared = context.broadcast((_prepare(own["item_id"].tolist(), own["text"].tolist(), table), table))
+        prepared = context.broadcast(_prepare(own["item_id"].tolist(), own["text"].tolist(), shares))
         found.append(docs.mapInArrow(_search(prepared), schema))
     out = found[0]
     for more in found[1:]:

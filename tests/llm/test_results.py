@@ -70,6 +70,23 @@ def test_benchmark_item_is_found_where_it_was_planted(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(50, 2)]
 
 
+def paraphrase(rng, item):
+    """The item with its answer and three fifths of its words left, the others replaced by invented ones."""
+    own = item.split()
+    for i in rng.sample(range(len(own) - 6), int(0.4 * len(own))):
+        own[i] = invented(rng, 1)
+    return " ".join(own)
+
+
+def test_every_short_item_and_every_paraphrase_is_found(spark):
+    rng = random.Random(5)
+    items = [(i, invented(rng, 8 if i < 40 else rng.randint(15, 90))) for i in range(120)]
+    texts = [(i, f"{invented(rng, 90 + i % 8)} {item if i < 40 else paraphrase(rng, item)} {invented(rng, 90)}") for i, item in items]
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(120)]
+
+
 def test_rules_and_trust_judge_pages(spark):
     link = '<a href="http://{}/">x</a>'.format
     rows = [(1, "http://A.org/x", link("near-good.net")), (2, "https://example.org/es/1", link("b.org")), (3, "http://shop.com/de/", None),
