@@ -87,6 +87,15 @@ def test_every_short_item_and_every_paraphrase_is_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i in range(120)]
 
 
+def test_paraphrases_are_found_for_all_items_of_a_long_benchmark(spark):
+    rng = random.Random(6)
+    items = [(i, invented(rng, 30)) for i in range(5500)]
+    texts = [(i, f"{invented(rng, 60)} {paraphrase(rng, items[i][1])} {invented(rng, 60)}") for i in range(0, 5500, 25)]
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i, _ in texts]
+
+
 def test_rules_and_trust_judge_pages(spark):
     link = '<a href="http://{}/">x</a>'.format
     rows = [(1, "http://A.org/x", link("near-good.net")), (2, "https://example.org/es/1", link("b.org")), (3, "http://shop.com/de/", None),
