@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # Upper-case keys, in this order, of a processed log record.
 RECORD_KEYS = ("TIMESTAMP", "HOSTNAME", "MESSAGE")
+# Spark also reads single quotes, raw control characters in strings and NaN unless told not to.
+STRICT = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false",
+          "allowUnquotedControlChars": "false", "allowNonNumericNumbers": "false"}
 RECORD_SCHEMA = "TIMESTAMP string, HOSTNAME string, MESSAGE string"
 
 
@@ -22,15 +25,15 @@ def encode_record(time: Column, host: Column, message: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object with only white space around.
+    """True when ``text`` is exactly one JSON object with only white space around it.
 
-    The text is parsed once inside brackets and once as the value of a key.  What
-    follows the object breaks at least one of the two, also when it starts with a
-    closing bracket.  Objects may repeat a key.  Null text gives false.
+    The text is parsed strictly, once inside brackets and once as the value of a
+    key.  What follows the object breaks at least one of the two, also when it
+    starts with a closing bracket.  Objects may repeat a key.  Null text gives false.
     """
-    one_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    one_value = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
-    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & one_element & one_value, F.lit(False))
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_corrupt string>>", STRICT)
+    value = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<_corrupt string>", STRICT)
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(elements) == 1) & value["_corrupt"].isNull(), F.lit(False))
 
 
 def decode_record(text: Column) -> Column:

@@ -39,6 +39,13 @@ def kv_lines(messages: DataFrame) -> DataFrame:
     return messages.select("received_at", format_key_values(F.col("received_at"), F.col("sender"), F.col("attrs")).alias("value"))
 
 
+def collected_lines(messages: DataFrame) -> DataFrame:
+    """``received_at, value, kv``: what topic and archives get of each message, rendered in one pass."""
+    return messages.select(
+        "received_at", stamp_header(F.col("received_at"), F.col("sender"), F.col("body")).alias("value"),
+        format_key_values(F.col("received_at"), F.col("sender"), F.col("attrs")).alias("kv"))
+
+
 def source_mix(messages: DataFrame) -> DataFrame:
     """``day, transport, messages, body_bytes, senders`` per UTC day and transport."""
     return messages.groupBy(F.to_date("received_at").alias("day"), "transport").agg(

@@ -180,15 +180,20 @@ def final_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS) ->
     return to_metric_samples(last, ["series"]).select("metric", "series", "le", "value")
 
 
-def scrape_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS, step_us: int = SCRAPE_STEP_US,
+def state_at_ticks(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS, step_us: int = SCRAPE_STEP_US,
                    chunk_us: int = HOUR_US) -> DataFrame:
-    """``metric, series, le, ts, value``: the state sampled at every multiple of
-    ``step_us`` from the series' first send to its last event, as a scraper would
-    see it.  Each state row answers the ticks until the next event, so the grid
-    is produced without joining ticks to events."""
+    """The state rows of ``state_after_events`` at every multiple of ``step_us`` (``ts``)
+    from a series' first send to its last event.  Each state row answers the ticks
+    until the next event, so the grid is produced without joining ticks to events."""
     state = state_after_events(outcomes, deadline_s, chunk_us)
     state = with_next(state, ["series"], ORDER, time_chunk("t", chunk_us), ["t"])
     until = F.coalesce(F.col("next_t") - 1, F.col("t"))
-    ticked = state.withColumn("_tick", F.explode(ticks_between(F.col("t"), until, step_us)))
-    ticked = ticked.withColumn("ts", F.timestamp_micros("_tick"))
+    return (state.withColumn("_tick", F.explode(ticks_between(F.col("t"), until, step_us)))
+            .withColumn("ts", F.timestamp_micros("_tick")))
+
+
+def scrape_metrics(outcomes: DataFrame, deadline_s: float = DEADLINE_SECONDS, step_us: int = SCRAPE_STEP_US,
+                   chunk_us: int = HOUR_US) -> DataFrame:
+    """``metric, series, le, ts, value``: the exporter's metrics at every tick, as a scraper would see them."""
+    ticked = state_at_ticks(outcomes, deadline_s, step_us, chunk_us)
     return to_metric_samples(ticked, ["series", "ts"]).select("metric", "series", "le", "ts", "value")

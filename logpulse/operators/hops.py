@@ -15,15 +15,22 @@ from logpulse.functions.probes import may_carry_probe, probe_id
 from logpulse.operators import delivery
 from logpulse.operators.records import PARSERS
 from logpulse.operators.series import time_chunk
+from logpulse.sources.topics import record_text
 
 RECORD_KEY = ["series", "partition", "offset"]
 FIELDS = ("timestamp", "hostname", "content")
 OBSERVATION_SECONDS = 900
+RESTORED_SCHEMA = ("series string, partition int, offset bigint, timestamp string, hostname string, content string, "
+                   "stored_at timestamp, doc_id string, collection string, run string")
 
 
-def record_text(value: str = "value") -> Column:
-    """A record value as text; bytes that are not UTF-8 read as U+FFFD."""
-    return F.make_valid_utf8(F.col(value).cast("string"))
+def pipeline_fields(parser: Column, text: Column) -> Column:
+    """The three fields that the pipeline parser named by ``parser`` makes of ``text``."""
+    fields = F.lit(None)
+    for name, parse in PARSERS.items():
+        own = F.struct(*(field.alias(column) for field, column in zip(parse(text), FIELDS)))
+        fields = F.when(parser == name, own).otherwise(fields)
+    return fields
 
 
 def parsed_records(records: DataFrame, pipelines: DataFrame) -> DataFrame:
@@ -33,16 +40,11 @@ def parsed_records(records: DataFrame, pipelines: DataFrame) -> DataFrame:
     Null values, series without a pipeline and, for the split parser, lines with a
     comma give no row.
     """
-    text = F.col("line")
-    fields = F.lit(None)
-    for name, parser in PARSERS.items():
-        own = F.struct(*(field.alias(column) for field, column in zip(parser(text), FIELDS)))
-        fields = own if name == "regex" else F.when(F.col("parser") == name, own).otherwise(fields)
     return (records.where(F.col("value").isNotNull())
             .select(*RECORD_KEY, F.col("timestamp").alias("stored_at"), record_text().alias("line"))
             .join(pipelines.select("series", "collection", "parser"), "series")
-            .where((F.col("parser") != "split") | ~text.contains(","))
-            .select(*RECORD_KEY, "collection", "stored_at", fields.alias("_f"))
+            .where((F.col("parser") != "split") | ~F.col("line").contains(","))
+            .select(*RECORD_KEY, "collection", "stored_at", pipeline_fields(F.col("parser"), F.col("line")).alias("_f"))
             .select(*RECORD_KEY, "collection", "stored_at", "_f.*"))
 
 
@@ -99,3 +101,45 @@ def missing_documents(records: DataFrame, sources: DataFrame, docs: DataFrame, p
 def document_id() -> Column:
     """24 hexadecimal digits from the position of a document's record."""
     return F.substring(F.sha2(F.concat_ws("/", *RECORD_KEY).cast("binary"), 256), 1, 24)
+
+
+def one_per_source(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """``docs`` without surplus copies, with ``partition, offset`` of their record and the number of ``copies``.
+
+    Documents of one series, partition and offset are copies; the first stored one
+    stays (an unknown time counts as last, ties go to the smaller ``doc_id``).  A
+    document without a source is its own only copy.  Copies are told apart on
+    identifiers and times; the texts are joined to the chosen ones afterwards.
+    """
+    source = F.struct("series", "partition", "offset", F.when(F.col("partition").isNull(), F.col("doc_id")).alias("own"))
+    order = F.struct(F.col("stored_at").isNull().alias("unknown"), "stored_at", "doc_id")
+    chosen = (docs.select("doc_id", "series", "stored_at").join(sources.select("doc_id", "partition", "offset"), "doc_id", "left")
+              .groupBy(source.alias("source")).agg(F.min(order).alias("first"), F.count("*").alias("copies"))
+              .select("first.doc_id", "source.partition", "source.offset", "copies"))
+    return docs.join(chosen, "doc_id").select("doc_id", "series", "partition", "offset", *FIELDS, "stored_at", "copies")
+
+
+def audit(docs: DataFrame, sources: DataFrame, records: DataFrame, pipelines: DataFrame) -> DataFrame:
+    """``doc_id, series, problem, expected_timestamp, expected_hostname, expected_content`` of faulty documents.
+
+    ``no_parser``: the series has no pipeline.  ``no_source``: no record, or one
+    without a value.  ``dropped_line``: the split parser skips the record for its
+    comma.  ``altered``: a field differs from what the parser makes of the record.
+    Only digests of the fields are compared across the join; the expected text
+    is kept in full only where they differ.
+    """
+    digest = lambda fields: F.sha2(F.to_json(F.struct(*(F.coalesce(field, F.lit("")).alias(str(i)) for i, field in enumerate(fields)))), 256)
+    text = F.col("line")
+    read = (records.where(F.col("value").isNotNull()).select(*RECORD_KEY, record_text().alias("line")).join(pipelines.select("series", "parser"), "series")
+            .select(*RECORD_KEY, ((F.col("parser") == "split") & text.contains(",")).alias("dropped"), pipeline_fields(F.col("parser"), text).alias("_f")))
+    made = read.select(*RECORD_KEY, "dropped", digest([F.col(f"_f.{name}") for name in FIELDS]).alias("made")).distinct()
+    stored = (docs.select("doc_id", "series", digest([F.col(name) for name in FIELDS]).alias("stored")).join(sources, "doc_id", "left")
+              .join(pipelines.select("series", F.lit(True).alias("known")), "series", "left").join(made, RECORD_KEY, "left"))
+    problem = (F.when(F.col("known").isNull(), "no_parser").when(F.col("made").isNull(), "no_source")
+               .when(F.col("dropped"), "dropped_line").when(F.col("made") != F.col("stored"), "altered"))
+    faulty = stored.select("doc_id", *RECORD_KEY, problem.alias("problem")).where(F.col("problem").isNotNull())
+    altered = faulty.where("problem = 'altered'").select("doc_id", *RECORD_KEY)
+    expected = (read.join(altered, RECORD_KEY).select("doc_id", *(F.coalesce(f"_f.{name}", F.lit("")).alias(f"expected_{name}") for name in FIELDS))
+                .dropDuplicates(["doc_id"]))
+    return (faulty.join(expected, "doc_id", "left")
+            .select("doc_id", "series", "problem", *(f"expected_{name}" for name in FIELDS)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logpulse.functions.parsing import LINE_PATTERN, header_time
 from logpulse.operators.series import with_previous
-from logpulse.sources.topics import SYSLOG_TOPIC, once_per_record, topic_records, value_text
+from logpulse.sources.topics import SYSLOG_TOPIC, once_per_record, record_text, topic_records, value_text
 
 HEARTBEAT_TEXT = "-- MARK --"
 
@@ -31,7 +31,7 @@ def host_log_volume(records: DataFrame) -> DataFrame:
     A line counts as its length in bytes plus one (the newline)."""
     rows = _syslog(records).where(F.col("value").isNotNull()).select(
         "partition", "offset",
-        _host(value_text()).alias("hostname"),
+        _host(record_text()).alias("hostname"),
         F.date_trunc("hour", "timestamp").alias("hour"),
         F.length("value").alias("size"))
     return (once_per_record(rows)
@@ -55,13 +55,11 @@ def log_throughput(records: DataFrame, every: str = "second") -> DataFrame:
 
 def top_hosts_by_volume(records: DataFrame, n: int = 10) -> DataFrame:
     """``day, rank, hostname, lines``: the ``n`` busiest hosts of each UTC day,
-    ties broken by host name; lines whose text is not UTF-8 have no host and
-    are not ranked.  Spark pushes the per-day limit below the shuffle
+    ties broken by host name.  Spark pushes the per-day limit below the shuffle
     (a partial top-n per task), so only candidate rows are exchanged."""
     rows = _syslog(records).where(F.col("value").isNotNull()).select(
         "partition", "offset", F.to_date("timestamp").alias("day"),
-        _host(value_text()).alias("hostname"))
-    rows = rows.where(F.col("hostname").isNotNull())
+        _host(record_text()).alias("hostname"))
     counts = once_per_record(rows).groupBy("day", "hostname").agg(F.count(F.lit(1)).alias("lines"))
     w = Window.partitionBy("day").orderBy(F.col("lines").desc(), F.col("hostname").asc())
     return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logpulse.operators.delivery import INF, LATENCY_BUCKETS, QUANTILES
-from logpulse.operators.series import (DAY_US, ticks_between, time_chunk, with_next,
+from logpulse.operators.series import (DAY_US, HOUR_US, ticks_between, time_chunk, with_next,
                                        with_overlap_chunks, with_previous)
 
 SERIES_KEY = ["metric", "series", "instance", "le"]
@@ -117,16 +117,21 @@ def counter_rates(samples: DataFrame, span_seconds: int = 300, chunk_us: int = D
         "_resets": F.sum("_reset").over(r) - F.first("_reset").over(r),
     }).where(~F.col("_context") & (F.col("_n") >= 2))
     delta = F.col("value") - F.col("_first") + F.col("_resets")
-    covered = (F.col("t") - F.col("_t_first")) / F.lit(1e6)
-    gap = covered / (F.col("_n") - 1)
-    head = (F.col("_t_first") - (F.col("t") - F.lit(span_us))) / F.lit(1e6)
-    head = F.when(delta > 0, F.least(head, covered * F.col("_first") / delta)).otherwise(head)
-    tail = F.lit(0.0)
-    extend = lambda d: F.when(d >= gap * 1.1, gap / 2).otherwise(d)
-    rate = delta * (covered + extend(head) + extend(tail)) / covered / F.lit(float(span_seconds))
+    rate = extrapolated_rate(delta, F.col("_first"), F.col("t"), F.col("_t_first"), F.col("_n"), span_seconds)
     return s.select("metric", "series", "instance", "le", "ts", rate.alias("rate"))
 
 
+def extrapolated_rate(delta: Column, first: Column, t: Column, t_first: Column, n: Column, span_seconds: int) -> Column:
+    """Per-second rate of a counter that grew by ``delta`` over ``n`` samples from ``t_first`` to ``t``,
+    carried on towards the start of the range; see ``counter_rates``."""
+    covered = (t - t_first) / F.lit(1e6)
+    gap = covered / (n - 1)
+    head = (t_first - (t - F.lit(span_seconds * 1_000_000))) / F.lit(1e6)
+    head = F.when(delta > 0, F.least(head, covered * first / delta)).otherwise(head)
+    head = F.when(head >= gap * 1.1, gap / 2).otherwise(head)
+    return delta * (covered + head) / covered / F.lit(float(span_seconds))
+
+
 def bucket_quantiles(samples: DataFrame, qs: Sequence[float] = QUANTILES, span_seconds: int = 300) -> DataFrame:
     """``series, instance, ts, q, value``: latency percentiles estimated from bucket
     rates by linear interpolation inside the bucket that reaches the rank
@@ -140,6 +145,14 @@ def bucket_quantiles(samples: DataFrame, qs: Sequence[float] = QUANTILES, span_s
     rates = rates.where(F.col("le").isNotNull())
     grouped = rates.groupBy("series", "instance", "ts").agg(
         F.array_sort(F.collect_list(F.struct("le", "rate"))).alias("b"))
+    return quantiles_of_buckets(grouped, ["series", "instance", "ts"], qs)
+
+
+def quantiles_of_buckets(rows: DataFrame, by: Sequence[str], qs: Sequence[float] = QUANTILES, tolerance: float = 0.0) -> DataFrame:
+    """``by..., q, value`` from rows with ``b``, their buckets ``(le, rate)`` in order of ``le``.
+
+    A bucket reaches the rank when its rate is at most ``tolerance`` (relative)
+    below it.  Rows without a +Infinity bucket give none."""
     n = F.size("b")
     prev = F.concat(F.array(F.struct(F.lit(0.0).alias("le"), F.lit(0.0).alias("rate"))),
                     F.slice("b", 1, n - 1))
@@ -147,17 +160,17 @@ def bucket_quantiles(samples: DataFrame, qs: Sequence[float] = QUANTILES, span_s
                                                           p["le"].alias("lower"), p["rate"].alias("below")))
     total = F.try_element_at(F.filter("b", lambda x: x["le"] == F.lit(INF)), F.lit(1))["rate"]
     finite_top = F.array_max(F.transform(F.filter("b", lambda x: x["le"] != F.lit(INF)), lambda x: x["le"]))
-    g = grouped.select("series", "instance", "ts", steps.alias("steps"), total.alias("total"),
-                       finite_top.alias("top")).where(F.col("total").isNotNull())
+    g = rows.select(*by, steps.alias("steps"), total.alias("total"),
+                    finite_top.alias("top")).where(F.col("total").isNotNull())
     g = g.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs]))).withColumn("rank", F.col("q") * F.col("total"))
-    hit = F.try_element_at(F.filter("steps", lambda s: s["rate"] >= F.col("rank")), F.lit(1))
+    hit = F.try_element_at(F.filter("steps", lambda s: s["rate"] >= F.col("rank") * F.lit(1 - tolerance)), F.lit(1))
     g = g.withColumn("_hit", hit)
     interp = F.col("_hit.lower") + (F.col("_hit.le") - F.col("_hit.lower")) * \
         (F.col("rank") - F.col("_hit.below")) / (F.col("_hit.rate") - F.col("_hit.below"))
     value = (F.when(F.col("total") == 0, F.lit(None).cast("double"))
              .when(F.col("_hit.le") == F.lit(INF), F.col("top"))
              .otherwise(interp))
-    return g.select("series", "instance", "ts", "q", value.alias("value"))
+    return g.select(*by, "q", value.alias("value"))
 
 
 def cross_series_aggregates(samples: DataFrame, start, end, lookback_seconds: int = 300,
@@ -170,12 +183,13 @@ def cross_series_aggregates(samples: DataFrame, start, end, lookback_seconds: in
     ``lookback / step`` instants), then instants are aggregated.
     """
     wanted = [m for _, m, _ in CROSS_SERIES_PANELS]
-    s = unique_samples(samples.where(F.col("metric").isin(*wanted)))
-    s = with_next(s, SERIES_KEY, ["t"], time_chunk("t", chunk_us), ["t"])
     lb = lookback_seconds * 1_000_000
+    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    lo, hi = F.unix_micros(first), F.unix_micros(last)
+    reach = F.col("ts").between(first - F.make_dt_interval(secs=F.lit(lookback_seconds)), last)
+    s = unique_samples(samples.where(F.col("metric").isin(*wanted) & reach))
+    s = with_next(s, SERIES_KEY, ["t"], time_chunk("t", chunk_us), ["t"])
     until = F.least(F.coalesce(F.col("next_t"), F.col("t") + lb), F.col("t") + lb) - 1
-    lo = F.unix_micros(F.lit(start).cast("timestamp"))
-    hi = F.unix_micros(F.lit(end).cast("timestamp"))
     ticks = s.select("metric", "value", F.explode(ticks_between(F.col("t"), until, step_us)).alias("_tick"))
     ticks = ticks.where(F.col("_tick").between(lo, hi))
     panel = F.when(F.lit(False), F.lit(None))
@@ -237,3 +251,19 @@ def histogram_integrity(samples: DataFrame, bounds: Sequence[float] = LATENCY_BU
         F.when(missing, F.lit("missing_bucket")),
         F.when(mismatch, F.lit("count_mismatch"))))
     return scrape.select("series", "instance", "ts", F.explode(problems).alias("problem"))
+
+
+def hourly_rollup(samples: DataFrame, chunk_us: int = DAY_US) -> DataFrame:
+    """One row per time series and UTC hour: ``samples, min_value, max_value, mean_value,
+    last_value`` and, for counters, their ``increase``.
+
+    Each sample adds what its counter grew since the previous one, in whatever hour
+    that lies; after a restart it adds its own value.  The increases of all hours
+    thus add up to that of the whole time series."""
+    s = with_previous(unique_samples(samples), SERIES_KEY, ["t"], time_chunk("t", chunk_us), ["value"])
+    grown = (F.when(F.col("prev_value").isNull(), 0.0).when(F.col("value") < F.col("prev_value"), F.col("value"))
+             .otherwise(F.col("value") - F.col("prev_value")))
+    return (s.groupBy(*SERIES_KEY, F.timestamp_micros(time_chunk("t", HOUR_US)).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+                 F.avg("value").alias("mean_value"), F.max_by("value", "t").alias("last_value"),
+                 F.sum(F.when(F.col("metric").rlike(COUNTER_SUFFIX_PATTERN), grown)).alias("increase")))

@@ -101,13 +101,13 @@ def invalid_header_times(records: DataFrame) -> DataFrame:
 # Processed-topic (JSON) records ------------------------------------------------
 
 def processed_records(records: DataFrame) -> DataFrame:
-    """``partition, offset, value, valid`` for each distinct processed record.
+    """``partition, offset, value, valid`` for each landed processed record, copies included.
 
     A record is valid when its value is UTF-8 text holding exactly one JSON
-    object with only white space around it.
+    object with only white space around it.  Callers drop copies from the small
+    rows that they derive, so the texts themselves are never shuffled.
     """
     rows = topic_records(records, PROCESSED_TOPIC).select("partition", "offset", line_text().alias("value"))
-    rows = once_per_record(rows)
     valid = F.col("value").isNotNull() & is_json_object(F.col("value"))
     return rows.withColumn("valid", valid)
 
@@ -117,14 +117,14 @@ def validate_json(records: DataFrame, on_error: str = "quarantine") -> tuple[Dat
     quarantined raw records.  ``on_error="fail"`` raises on the first invalid
     record instead (this runs a job)."""
     checked = processed_records(records)
-    bad = quarantined(checked)
+    bad = once_per_record(quarantined(checked))
     if on_error == "fail":
         first = bad.orderBy("partition", "offset").first()
         if first is not None:
             raise ValueError(f"record {first['partition']}/{first['offset']} is not a JSON object")
     elif on_error != "quarantine":
         raise ValueError("on_error must be 'quarantine' or 'fail'")
-    return decode_processed(checked), bad
+    return once_per_record(decode_processed(checked)), bad
 
 
 def decode_processed(checked: DataFrame) -> DataFrame:
@@ -139,9 +139,27 @@ def quarantined(checked: DataFrame) -> DataFrame:
     return checked.where(~F.col("valid")).select("partition", "offset", "value")
 
 
+def recovered_records(records: DataFrame) -> DataFrame:
+    """``partition, offset, value, repair, TIMESTAMP, HOSTNAME, MESSAGE`` for each invalid processed record.
+
+    ``comma``: one JSON object but for a comma before it.  ``line``: a plain log line
+    that starts with a valid time.  ``none``: no log entry can be read."""
+    rows = once_per_record(quarantined(processed_records(records)))
+    after_comma = F.regexp_replace("value", r"^([ \t\r\n]*),", "$1")
+    with_comma = F.col("value").rlike(r"^[ \t\r\n]*,") & is_json_object(after_comma)
+    names = FIELD_NAMES["upper"]
+    line = F.struct(*(field.alias(name) for name, field in zip(names, trimmed_fields("value"))))
+    rows = rows.withColumn("_line", line)
+    repair = F.when(with_comma, "comma").when(header_time("_line.TIMESTAMP").isNotNull(), "line").otherwise("none")
+    rows = rows.withColumn("repair", repair)
+    entry = F.when(F.col("repair") == "comma", decode_record(after_comma)).when(F.col("repair") == "line", F.col("_line"))
+    return rows.select("partition", "offset", "value", "repair", entry.alias("_e")).select("partition", "offset", "value", "repair", "_e.*")
+
+
 def field_census(checked: DataFrame) -> DataFrame:
     """``field, documents``: how many valid records carry each top-level key."""
-    keys = checked.where("valid").select(F.explode(F.array_distinct(object_keys(F.col("value")))).alias("field"))
+    found = once_per_record(checked.where("valid").select("partition", "offset", F.array_distinct(object_keys(F.col("value"))).alias("keys")))
+    keys = found.select(F.explode("keys").alias("field"))
     return keys.groupBy("field").agg(F.count(F.lit(1)).alias("documents"))
 
 
@@ -151,14 +169,16 @@ def parser_loss_summary(records: DataFrame) -> DataFrame:
     many survive the route's read (the delimited read of the split route skips
     lines with a comma) and how many of those get an empty or missing field."""
     rows = topic_records(records, SYSLOG_TOPIC).select("partition", "offset", line_text().alias("line"))
-    rows = once_per_record(rows.where(F.col("line").isNotNull()))
-    blank = lambda c: c.isNull() | (c == "")
-    aggs = [F.count(F.lit(1)).alias("records")]
+    blank = lambda c: F.coalesce(c == "", F.lit(True))
+    flags, aggs = [], [F.count(F.lit(1)).alias("records")]
     for name, parser in PARSERS.items():
         kept = ~F.col("line").contains(",") if name == "split" else F.lit(True)
-        t, h, m = parser(F.col("line"))
-        aggs += [F.count_if(kept).alias(f"{name}_kept"), F.count_if(kept & blank(t)).alias(f"{name}_time"),
-                 F.count_if(kept & blank(h)).alias(f"{name}_host"), F.count_if(kept & blank(m)).alias(f"{name}_text")]
+        flags.append(kept.alias(f"_{name}_kept"))
+        aggs.append(F.count_if(f"_{name}_kept").alias(f"{name}_kept"))
+        for part, field in zip(("time", "host", "text"), parser(F.col("line"))):
+            flags.append((kept & blank(field)).alias(f"_{name}_{part}"))
+            aggs.append(F.count_if(f"_{name}_{part}").alias(f"{name}_{part}"))
+    rows = once_per_record(rows.where(F.col("line").isNotNull()).select("partition", "offset", *flags))
     totals = rows.agg(*aggs)
     out = F.array(*[F.struct(F.lit(n).alias("parser"), F.col("records"), F.col(f"{n}_kept").alias("kept"),
                              F.col(f"{n}_time").alias("empty_time"), F.col(f"{n}_host").alias("empty_host"),

@@ -48,8 +48,10 @@ def _neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
     })
     # The rows at the chunk edges, one per key and chunk, straight from the
     # window output (no aggregation): each chunk takes its neighbour's edge row.
+    # An edge row keeps all columns, so both branches need the same input and
+    # Spark scans and shuffles it once.
     edge = "_first" if forward else "_last"
-    edges = out.where(F.col(edge)).select(*keys, "_chunk", F.struct(*carry).alias("_row"))
+    edges = out.where(F.col(edge)).select(*keys, "_chunk", F.struct(*[c for c in df.columns if c not in (*keys, "_chunk")]).alias("_row"))
     wc = Window.partitionBy(*keys).orderBy("_chunk")
     carried = edges.select(*keys, "_chunk", step("_row").over(wc).alias("_carry"))
     fill_at = "_last" if forward else "_first"

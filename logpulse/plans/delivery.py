@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from logpulse.operators import dashboard, events, hops
 from logpulse.operators import delivery as d
 from logpulse.operators import exporter as ex
-from logpulse.operators import hops
 from logpulse.session import use_utc, work_dir
+from logpulse.sources.sinks import append_to_store, read_store
 from logpulse.sources.tables import read_table
 
 
@@ -153,20 +155,65 @@ def latency_under_load(spark: SparkSession, base: str) -> DataFrame:
     return hops.latency_under_load(outcomes(spark, base), read_table(spark, base, "pipeline_records"))
 
 
-def missing_document_repair(spark: SparkSession, base: str) -> DataFrame:
+def missing_document_repair(spark: SparkSession, base: str, collections: str | None = None, positions: str | None = None) -> DataFrame:
     """Restore the documents whose records never reached their collection.
 
-    The restored documents are written to new files for each collection, with the
-    source position of each in a table of its own, and returned.
+    They are appended to the folder ``collections`` (``collection=NAME/run=N``) and
+    their source positions to the folder ``positions``, by default new ones in the
+    shared work folder.  What these hold from earlier runs counts as stored, so a
+    second run with the same folders restores nothing.  Returns this run's documents.
     """
     use_utc(spark)
     out = work_dir(spark, "repair")
-    names = ("pipeline_records", "document_sources", "stored_logs", "pipelines")
-    restored, sources = os.path.join(out, "collections"), os.path.join(out, "document_sources")
-    hops.missing_documents(*(read_table(spark, base, name) for name in names)).write.partitionBy("collection").parquet(restored)
-    rows = spark.read.parquet(restored)
-    rows.select("doc_id", "partition", "offset").write.parquet(sources)
-    return rows.select(*hops.RECORD_KEY, *hops.FIELDS)
+    collections, positions = collections or os.path.join(out, "collections"), positions or os.path.join(out, "document_sources")
+    records, sources, docs, pipelines = (read_table(spark, base, name) for name in (
+        "pipeline_records", "document_sources", "stored_logs", "pipelines"))
+    sources, docs = sources.select("doc_id", "partition", "offset"), docs.select("doc_id", "series")
+    earlier = read_store(spark, "parquet", {"path": collections})
+    if earlier is not None:     # their own positions count, should an earlier run have ended before it noted them
+        docs = docs.unionByName(earlier.select("doc_id", "series"))
+        sources = sources.unionByName(earlier.select("doc_id", "partition", "offset"))
+    run = os.path.basename(out)
+    (hops.missing_documents(records, sources, docs, pipelines).withColumn("run", F.lit(run))
+     .write.mode("append").partitionBy("collection", "run").parquet(collections))
+    restored = spark.read.schema(hops.RESTORED_SCHEMA).parquet(collections)
+    append_to_store(restored.select("doc_id", "partition", "offset"), "parquet", {"path": positions}, ["doc_id"])
+    return restored.where(F.col("run") == run).select(*hops.RECORD_KEY, *hops.FIELDS)
+
+
+def probes_to_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """All curves of the latency dashboard from raw probes: exporter, scraper and dashboard in one job.
+
+    The exporter's state at each scrape is written once to the shared work folder."""
+    folder = work_dir(spark, "dashboard")
+    ex.state_at_ticks(outcomes(spark, base)).select(*dashboard.STATE_COLUMNS).write.parquet(folder)
+    ticks = spark.read.parquet(folder)
+    return dashboard.series_curves(ticks).unionByName(dashboard.overall_curves(ticks))
+
+
+def windows_event_table(spark: SparkSession, base: str) -> DataFrame:
+    """Windows events that were logged as quoted text, one row of fields for each."""
+    return events.windows_events(read_table(spark, base, "stored_logs"))
+
+
+def consolidate_collections(spark: SparkSession, base: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Move the documents of all pipelines into one store, one for each source record.
+
+    The store is any Spark source that can be read and appended to, named by ``fmt``
+    and connection ``options``; by default a new Parquet folder.  A repeated run adds
+    only what the store lacks.  Returns the content of the store.
+    """
+    use_utc(spark)
+    options = options or {"path": work_dir(spark, "consolidated")}
+    rows = hops.one_per_source(read_table(spark, base, "stored_logs"), read_table(spark, base, "document_sources"))
+    append_to_store(rows, fmt, options, ["doc_id"])
+    return read_store(spark, fmt, options).select(*rows.columns)
+
+
+def audit_stored_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Stored documents that differ from the line they were made from, or cannot be traced to one."""
+    use_utc(spark)
+    return hops.audit(*(read_table(spark, base, name) for name in ("stored_logs", "document_sources", "pipeline_records", "pipelines")))
 
 
 def delivery_bundle(spark: SparkSession, base: str, out: str) -> dict[str, DataFrame]:

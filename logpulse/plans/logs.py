@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logpulse.operators import logstats as ls
 from logpulse.operators import records as rec
 from logpulse.session import use_utc, work_dir
+from logpulse.sources.sinks import SOURCE_KEY, append_to_store
 from logpulse.sources.tables import read_table
 from logpulse.sources.topics import once_per_record
 
@@ -69,16 +70,18 @@ def invalid_header_times(spark: SparkSession, base: str) -> DataFrame:
 def json_quarantine(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Processed-topic records that are not one valid JSON object.
 
-    They are appended to the Parquet folder ``table``, by default a new one in
-    the shared work folder, and returned as that folder holds them."""
+    Those that the Parquet folder ``table`` does not hold yet are appended to it,
+    and its content is returned.  By default it is a new one in the shared work
+    folder."""
     table = table or work_dir(spark, "quarantine")
-    rec.quarantined(rec.processed_records(_records(spark, base))).write.mode("append").parquet(table)
+    bad = once_per_record(rec.quarantined(rec.processed_records(_records(spark, base))))
+    append_to_store(bad, "parquet", {"path": table}, SOURCE_KEY)
     return spark.read.parquet(table)
 
 
 def decoded_processed(spark: SparkSession, base: str) -> DataFrame:
     """Valid processed-topic records decoded to their three fields (batch form)."""
-    return rec.decode_processed(rec.processed_records(_records(spark, base)))
+    return once_per_record(rec.decode_processed(rec.processed_records(_records(spark, base))))
 
 
 def collection_field_census(spark: SparkSession, base: str) -> DataFrame:

@@ -68,3 +68,8 @@ def exporter_restarts(spark: SparkSession, base: str) -> DataFrame:
 def histogram_integrity(spark: SparkSession, base: str) -> DataFrame:
     """Scraped latency histograms that decrease, miss a bucket or disagree with _count."""
     return m.histogram_integrity(_samples(spark, base))
+
+
+def hourly_metric_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Scraped series condensed to one row per hour, for long-term keeping."""
+    return m.hourly_rollup(_samples(spark, base))

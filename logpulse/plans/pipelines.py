@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logpulse.operators import collector as col
 from logpulse.operators import delivery
+from logpulse.operators import records as rec
 from logpulse.session import use_utc, work_dir
-from logpulse.sources.sinks import latest_per_key, path_exists, read_batched, write_text_archive
+from logpulse.sources.sinks import SOURCE_KEY, append_to_store, latest_per_key, path_exists, read_batched, write_text_archive
 from logpulse.sources.tables import SCHEMAS, read_collection, read_table, stream_table
-from logpulse.sources.topics import SYSLOG_TOPIC, from_position, topic_records
+from logpulse.sources.topics import PROCESSED_TOPIC, SYSLOG_TOPIC, from_position, topic_records
 from logpulse.streaming import metrics as sm
 from logpulse.streaming import pipelines as sp
 
@@ -73,16 +74,46 @@ def syslog_to_json_topic(spark: SparkSession, base: str) -> DataFrame:
     return read_batched(spark, os.path.join(out, "topic"), sp.TOPIC_COLUMNS)
 
 
-def json_topic_to_collection(spark: SparkSession, base: str, on_error: str = "quarantine") -> DataFrame:
-    """Processed topic into the logs1 collection, invalid records quarantined."""
+def json_topic_to_collection(spark: SparkSession, base: str, on_error: str = "quarantine", start: str = "earliest") -> DataFrame:
+    """Processed topic into the logs1 collection, invalid records quarantined.
+
+    ``start`` is ``earliest``, ``latest`` or a time."""
     use_utc(spark)
     out = work_dir(spark, "logs1")
-    _await(sp.start_json_topic_to_collection(stream_table(spark, base, "topic_records"), os.path.join(out, "logs1"),
+    landed = topic_records(read_table(spark, base, "topic_records"), PROCESSED_TOPIC)
+    records = from_position(topic_records(stream_table(spark, base, "topic_records"), PROCESSED_TOPIC), landed, start,
+                            os.path.join(out, "start"))
+    _await(sp.start_json_topic_to_collection(records, os.path.join(out, "logs1"),
                                              os.path.join(out, "quarantine"), os.path.join(out, "checkpoint"),
                                              on_error))
     return read_batched(spark, os.path.join(out, "logs1"), sp.PROCESSED_COLUMNS)
 
 
+def typed_log_table(spark: SparkSession, base: str) -> DataFrame:
+    """The syslog topic streamed into a typed table, lines without a valid time set aside."""
+    use_utc(spark)
+    out = work_dir(spark, "typed")
+    table = os.path.join(out, "table")
+    _await(sp.start_typed_log_table(stream_table(spark, base, "topic_records"), table, os.path.join(out, "undated"),
+                                    os.path.join(out, "checkpoint")))
+    return read_batched(spark, table, sp.TYPED_COLUMNS)
+
+
+def recover_rejected_records(spark: SparkSession, base: str, collection: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Repair the processed-topic records that are not valid JSON, as far as they still hold a log entry.
+
+    Repaired ones are appended to the folder ``collection`` and the rest to
+    ``quarantine``, by default new ones in the shared work folder; what these hold
+    already is not stored again.  Returns every rejected record with its repair."""
+    use_utc(spark)
+    out = work_dir(spark, "recover")
+    rec.recovered_records(read_table(spark, base, "topic_records")).write.parquet(os.path.join(out, "repairs"))
+    rows = spark.read.parquet(os.path.join(out, "repairs"))
+    append_to_store(rows.where("repair != 'none'").select(*sp.PROCESSED_COLUMNS), "parquet", {"path": collection or os.path.join(out, "logs1")}, SOURCE_KEY)
+    append_to_store(rows.where("repair = 'none'").select(*sp.TOPIC_COLUMNS), "parquet", {"path": quarantine or os.path.join(out, "quarantine")}, SOURCE_KEY)
+    return rows.select("partition", "offset", "repair", "TIMESTAMP", "HOSTNAME", "MESSAGE")
+
+
 def syslog_split_to_json_topic(spark: SparkSession, base: str) -> DataFrame:
     """Scenario 3: standing SQL stream splitting lines on single spaces."""
     use_utc(spark)
@@ -112,14 +143,16 @@ def stream_log_throughput(spark: SparkSession, base: str) -> DataFrame:
 
 def collector_ingest(spark: SparkSession, base: str) -> DataFrame:
     """The collector: merge its sources, stamp each message with time and sender,
-    publish the lines to the syslog topic and keep text and key-value archives."""
+    publish the lines to the syslog topic and keep text and key-value archives.
+
+    ``wire_messages`` holds the internal, UDP and TCP sources already merged; it is
+    read once, and what was rendered then feeds the topic and both archives."""
     use_utc(spark)
     out = work_dir(spark, "collector")
-    wire = read_table(spark, base, "wire_messages")
-    merged = col.merge_sources(*col.split_by_transport(wire))
-    topic = os.path.join(out, "syslog")
-    col.stamped_lines(merged).write.parquet(topic)
-    published = spark.read.parquet(topic)
-    write_text_archive(published, os.path.join(out, "messages"))
-    write_text_archive(col.kv_lines(merged), os.path.join(out, "messages-kv"))
-    return published.select("received_at", "value")
+    outbox, topic = os.path.join(out, "outbox"), os.path.join(out, "syslog")
+    col.collected_lines(read_table(spark, base, "wire_messages")).write.parquet(outbox)
+    lines = spark.read.parquet(outbox)
+    lines.select("received_at", "value").write.parquet(topic)
+    write_text_archive(lines, os.path.join(out, "messages"))
+    write_text_archive(lines, os.path.join(out, "messages-kv"), value_col="kv")
+    return spark.read.parquet(topic)

@@ -7,24 +7,31 @@ again after a failure.  Every batch writer here is therefore *repeatable*:
   whose folder is committed is skipped, and an uncommitted attempt's debris
   is replaced, so a retry never adds rows;
 * keyed tables (rows identified by their source position) also skip keys that
-  earlier batches already stored, reading only the key columns of the stored
-  table within the batch's key range.
+  earlier batches already stored, looking only into batches that hold offsets
+  of the same range;
+* external stores, which have no folder of Spark's, get only the rows whose key
+  they do not hold yet.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logpulse.sources.offset_ranges import offset_ranges, read_segments, with_batch, write_segments
+
 BatchWriter = Callable[[DataFrame, int], None]
 SOURCE_KEY = ("partition", "offset")
 # Types of the written columns that are not text.
 COLUMN_TYPES = {"partition": "int", "offset": "bigint", "sent_at": "timestamp", "observed_at": "timestamp",
-                "latency_us": "bigint", "ts": "timestamp", "avg_value": "double"}
+                "latency_us": "bigint", "ts": "timestamp", "avg_value": "double", "event_time": "timestamp"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,9 +46,9 @@ def batch_path(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
-                sort_by: Sequence[str] | None = None, options: dict | None = None) -> None:
+                sort_by: Sequence[str] | None = None, options: dict | None = None, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as the ``batch_id=N`` folder of a batch-partitioned table, in any
-    file format of Spark with its ``options``.
+    file format of Spark with its ``options``; ``partition_by`` splits the folder further.
 
     A batch whose folder is already committed (``_SUCCESS`` present) was fully
     written by an earlier attempt and is left as it is.  Otherwise any folder
@@ -53,29 +60,78 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
         return
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
+    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    (writer.partitionBy(*partition_by) if partition_by else writer).save(target)
 
 
 def new_keys(batch: DataFrame, path: str, batch_id: int, key: Sequence[str] = SOURCE_KEY,
              fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Rows of ``batch`` (one per key) whose key no earlier batch has stored.
 
-    Only the key columns of the stored table are read, restricted to the
-    batch's offset range so Parquet min/max statistics skip unrelated files.
+    The batch's offset ranges are noted beside the collection before it is
+    written.  Only earlier batches whose ranges meet them are read, and of these
+    only the key columns, so a batch of new offsets reads nothing.
     """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(list(key))
-    if not path_exists(spark, path):
-        return rows
-    stored = spark.read.format(fmt).options(**(options or {})).load(path).where(F.col("batch_id") != batch_id)
+    earlier = F.col("batch_id") != batch_id
     if "offset" in key:
-        bounds = rows.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-        if bounds["lo"] is None:
+        ranges = offset_ranges(rows, key)
+        segments = read_segments(spark, path, batch_id)
+        if not any(s.first == s.last == batch_id for s in segments):
+            write_segments(spark, path, with_batch(segments, batch_id, ranges))
+        met = [s for s in segments if s.meets(ranges) and not s.first == s.last == batch_id]
+        if not met:
             return rows
-        stored = stored.where(F.col("offset").between(bounds["lo"], bounds["hi"]))
+        earlier &= reduce(or_, (F.col("batch_id").between(s.first, s.last) for s in met))
+        earlier &= F.col("offset").between(min(low for low, _ in ranges.values()), max(high for _, high in ranges.values()))
+    elif not path_exists(spark, path):
+        return rows
+    stored = spark.read.format(fmt).options(**(options or {})).load(path).where(earlier)
     return rows.join(stored.select(*key), on=list(key), how="left_anti")
 
 
+def read_store(spark: SparkSession, fmt: str, options: dict) -> DataFrame | None:
+    """A store named by a format and connection options; None while a folder that it names does not exist."""
+    try:
+        return spark.read.format(fmt).options(**options).load()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def append_to_store(rows: DataFrame, fmt: str, options: dict, key: Sequence[str], partition_by: Sequence[str] = ()) -> None:
+    """Append the rows whose ``key`` the store does not hold yet.
+
+    The store is any Spark source that reads and appends, named by ``fmt`` and
+    connection ``options``.  Writing again, also after a write that failed
+    half-way, adds only what is missing.  ``key`` is unique in ``rows`` and never null.
+    """
+    stored = read_store(rows.sparkSession, fmt, options)
+    if stored is not None:
+        rows = rows.join(stored.select(*key), list(key), "left_anti").select(*rows.columns)
+    writer = rows.write.format(fmt).options(**options).mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).save()
+
+
+def store_batch_writer(fmt: str, options: dict, key: Sequence[str], show: bool = False) -> BatchWriter:
+    """A ``foreachBatch`` function appending each micro-batch to an external store once per key."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        batch = batch.persist()
+        try:
+            if show:
+                console_writer()(batch, batch_id)
+            append_to_store(batch.dropDuplicates(list(key)), fmt, options, key)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def keyed_batch_writer(path: str, key: Sequence[str] = SOURCE_KEY, show: bool = False,
                        transform: Callable[[DataFrame], DataFrame] | None = None,
                        fmt: str = "parquet", options: dict | None = None) -> BatchWriter:
@@ -113,6 +169,12 @@ def run_stream(df: DataFrame, writer: BatchWriter, checkpoint: str, trigger: dic
     return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def write_store(stream: DataFrame, fmt: str, options: dict, checkpoint: str, key: Sequence[str] = SOURCE_KEY,
+                show: bool = False, trigger: dict | None = None) -> StreamingQuery:
+    """Append every micro-batch of ``stream`` to an external store exactly once per key."""
+    return run_stream(stream, store_batch_writer(fmt, options, key, show), checkpoint, trigger)
+
+
 def write_collection(stream: DataFrame, path: str, checkpoint: str, key: Sequence[str] = SOURCE_KEY,
                      show: bool = False, trigger: dict | None = None) -> StreamingQuery:
     """Append every micro-batch of ``stream`` to the collection at ``path``

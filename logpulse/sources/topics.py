@@ -61,6 +61,11 @@ def value_text(value: str = "value"):
     return F.try_validate_utf8(F.col(value).cast("string"))
 
 
+def record_text(value: str = "value"):
+    """A record value as text; each part that is not UTF-8 reads as U+FFFD, so the rest of the line stays readable."""
+    return F.make_valid_utf8(F.col(value).cast("string"))
+
+
 def topic_records(records: DataFrame, topic: str) -> DataFrame:
     """Rows of one topic from a landed copy (filter pushed to the scan)."""
     return records.where(F.col("topic") == topic)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logpulse.functions.jsonfmt import decode_record, is_json_object
 from logpulse.operators.collector import kv_lines, stamped_lines
+from logpulse.operators.events import typed_syslog
 from logpulse.operators.hops import FIELDS, RECORD_KEY, document_id, parsed_records
 from logpulse.operators.records import decode_processed, structure_syslog, syslog_to_json
 from logpulse.sources.sinks import (archive_batch_writer, console_writer, fan_out, keyed_batch_writer, new_keys,
@@ -27,6 +28,7 @@ from logpulse.sources.topics import PROCESSED_TOPIC, topic_records, value_text
 COLLECTION_COLUMNS = ["partition", "offset", "timestamp", "hostname", "content"]
 PROCESSED_COLUMNS = ["partition", "offset", "TIMESTAMP", "HOSTNAME", "MESSAGE"]
 TOPIC_COLUMNS = ["partition", "offset", "value"]
+TYPED_COLUMNS = ["partition", "offset", "event_time", "hostname", "program", "pid", "message"]
 
 # Scenario 3 as standing SQL.  The raw stream reads the topic as one delimited
 # column: a line with a comma has too many columns and is skipped.
@@ -116,6 +118,29 @@ def start_json_topic_to_collection(records: DataFrame, collection: str, quaranti
     return run_stream(processed, processed_batch_writer(collection, quarantine, on_error), checkpoint, trigger)
 
 
+def typed_batch_writer(table: str, quarantine: str):
+    """``foreachBatch`` function for the typed log table: dated lines go to ``table``,
+    in one folder per UTC date, the others with their text to ``quarantine``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        rows = batch.persist()
+        try:
+            dated = new_keys(rows.where("event_time IS NOT NULL").drop("line"), table, batch_id).withColumn("date", F.to_date("event_time"))
+            write_batch(dated, table, batch_id, sort_by=["date", "event_time"], partition_by=["date"])
+            undated = rows.where("event_time IS NULL").select("partition", "offset", F.col("line").alias("value"))
+            write_batch(new_keys(undated, quarantine, batch_id), quarantine, batch_id)
+        finally:
+            rows.unpersist()
+
+    return write
+
+
+def start_typed_log_table(records: DataFrame, table: str, quarantine: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Parse the syslog topic into a table with event times, programs and process IDs."""
+    return run_stream(typed_syslog(records), typed_batch_writer(table, quarantine), checkpoint, trigger)
+
+
 def start_split_sql_stream(records: DataFrame, topic_path: str, checkpoint: str,
                            bootstrap_servers: str | None = None, trigger: dict | None = None,
                            names: tuple[str, str, str] = ("syslog_records", "syslog_raw", "syslog_parsed"),

@@ -6,31 +6,26 @@ per-probe ``min``.  Watermarks on both inputs bound the join state; Spark holds
 a probe until its deadline plus the allowed document lateness has passed and
 then emits its outcome exactly once (append mode), found or lost.
 
-``start_running_metrics`` folds outcomes into per-series exporter state with
-``applyInPandasWithState``.  The state has a fixed size per series and the fold
-does not depend on arrival order, so micro-batches may deliver outcomes in any
-order and the final state still equals the ordered batch replay.
+``start_running_metrics`` merges each micro-batch of outcomes into one state row
+per series with built-in aggregates.  The merge does not depend on arrival order,
+so the final state equals the ordered batch replay, and the outcomes of one series
+are spread over many tasks.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logpulse.functions.probes import may_carry_probe, probe_id
-from logpulse.operators.delivery import DEADLINE_SECONDS
-from logpulse.sources.sinks import run_stream, write_batch
+from logpulse.operators.delivery import DEADLINE_SECONDS, US
+from logpulse.operators.exporter import spread
+from logpulse.sources.sinks import batch_path, path_exists, run_stream, write_batch
 
 OUTCOME_COLUMNS = ["probe_id", "series", "sent_at", "observed_at", "latency_us"]
 STATE_COLUMNS = ["series", "sent_total", "stored_total", "not_found_total", "latest_s", "min_s", "max_s", "spread_s"]
-STATE_SCHEMA = ("sent long, stored long, lost long, last_t long, last_id string, last_lat long, "
-                "lo long, hi long")
-OUTPUT_SCHEMA = ("series string, sent_total long, stored_total long, not_found_total long, latest_s double, "
-                 "min_s double, max_s double, spread_s double")
+SUMMARY = ["series", "sent", "stored", "last", "low", "high"]
 
 
 def probe_outcome_stream(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADLINE_SECONDS,
@@ -69,75 +64,59 @@ def start_probe_matching(probes: DataFrame, docs: DataFrame, sink: str, checkpoi
     return run_stream(stream, outcome_batch_writer(sink), checkpoint, trigger)
 
 
-def state_folder():
-    """The per-series fold for ``applyInPandasWithState``.
+def merged_state(summaries: DataFrame) -> DataFrame:
+    """One summary per series from any number of them, with built-in aggregates only.
 
-    Built inside this factory so it is shipped to executors by value and needs
-    no installed package there.  State: counts, the last found event (time,
-    ID, latency) and the positive-latency extremes of all other found events.
-    A found event later than the stored last one pushes that one into the
-    extremes; an earlier one joins the extremes directly.  The result is the
-    same whatever order the outcomes arrive in.
+    A summary counts outcomes and holds the last found probe (time, ID, latency) and
+    the positive extremes of all others; a single outcome is one too.  The latency of
+    every last probe but the very last joins the extremes.  The result does not depend
+    on how outcomes are spread over summaries or tasks, nor on their order.
     """
-
-    def fold(key, batches, state):
-        import pandas as pd
-
-        if state.exists:
-            sent, stored, lost, last_t, last_id, last_lat, lo, hi = state.get
-        else:
-            sent = stored = lost = 0
-            last_t = last_id = last_lat = lo = hi = None
-        for pdf in batches:
-            sent += len(pdf)
-            found = pdf[pdf["latency_us"].notna()]
-            stored += len(found)
-            lost += len(pdf) - len(found)
-            for t, pid, lat in zip(found["observed_t"], found["probe_id"], found["latency_us"]):
-                t, lat = int(t), int(lat)
-                if last_t is None or (t, pid) > (last_t, last_id):
-                    if last_lat is not None and last_lat > 0:
-                        lo = last_lat if lo is None else min(lo, last_lat)
-                        hi = last_lat if hi is None else max(hi, last_lat)
-                    last_t, last_id, last_lat = t, pid, lat
-                elif lat > 0:
-                    lo = lat if lo is None else min(lo, lat)
-                    hi = lat if hi is None else max(hi, lat)
-        state.update((sent, stored, lost, last_t, last_id, last_lat, lo, hi))
-        us = 1_000_000.0
-        top = last_lat if last_lat is not None and last_lat > 0 else None
-        lows = [v for v in (lo, top) if v is not None]
-        highs = [v for v in (hi, top) if v is not None]
-        if last_lat is None:
-            spread = 0.0
-        else:
-            a, b, x = (lo or 0) / us, (hi or 0) / us, last_lat / us
-            spread = math.sqrt(((a - x) ** 2 + (b - x) ** 2) / 3.0)
-        yield pd.DataFrame([{
-            "series": key[0], "sent_total": sent, "stored_total": stored, "not_found_total": lost,
-            "latest_s": (last_lat or 0) / us, "min_s": (min(lows) if lows else 0) / us,
-            "max_s": (max(highs) if highs else 0) / us, "spread_s": spread}])
-
-    return fold
-
-
-def running_state_stream(outcomes: DataFrame) -> DataFrame:
-    """Per-series exporter state, updated by every micro-batch of outcomes."""
-    rows = outcomes.select("series", "probe_id", "latency_us", F.unix_micros("observed_at").alias("observed_t"))
-    return rows.groupBy("series").applyInPandasWithState(
-        state_folder(), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    last = (summaries.groupBy("series").agg(F.sum("sent").alias("sent"), F.sum("stored").alias("stored"), F.max("last").alias("_last")))
+    ended = F.when((F.col("last") != F.col("_last")) & (F.col("last.us") > 0), F.col("last.us"))
+    extremes = (summaries.join(last.select("series", "_last"), "series")
+                .groupBy("series").agg(F.min(F.least("low", ended)).alias("low"), F.max(F.greatest("high", ended)).alias("high")))
+    return last.join(extremes, "series").select("series", "sent", "stored", F.col("_last").alias("last"), "low", "high")
+
+
+def outcome_summaries(outcomes: DataFrame) -> DataFrame:
+    """Each probe outcome as a summary of its own."""
+    found = F.col("observed_at").isNotNull()
+    last = F.struct(F.unix_micros("observed_at").alias("t"), F.col("probe_id").alias("id"), F.col("latency_us").alias("us"))
+    none = F.lit(None).cast("long")
+    return outcomes.select("series", F.lit(1).cast("long").alias("sent"), found.cast("long").alias("stored"),
+                           F.when(found, last).alias("last"), none.alias("low"), none.alias("high"))
+
+
+def exporter_state(state: DataFrame) -> DataFrame:
+    """A summary's counters and gauges beside it, as the exporter shows them."""
+    zero, us = F.lit(0), F.lit(float(US))
+    latest = F.coalesce("last.us", zero)
+    positive = F.when(latest > 0, latest)
+    return state.select(
+        "series", F.col("sent").alias("sent_total"), F.col("stored").alias("stored_total"), (F.col("sent") - F.col("stored")).alias("not_found_total"),
+        (latest / us).alias("latest_s"), (F.coalesce(F.least("low", positive), zero) / us).alias("min_s"),
+        (F.coalesce(F.greatest("high", positive), zero) / us).alias("max_s"),
+        F.when(F.col("last").isNull(), 0.0).otherwise(spread(F.coalesce("low", zero), F.coalesce("high", zero), latest)).alias("spread_s"),
+        F.struct(*SUMMARY).alias("summary"))
 
 
 def state_batch_writer(path: str):
+    """``foreachBatch`` function: the state after each micro-batch, one row per series.
+
+    It continues from the state that the batch before left, so a retried batch
+    gives the same rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*STATE_COLUMNS), path, batch_id)
+        spark, before = batch.sparkSession, batch_path(path, batch_id - 1)
+        summaries = outcome_summaries(batch)
+        if path_exists(spark, before):
+            summaries = summaries.unionByName(spark.read.parquet(before).select("summary.*"))
+        write_batch(exporter_state(merged_state(summaries)), path, batch_id)
+
     return write
 
 
 def start_running_metrics(outcomes: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep each series' counters and gauges current; every micro-batch writes
-    the updated series' state (read the latest row per series for the current
-    values)."""
-    w = (running_state_stream(outcomes).writeStream.foreachBatch(state_batch_writer(sink))
-         .option("checkpointLocation", checkpoint).outputMode("update"))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    """Keep each series' counters and gauges current; every micro-batch writes the
+    state of all series (the highest batch holds the current values)."""
+    return run_stream(outcomes, state_batch_writer(sink), checkpoint, trigger)
