@@ -4,7 +4,7 @@ The patterns find assigned passwords, access keys and long hexadecimal strings.
 Two character models, of random strings and of ordinary identifiers, then judge
 every other long string: its letter pairs are more likely under one or the other,
 and the log-likelihood ratio decides.  The random model learns from the values
-that the patterns labelled, the other from ordinary words of a bounded sample.
+that the patterns labelled, the other from the ordinary words of all texts.
 All steps are column expressions.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm import shared
@@ -23,40 +23,37 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
-# Other strings that may be secrets: long, without spaces, with a digit.
-CANDIDATE = r"(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z][A-Za-z0-9_-]{5,}"
-SAMPLE_DOCUMENTS = 2_000  # documents that the model of ordinary identifiers learns from, at most
+# Other strings that may be secrets: long, without spaces; those without a digit are dropped later.
+OTHER = ("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
+ORDINARY = r"[A-Za-z][A-Za-z0-9_-]{5,63}"
+PIECE = r".{1,256}"       # longer strings are read in pieces; the pair of characters between two pieces does not count
 LEAST_RATIO = 12.0        # natural logarithm by which a string must look more random than ordinary
 _SIZE = 96                # printable ASCII characters
 
 
-def _with_matches(rows: DataFrame, patterns) -> DataFrame:
-    """Replace ``_text`` by one array of (start, end, value) for each (kind, pattern, group, least characters).
+def _matches(text: Column, pattern: str, group: int) -> Column:
+    """For each match the length of the text since the last one, its own length, and its value."""
+    length = lambda parts: F.transform(parts, F.length)
+    found = F.arrays_zip(length(F.split(text, pattern, -1)).alias("gap"),
+                         length(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias("size"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
+    return F.when(text.rlike(pattern), F.filter(found, lambda x: x["size"].isNotNull()))
 
-    Offsets are code points; they add up from the matches and the text between
-    them.  The pieces are columns of their own, so each pattern runs only where it
-    occurs and a fixed number of times.
-    """
-    text = F.col("_text")
-    for kind, pattern, group, _ in patterns:
-        occurs = text.rlike(pattern)
-        rows = (rows.withColumn(f"_{kind}", F.when(occurs, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))))
-                .withColumn(f"_{kind}_value", F.when(occurs, F.regexp_extract_all(text, F.lit(pattern), F.lit(group))))
-                .withColumn(f"_{kind}_between", F.when(occurs, F.split(text, pattern, -1))))
-
-    def lengths(parts: str, n: Column) -> Column:
-        return F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda total, part: total + F.length(part))
 
-    def spans(kind: str, least: int) -> Column:
-        found = F.transform(f"_{kind}", lambda match, i: F.struct(
-            (lengths(f"_{kind}_between", i + 1) + lengths(f"_{kind}", i)).alias("start"),
-            (lengths(f"_{kind}_between", i + 1) + lengths(f"_{kind}", i + 1)).alias("end"),
-            F.get(f"_{kind}_value", i).alias("value")))
-        none = F.array().cast("array<struct<start:int,end:int,value:string>>")
-        return F.coalesce(F.filter(found, lambda x: F.length(x["value"]) >= least), none)
+def _spans(found: DataFrame) -> DataFrame:
+    """(row, rank, start, end, value) of every match that is long enough, in code points.
 
-    return rows.select("doc_id", *(spans(kind, least).alias(kind) for kind, _, _, least in patterns))
+    Offsets add up along the matches of a text, so they take time in proportion to
+    their number."""
+    patterns = [*PATTERNS, OTHER]
+    rows = None
+    for rank, (kind, _, _, least) in enumerate(patterns):
+        own = (found.where(F.col(kind).isNotNull()).select("row", F.lit(rank).alias("rank"), F.lit(least).alias("least"), F.posexplode(kind).alias("place", "x")))
+        rows = own if rows is None else rows.unionByName(own)
+    before = Window.partitionBy("row", "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.sum(F.col("x.gap") + F.col("x.size")).over(before).cast("int")
+    return (rows.withColumn("end", end).where(F.length("x.value") >= F.col("least"))
+            .select("row", "rank", (F.col("end") - F.col("x.size")).alias("start"), "end", "x.value"))
 
 
 def _pair(value: Column, i: Column) -> Column:
@@ -66,6 +63,7 @@ def _pair(value: Column, i: Column) -> Column:
 
 def _pair_counts(values: DataFrame) -> dict[int, int]:
     """How often each pair of characters occurs in the column ``value``; at most ``_SIZE`` squared counts."""
+    values = values.select(F.explode(F.regexp_extract_all("value", F.lit(PIECE), F.lit(0))).alias("value"))
     pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: _pair(F.col("value"), i))
     counted = values.where(F.length("value") > 1).select(F.explode(pairs).alias("pair")).groupBy("pair").count()
     return {row["pair"]: row["count"] for row in counted.collect()}
@@ -96,26 +94,29 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     text = F.col("_text")
     given = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))
-    found = shared.saved(_with_matches(given, [*PATTERNS, ("other", CANDIDATE, 0, 1)]))
-    labelled = found.select(F.explode(F.concat(*(F.col(kind) for kind, *_ in PATTERNS))).alias("x")).select("x.value")
-    sample = given.orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id").limit(SAMPLE_DOCUMENTS).distinct()
-    words = given.join(F.broadcast(sample), "doc_id").select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("value"))
-    ratios = _ratios(_pair_counts(labelled), _pair_counts(words))
+    found = shared.saved(given.select("doc_id", F.monotonically_increasing_id().alias("row"),
+                                      *(_matches(text, pattern, group).alias(kind) for kind, pattern, group, _ in [*PATTERNS, OTHER])))
+    spans = _spans(found)
+    ratios = _ratios(_pair_counts(spans.where(F.col("rank") < len(PATTERNS))),
+                     _pair_counts(given.select(F.explode(F.regexp_extract_all(text, F.lit(ORDINARY), F.lit(0))).alias("value"))))
     table = F.split(F.lit(",".join(f"{x:.3f}" for x in ratios)), ",").cast("array<double>")
-
-    def looks_random(x: Column) -> Column:
-        total = F.aggregate(F.sequence(F.lit(1), F.length(x["value"]) - 1), F.lit(0.0),
-                            lambda sum_, i: sum_ + F.get(table, _pair(x["value"], i)))
-        return total >= LEAST_RATIO
-
-    def named(kind: str, rank: int, spans: str | Column) -> Column:
-        return F.transform(spans, lambda x: F.struct(
-            x["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), x["end"].alias("end")))
-
-    base = F.concat(*(named(kind, rank, kind) for rank, (kind, *_) in enumerate(PATTERNS)))
-    apart = lambda x: ~F.exists("base", lambda y: (x["start"] < y["end"]) & (y["start"] < x["end"]))
-    more = named("random", len(PATTERNS), F.filter("other", lambda x: apart(x) & looks_random(x)))
-    return found.withColumn("base", base).select("doc_id", F.array_sort(F.concat("base", more)).alias("spans"))
+    value = F.col("value")
+    ratio = lambda piece: F.when(F.length(piece) > 1, F.aggregate(
+        F.sequence(F.lit(1), F.length(piece) - 1), F.lit(0.0), lambda sum_, i: sum_ + F.get(table, _pair(piece, i)))).otherwise(0.0)
+    looks_random = F.aggregate(F.regexp_extract_all(value, F.lit(PIECE), F.lit(0)), F.lit(0.0), lambda sum_, piece: sum_ + ratio(piece)) >= LEAST_RATIO
+    # Of the spans around it, only those found by patterns may rule a random one out.
+    upward, downward = (Window.partitionBy("row").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                        for order in (["start", "rank"], [F.desc("start"), F.desc("rank")]))
+    base = F.col("rank") < len(PATTERNS)
+    reached = F.max(F.when(base, F.col("end"))).over(upward)
+    follows = F.min(F.when(base, F.col("start"))).over(downward)
+    apart = F.coalesce(reached <= F.col("start"), F.lit(True)) & F.coalesce(follows >= F.col("end"), F.lit(True))
+    kinds = F.array(*(F.lit(kind) for kind, *_ in [*PATTERNS, OTHER]))
+    kept = (spans.where(base | value.rlike("[0-9]")).withColumn("apart", apart)
+            .where(base | (F.col("apart") & looks_random))
+            .groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "rank", F.get(kinds, F.col("rank")).alias("kind"), "end"))).alias("spans")))
+    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
+    return found.select("doc_id", "row").join(kept, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
 def _joined(spans: Column) -> Column:

@@ -3,7 +3,7 @@
 A gear rolling hash runs over the bytes of each text.  A chunk ends where the hash
 is the largest within a neighbourhood, so cuts depend on nearby text only: an
 insertion changes the chunks around it and no others.  Chunks are compared by
-digest; runs of chunks that other documents hold too form the repeated passages.
+128-bit digest; runs of chunks that other documents hold too form the repeated passages.
 A run is split where the first document that holds its chunks changes, so every
 passage stays whole in one document.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logpulse.llm import shared
-from logpulse.llm.wordhash import blocks, mix, polynomial_hashes
+from logpulse.llm.wordhash import blocks, mix
 
 REACH = 20              # bytes on both sides within which a cut has the largest hash; chunks are longer than that
 LEAST_BYTES = 110       # shortest repeated passage that is reported
@@ -55,6 +55,16 @@ def cut_points(data: np.ndarray) -> np.ndarray:
     return np.append(cuts, n)
 
 
+def digests(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of each chunk; chunks follow one another from ``starts`` on and are not empty.
+
+    Every byte counts with its place, so a changed case or order gives other hashes."""
+    sizes = np.diff(starts, append=len(data))
+    placed = data | ((np.arange(len(data)) - np.repeat(starts, sizes)) << 8).astype(np.uint64)
+    return tuple(mix(np.add.reduceat(mix(placed * np.uint64(odd) + np.uint64(odd >> 7)), starts) + sizes.astype(np.uint64)) if len(starts)
+                 else np.zeros(0, np.uint64) for odd in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
+
+
 def _chunks(wanted) -> Callable:
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value if wanted is not None else None
@@ -65,15 +75,16 @@ def _chunks(wanted) -> Callable:
                 row = np.repeat(np.arange(len(ends)), count)
                 stop = np.concatenate(ends)
                 start = np.concatenate([[0], stop[:-1]]).astype(np.int64)
-                digest = polynomial_hashes(data, start, stop)
+                digest, check = digests(data, start)
                 number = np.arange(len(stop)) - np.repeat(np.cumsum(count) - count, count)
                 if bits is not None:
                     place = digest & np.uint64(FILTER_BITS - 1)
                     keep = np.flatnonzero((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
-                    row, start, stop, digest, number = (x[keep] for x in (row, start, stop, digest, number))
+                    row, start, stop, digest, check, number = (x[keep] for x in (row, start, stop, digest, check, number))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(row + first)), pa.array(number), pa.array(start - offsets[row]),
-                     pa.array(stop - offsets[row]), pa.array(digest.view(np.int64))], ["doc_id", "number", "start", "stop", "digest"])
+                     pa.array(stop - offsets[row]), pa.array(digest.view(np.int64)), pa.array(check.view(np.int64))],
+                    ["doc_id", "number", "start", "stop", "digest", "check"])
     return chunks
 
 
@@ -90,13 +101,13 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     """
     docs = docs.where("doc_id is not null").select("doc_id", "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, number long, start long, stop long, digest long"
+    schema = f"doc_id {kind}, number long, start long, stop long, digest long, check long"
     shared_chunks = shared.saved(
-        docs.mapInArrow(_chunks(None), schema).groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        .where("first < last").select("digest", "first"))
+        docs.mapInArrow(_chunks(None), schema).groupBy("digest", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+        .where("first < last").select("digest", "check", "first"))
     bits = docs.sparkSession.sparkContext.broadcast(
         shared.bit_filter(shared_chunks.select(F.col("digest").bitwiseAND(FILTER_BITS - 1).alias("place")), FILTER_BITS))
-    chunks = docs.mapInArrow(_chunks(bits), schema).join(shared_chunks, "digest")
+    chunks = docs.mapInArrow(_chunks(bits), schema).join(shared_chunks, ["digest", "check"])
     place = ["number", "start"]
     runs = (chunks.withColumn("run", F.col("number") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy(*place)))
             .withColumn("piece", F.col("number") - F.dense_rank().over(Window.partitionBy("doc_id", "first").orderBy(*place))))
