@@ -74,7 +74,7 @@ def _chunks(wanted) -> Callable:
                 count = np.array([len(own) for own in ends])
                 row = np.repeat(np.arange(len(ends)), count)
                 stop = np.concatenate(ends)
-                start = np.concatenate([[0], stop[:-1]]).astype(np.int64)
+                start = np.concatenate([[0], stop[:-1]]).astype(np.int64)[:len(stop)]
                 digest, check = digests(data, start)
                 number = np.arange(len(stop)) - np.repeat(np.cumsum(count) - count, count)
                 if bits is not None:
