@@ -75,7 +75,4 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
                 "tables need a shared folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="logpulse-")
         spark.sparkContext.setCheckpointDir(root)
-    path = os.path.join(root.rstrip("/"), f"logpulse-{purpose}-{uuid.uuid4().hex[:12]}")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path
+    return os.path.join(root.rstrip("/"), f"logpulse-{purpose}-{uuid.uuid4().hex[:12]}")
