@@ -19,7 +19,7 @@ from logpulse.sources.tables import read_table
 RULES = (("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
          ("allow", "com", "/fr/"), ("block", "com", "/de/"))
 DAMPING = 0.85
-TURNS = 10
+SETTLED = 0.001           # share of all rank that may still move when the ranking ends
 LINK = r"""(?i)href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>:@]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -41,24 +41,26 @@ def _by_rule(rules, result) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(source, target, links) between different hosts: links in the pages, and each host with its parent domain."""
+    """(source, target, links) between different hosts: links in the pages, and each host with its parent domain.
+
+    A parent counts only where it is a host itself, with pages or links to it.  Sites
+    that merely share a suffix such as ``co.uk`` have nothing to do with each other."""
     linked = (pages.where("host != ''").select(F.col("host").alias("source"),
                                              F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1))).alias("target"))
               .withColumn("target", F.translate("target", _UPPER, _LOWER)).groupBy("source", "target").agg(F.count("*").alias("links")))
-    parts = F.split("host", r"\.")
-    hosts = (pages.select("host").unionByName(linked.select(F.col("target").alias("host"))).distinct()
-             .withColumn("host", F.explode(F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
-                                                       lambda i: F.array_join(F.slice(parts, i, F.size(parts)), ".")))).distinct())
-    parent = (hosts.where(F.size(parts) > 2)
-              .select(F.col("host").alias("source"), F.array_join(F.slice(parts, F.lit(2), F.size(parts)), ".").alias("target"),
-                      F.lit(1).alias("links")))
+    hosts = pages.select("host").unionByName(linked.select(F.col("target").alias("host"))).distinct()
+    parent = (hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]+\.(.+\..+)$", 1).alias("target"))
+              .join(hosts.where("host != ''").withColumnRenamed("host", "target"), "target", "left_semi")
+              .select("source", "target", F.lit(1).alias("links")))
     family = parent.unionByName(parent.select(F.col("target").alias("source"), F.col("source").alias("target"), "links"))
     return (linked.unionByName(family).where("source != target")
             .groupBy("source", "target").agg(F.sum("links").cast("double").alias("links")))
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, turns: int = TURNS) -> DataFrame:
-    """(host, trust, distrust) after ``turns`` steps of both rankings; ``seeds`` has the same columns."""
+def spread_trust(links: DataFrame, seeds: DataFrame, settled: float = SETTLED) -> DataFrame:
+    """(host, trust, distrust) once a step moves at most ``settled`` of either ranking; ``seeds`` has the same columns.
+
+    What a step moves shrinks by the damping each time, so the ranking always ends."""
     ways = (links.select("source", "target", "links", F.lit(0).alias("kind"))
             .unionByName(links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links", F.lit(1).alias("kind"))))
     out = ways.groupBy("kind", "source").agg(F.sum("links").alias("all"))
@@ -69,13 +71,18 @@ def spread_trust(links: DataFrame, seeds: DataFrame, turns: int = TURNS) -> Data
     share = F.when(F.col("kind") == 0, F.lit(total.get(0, 1.0))).otherwise(F.lit(total.get(1, 1.0)))
     start = shared.saved(start.select("kind", "host", (F.col("rank") / share).alias("rank")))
     rank = start
-    for turn in range(turns):
-        moved = (rank.withColumnRenamed("host", "source").join(ways, ["kind", "source"])
-                 .select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("part") * DAMPING).alias("rank")))
-        rank = (moved.unionByName(start.select("kind", "host", (F.col("rank") * (1 - DAMPING)).alias("rank")))
-                .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
-        if turn % 3 == 2 or turn == turns - 1:
-            rank = shared.saved(rank)
+    while True:
+        before = rank
+        for _ in range(3):
+            moved = (rank.withColumnRenamed("host", "source").join(ways, ["kind", "source"])
+                     .select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("part") * DAMPING).alias("rank")))
+            rank = (moved.unionByName(start.select("kind", "host", (F.col("rank") * (1 - DAMPING)).alias("rank")))
+                    .groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        rank = shared.saved(rank)
+        change = (rank.unionByName(before.select("kind", "host", (-F.col("rank")).alias("rank"))).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+                  .groupBy("kind").agg(F.sum(F.abs("rank")).alias("change")).agg(F.max("change")).first()[0])
+        if (change or 0.0) <= settled:
+            break
     of = lambda kind: F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0))
     return rank.groupBy("host").agg(of(0).alias("trust"), of(1).alias("distrust"))
 
