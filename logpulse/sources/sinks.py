@@ -272,7 +272,7 @@ def archive_batch_writer(path: str, render: Callable[[DataFrame], DataFrame],
 
 
 def merge_into_collection(updates: DataFrame, path: str, staging: str, key: Sequence[str] = SOURCE_KEY,
-                          block_size: int = 1_000_000) -> None:
+                          block_size: int = 100_000) -> None:
     """Upsert ``updates`` into a Parquet collection keyed by ``key``.
 
     The collection is partitioned by topic ``partition`` and ``offset`` block,

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from logpulse.plans import delivery, logs
+from logpulse.plans import delivery, logs, metrics
 
 
 def plan_text(df):
@@ -33,6 +33,38 @@ def test_probe_matching_is_an_equi_join(spark, data_root):
     assert "ReadSchema: struct<doc_id:string,series:string,content:string,stored_at:timestamp>" in text
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    """Plans as Spark would run them, shared exchanges included, without waiting for run-time figures."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("name", ["resample_metrics_on_grid", "cross_series_aggregates", "scrape_gaps", "exporter_restarts", "hourly_metric_rollup"])
+def test_ordered_metric_reports_scan_their_table_once(spark, data_root, fixed_plans, name):
+    text = plan_text(getattr(metrics, name)(spark, os.path.join(data_root, "sf0.001")))
+    assert text.count("FileScan") == 1
+
+
+def test_dashboard_range_is_applied_by_the_scan(spark, data_root, fixed_plans):
+    lines = plan_text(metrics.cross_series_aggregates(spark, os.path.join(data_root, "sf0.001"))).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line)
+    assert any("Filter" in line and "(ts#" in line for line in lines[scan - 3:scan])
+
+
+@pytest.mark.parametrize("name", ["collection_field_census", "parser_loss_summary", "host_log_volume"])
+def test_record_text_is_never_shuffled(spark, data_root, fixed_plans, name):
+    """What is shuffled first is grouped by small columns, not by the text of the records."""
+    plan = getattr(logs, name)(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    first = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line][-1]
+    assert "value#" not in first and "line#" not in first
+
+
 BATCH_MODULES = ("delivery", "logs", "collector", "store", "metrics")
 
 
