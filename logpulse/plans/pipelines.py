@@ -65,12 +65,12 @@ def ingest_and_measure_delivery(spark: SparkSession, base: str, start: str = "ea
     return delivery.match_probes(delivery.probe_outcomes(read_table(spark, base, "probes"), docs))
 
 
-def syslog_to_json_topic(spark: SparkSession, base: str) -> DataFrame:
+def syslog_to_json_topic(spark: SparkSession, base: str, show: bool = True) -> DataFrame:
     """Scenario 2: stream syslog records, trim and parse, publish compact JSON."""
     use_utc(spark)
     out = work_dir(spark, "json-topic")
     _await(sp.start_syslog_to_json_topic(stream_table(spark, base, "topic_records"), os.path.join(out, "topic"),
-                                         os.path.join(out, "checkpoint"), os.path.join(out, "console-checkpoint")))
+                                         os.path.join(out, "checkpoint"), show=show))
     return read_batched(spark, os.path.join(out, "topic"), sp.TOPIC_COLUMNS)
 
 

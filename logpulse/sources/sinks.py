@@ -213,9 +213,7 @@ def console_writer(num_rows: int = 20) -> BatchWriter:
 
 def write_console(df: DataFrame, checkpoint: str, trigger: dict | None = None, num_rows: int = 20) -> StreamingQuery:
     """Print every micro-batch with cells untruncated (debugging sink)."""
-    return (df.writeStream.format("console").option("truncate", False).option("numRows", num_rows)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(**(trigger or {"availableNow": True})).start())
+    return run_stream(df, console_writer(num_rows), checkpoint, trigger)
 
 
 def write_topic(df: DataFrame, topic: str, checkpoint: str, bootstrap_servers: str | None = None,
@@ -234,6 +232,16 @@ def write_topic(df: DataFrame, topic: str, checkpoint: str, bootstrap_servers: s
     return run_stream(df, keyed_batch_writer(path), checkpoint, trigger)
 
 
+def topic_batch_writer(topic: str, bootstrap_servers: str) -> BatchWriter:
+    """A ``foreachBatch`` function publishing ``value`` to a Kafka topic with no key (at least once)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("value").write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+         .option("topic", topic).save())
+
+    return write
+
+
 def read_batched(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a batch-partitioned table back without its ``batch_id`` column; no rows if no batch was written."""
     if not path_exists(spark, path):

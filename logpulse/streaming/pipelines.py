@@ -21,7 +21,7 @@ from logpulse.operators.events import typed_syslog
 from logpulse.operators.hops import FIELDS, RECORD_KEY, document_id, parsed_records
 from logpulse.operators.records import decode_processed, structure_syslog, syslog_to_json
 from logpulse.sources.sinks import (archive_batch_writer, console_writer, fan_out, keyed_batch_writer, new_keys,
-                                    run_stream, write_batch, write_collection, write_console, write_topic)
+                                    run_stream, topic_batch_writer, write_batch, write_collection, write_topic)
 from logpulse.sources.files import read_log_lines
 from logpulse.sources.topics import PROCESSED_TOPIC, topic_records, value_text
 
@@ -69,17 +69,14 @@ def start_syslog_to_collection(records: DataFrame, collection: str, checkpoint:
     return write_collection(structure_syslog(records), collection, checkpoint, show=show, trigger=trigger)
 
 
-def start_syslog_to_json_topic(records: DataFrame, topic_path: str, checkpoint: str,
-                               console_checkpoint: str | None = None, bootstrap_servers: str | None = None,
-                               trigger: dict | None = None,
-                               ) -> list[StreamingQuery]:
+def start_syslog_to_json_topic(records: DataFrame, topic_path: str, checkpoint: str, bootstrap_servers: str | None = None,
+                               show: bool = True, trigger: dict | None = None) -> StreamingQuery:
     """Scenario 2: trim and parse each syslog line, publish compact JSON to the
-    processed topic with no key; a second query prints each batch untruncated."""
-    out = syslog_to_json(records, parser="trim_regex")
-    queries = [write_topic(out, PROCESSED_TOPIC, checkpoint, bootstrap_servers, topic_path, trigger)]
-    if console_checkpoint:
-        queries.append(write_console(out, console_checkpoint, trigger))
-    return queries
+    processed topic with no key, and show each batch untruncated.  The source is
+    read once for both."""
+    publish = topic_batch_writer(PROCESSED_TOPIC, bootstrap_servers) if bootstrap_servers else keyed_batch_writer(topic_path)
+    writers = [publish, console_writer()] if show else [publish]
+    return run_stream(syslog_to_json(records, parser="trim_regex"), fan_out(*writers), checkpoint, trigger)
 
 
 def processed_batch_writer(collection: str, quarantine: str, on_error: str = "quarantine"):

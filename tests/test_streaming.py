@@ -180,6 +180,15 @@ def test_split_sql_stream_and_fan_out(spark, scratch):
     assert read_batched(spark, f"{scratch}/logs1", sp.PROCESSED_COLUMNS).count() == 40
 
 
+def test_console_shows_whole_cells(spark, scratch, capfd):
+    from logpulse.sources.sinks import write_console
+
+    land(spark, [("syslog", 0, 0, T0, None, ("word " * 30 + "end").encode())], f"{scratch}/landing", 1)
+    lines = stream(spark, f"{scratch}/landing").selectExpr("CAST(value AS STRING) AS line")
+    write_console(lines, f"{scratch}/checkpoint").awaitTermination()
+    assert "word " * 30 + "end" in capfd.readouterr().out
+
+
 def test_running_state_ignores_arrival_order(spark, scratch):
     lats = [0.6, None, 0.3, 1.5, 0.0, None, 0.5, 2.5, 0.2, 0.9]
     rows = []
