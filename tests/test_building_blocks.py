@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from logpulse.operators.collector import merge_sources, split_by_transport, stamped_lines
 from logpulse.operators.metrics import last_values, window_select
