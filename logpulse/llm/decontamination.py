@@ -1,11 +1,13 @@
 """Find benchmark items inside documents, whole or paraphrased.
 
-1. Count how often each (hashed) word occurs in all documents.
-2. Choose for each item its rarest words, and how many of them any passage must
-   hold that keeps enough of the item.  No match can have fewer, so none is lost.
-3. Move a window over every document and count the chosen words of all items in
-   it.  Windows with enough of them are candidates.
-4. Confirm candidates by the longest common subsequence of words.  A passage that
+1. Count how often each (hashed) word occurs in all documents, and in how many.
+2. Fit a latent semantic space to the TF-IDF matrix of all passages.
+3. Move windows over every document.  A window is a candidate for an item whose
+   latent vector points in nearly the same direction.
+4. A few paraphrases share too little for that.  So a window is also a candidate if
+   it holds enough of the item's rarest words.  How many, follows from what a match
+   has to keep, so no match is lost.
+5. Confirm candidates by the longest common subsequence of words.  A passage that
    keeps most of an item's words in order is a copy.  With fewer, it is a
    paraphrase, and counts only if it also holds the item's answer, its last words.
 """
@@ -20,50 +22,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logpulse.llm import shared
-from logpulse.llm.wordhash import SPACE, blocks, words
+from logpulse.llm import latent_space, shared
+from logpulse.llm.latent_space import BETWEEN, WORD_BITS, buckets, runs
+from logpulse.llm.wordhash import blocks, words
 from logpulse.sources.tables import read_table
 
-WORD_BITS = 15            # words are hashed into 2 ** WORD_BITS columns
 ITEMS_PER_PASS = 1_000    # benchmark items that one pass over the documents looks for
 STEP = 8                  # words between the starts of two windows
+LEAST_COSINE = 0.5        # between the latent vectors of an item and a window as long as the item
 SPREAD = 2                # a passage may be this many times as long as the item
 COPY_SHARE = 0.8          # of an item's words found in order: a copy
 PARAPHRASE_SHARE = 0.6    # the same with the answer present: a paraphrase
-ANSWER_WORDS = 6          # an item with fewer words is common speech inside a longer text, and matches only short texts
-
-# Words end at white space and at ASCII punctuation, so changed punctuation hides nothing.
-_BETWEEN = SPACE.copy()
-_BETWEEN[[i for i in range(33, 127) if not chr(i).isalnum()]] = True
-
-
-def _buckets(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+ANSWER_WORDS = 6          # an item with fewer words must occur unchanged, unless the whole text is short
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << WORD_BITS, np.int64)
+    """Occurrences of each word bucket and documents that hold it; bucket -1 counts all documents."""
+    size = 1 << WORD_BITS
+    counts, held, rows = np.zeros(size, np.int64), np.zeros(size, np.int64), 0
     for batch in batches:
-        for _, _, data, offsets in blocks(batch.column("text")):
-            counts += np.bincount(_buckets(words(data, offsets, _BETWEEN)[0]), minlength=1 << WORD_BITS)
+        for first, stop, data, offsets in blocks(batch.column("text")):
+            hashes, _, _, ranges = words(data, offsets, BETWEEN)
+            own = buckets(hashes)
+            counts += np.bincount(own, minlength=size)
+            once = np.sort(np.repeat(np.arange(stop - first) << WORD_BITS, np.diff(ranges)) | own)
+            held += np.bincount(once[np.flatnonzero(np.diff(once, prepend=-1))] & (size - 1), minlength=size)
+            rows += stop - first
     found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["bucket", "n"])
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(found, -1)), pa.array(np.append(counts[found], 0)),
+                                      pa.array(np.append(held[found], rows))], ["bucket", "n", "held"])
 
 
-def word_shares(docs: DataFrame) -> np.ndarray:
-    """Share of every word bucket in the words of all documents."""
-    counts = (docs.select("text").mapInArrow(_count_words, "bucket long, n long")
-              .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    every = np.zeros(1 << WORD_BITS)
+def word_statistics(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Share of every word bucket in the words of all documents, and its TF-IDF weight."""
+    counts = (docs.select("text").mapInArrow(_count_words, "bucket long, n long, held long")
+              .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("held").alias("held")).toPandas())
+    every, held = np.zeros((2, (1 << WORD_BITS) + 1))
     every[counts["bucket"]] = counts["n"]
-    return every / max(every.sum(), 1)
-
-
-def _chunks(ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word of each run of ``STEP`` words, and for each text the range of its runs."""
-    count = -(-np.diff(ranges) // STEP)
-    ends = np.concatenate([[0], np.cumsum(count)])
-    return np.repeat(ranges[:-1] - STEP * ends[:-1], count) + STEP * np.arange(ends[-1]), ends
+    held[counts["bucket"]] = counts["held"]
+    return every[:-1] / max(every.sum(), 1), latent_space.inverse_frequencies(held[:-1], held[-1])
 
 
 @dataclass
@@ -75,12 +72,14 @@ class Items:
     chosen: np.ndarray                      # 1 where the item (column) is searched by the word (row)
     least: np.ndarray                       # chosen words that a match holds at least
     classes: list[tuple[int, int, int]]     # first item, end item and chunks in a window
+    latent: np.ndarray                      # latent vector of each item, of length 1
+    lengths: list[tuple[int, int, int]]     # first item, end item and chunks of the item itself
 
 
 def _chunk_counts(hashes: np.ndarray, ranges: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: Items) -> np.ndarray:
     """How many of each item's chosen words every chunk holds."""
     stop = np.repeat(ranges[1:], np.diff(ends))
-    rows = np.append(items.row[_buckets(hashes)], 0)
+    rows = np.append(items.row[buckets(hashes)], 0)
     out = np.zeros((len(starts), items.chosen.shape[1]), np.uint8)
     for i in range(STEP):
         at = starts + i
@@ -88,16 +87,16 @@ def _chunk_counts(hashes: np.ndarray, ranges: np.ndarray, starts: np.ndarray, en
     return out
 
 
-def _rarest(buckets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, int]:
+def _rarest(own: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, int]:
     """Words to search an item by, and how many of them any match holds.
 
     A match may lack some of the words, at worst all of them among the chosen
     ones.  Of all numbers of rarest words, take the one whose least count is the
     most unlikely in a window of ordinary text.
     """
-    n = len(buckets)
+    n = len(own)
     lacking = n - int(np.ceil(PARAPHRASE_SHARE * n - 1e-9))
-    order = buckets[np.argsort(shares[buckets], kind="stable")]
+    order = own[np.argsort(shares[own], kind="stable")]
     new = np.zeros(n, bool)
     new[np.unique(order, return_index=True)[1]] = True
     usual = (SPREAD * n + STEP) * np.cumsum(shares[order] * new)[lacking:] + 1e-9
@@ -107,20 +106,30 @@ def _rarest(buckets: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, int]:
     return np.unique(order[:lacking + best + 1]), best + 1
 
 
-def _prepare(ids: list, texts: list[str], shares: np.ndarray) -> Items:
-    every = [(i, words(data, offsets, _BETWEEN)[0]) for i, text in zip(ids, texts) for _, _, data, offsets in blocks(pa.array([text]))]
+def _classes(chunks: np.ndarray) -> list[tuple[int, int, int]]:
+    bounds = np.append(np.flatnonzero(np.diff(chunks, prepend=-1)), len(chunks)).tolist()
+    return [(a, b, int(chunks[a])) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-20)[:, None]
+
+
+def _prepare(ids: list, texts: list[str], shares: np.ndarray, table: np.ndarray) -> Items:
+    every = [(i, words(data, offsets, BETWEEN)[0]) for i, text in zip(ids, texts) for _, _, data, offsets in blocks(pa.array([text]))]
     every = sorted((own for own in every if len(own[1])), key=lambda own: len(own[1]))
-    chosen = [_rarest(_buckets(own), shares) for _, own in every]
-    used = np.unique(np.concatenate([buckets for buckets, _ in chosen] or [np.zeros(0, np.int64)]))
+    chosen = [_rarest(buckets(own), shares) for _, own in every]
+    used = np.unique(np.concatenate([own for own, _ in chosen] or [np.zeros(0, np.int64)]))
     row = np.zeros(1 << WORD_BITS, np.int32)
     row[used] = np.arange(1, len(used) + 1)
-    table = np.zeros((len(used) + 1, len(every)), np.uint8)
-    for i, (buckets, _) in enumerate(chosen):
-        table[row[buckets], i] = 1
-    chunks = np.array([-(-SPREAD * len(own) // STEP) + 1 if len(own) >= ANSWER_WORDS else 0 for _, own in every], np.int64)
-    bounds = np.append(np.flatnonzero(np.diff(chunks, prepend=-1)), len(every)).tolist()
-    return Items([i for i, _ in every], [own for _, own in every], row, table, np.array([least for _, least in chosen], np.int32),
-                 [(a, b, int(chunks[a])) for a, b in zip(bounds[:-1], bounds[1:])])
+    columns = np.zeros((len(used) + 1, len(every)), np.uint8)
+    for i, (own, _) in enumerate(chosen):
+        columns[row[own], i] = 1
+    sizes = np.array([len(own) for _, own in every], np.int64)
+    latent = np.array([table[buckets(own)].sum(axis=0) for _, own in every], np.float32).reshape(-1, table.shape[1])
+    return Items([i for i, _ in every], [own for _, own in every], row, columns, np.array([least for _, least in chosen], np.int32),
+                 _classes(np.where(sizes >= ANSWER_WORDS, -(-SPREAD * sizes // STEP) + 1, 0)),
+                 _unit(latent), _classes(np.where(sizes >= ANSWER_WORDS, -(-sizes // STEP), 0)))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -146,61 +155,117 @@ def _confirm(item: np.ndarray, passage: np.ndarray) -> float | None:
     return share if share >= PARAPHRASE_SHARE and common_subsequence(answer, passage) >= COPY_SHARE * len(answer) else None
 
 
+def _similar_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray, items: Items,
+                     table: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+    """(first chunk, end chunk, item, cosine) of windows that are more similar to an item than their neighbours are."""
+    columns = buckets(hashes)
+    sums = np.zeros((len(starts) + 1, table.shape[1]))
+    np.cumsum(latent_space.run_vectors(columns, starts, table, np.flatnonzero(table.any(axis=1)[columns])), axis=0, out=sums[1:])
+    at = np.arange(len(starts))
+    for low, high, chunks in items.lengths:
+        if not chunks:
+            continue
+        stop = np.minimum(at + chunks, ends[row + 1])
+        cosine = _unit((sums[stop] - sums[:-1]).astype(np.float32)) @ items.latent[low:high].T
+        hits, own = np.divmod(np.flatnonzero(cosine >= LEAST_COSINE), high - low)
+        value = cosine[hits, own]
+        before, after = np.maximum(hits - 1, 0), np.minimum(hits + 1, len(at) - 1)
+        peak = (((value > cosine[before, own]) | (row[before] != row[hits]) | (before == hits))
+                & ((value >= cosine[after, own]) | (row[after] != row[hits])))
+        yield from zip(hits[peak].tolist(), stop[hits[peak]].tolist(), (own[peak] + low).tolist(), value[peak].tolist())
+
+
+def _windows_with_words(hashes: np.ndarray, ranges: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray,
+                        items: Items) -> Iterator[tuple[int, int, int]]:
+    """(first chunk, end chunk, item) of windows with enough of the item's chosen words."""
+    # Differences of running totals stay right when the totals overflow, as long as a window's own count fits.
+    kind = np.min_scalar_type(STEP * max(SPREAD * ANSWER_WORDS, *(chunks for _, _, chunks in items.classes)))
+    sums = np.zeros((len(starts) + 1, len(items.ids)), kind)
+    np.cumsum(_chunk_counts(hashes, ranges, starts, ends, items), axis=0, dtype=kind, out=sums[1:])
+    for low, high, chunks in items.classes:
+        # Items shorter than an answer are compared with whole short texts only.
+        at = np.arange(len(starts)) if chunks else np.flatnonzero(np.diff(ranges)[row] <= SPREAD * ANSWER_WORDS)
+        stop = np.minimum(at + (chunks or len(starts)), ends[row[at] + 1])
+        hits, own = np.nonzero(sums[stop, low:high] - sums[at, low:high] >= items.least[low:high].astype(kind))
+        yield from zip(at[hits].tolist(), stop[hits].tolist(), (own + low).tolist())
+
+
+def _unchanged(hashes: np.ndarray, ranges: np.ndarray, items: Items) -> Iterator[tuple[int, int, int]]:
+    """(text, item, first word) where items shorter than an answer occur word for word."""
+    for j, item in enumerate(items.words):
+        if len(item) >= ANSWER_WORDS:
+            break
+        at = np.flatnonzero(hashes[:len(hashes) - len(item) + 1] == item[0])
+        for i in range(1, len(item)):
+            at = at[hashes[at + i] == item[i]]
+        text = np.searchsorted(ranges, at, "right") - 1
+        inside = at + len(item) <= ranges[text + 1]
+        yield from ((t, j, a - int(ranges[t])) for t, a in zip(text[inside].tolist(), at[inside].tolist()))
+
+
 def _search(prepared) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = prepared.value
+        items, table = prepared.value
         for batch in batches:
-            found = {}
+            found, cosines = {}, {}
             for first, _, data, offsets in blocks(batch.column("text"), 1 << 18):
-                hashes, _, _, ranges = words(data, offsets, _BETWEEN)
-                starts, ends = _chunks(ranges)
-                if not len(starts):
+                hashes, _, _, ranges = words(data, offsets, BETWEEN)
+                starts, ends = runs(ranges, STEP)
+                if not len(starts) or not items.ids:
                     continue
-                sums = np.zeros((len(starts) + 1, len(items.ids)), np.int32)
-                np.cumsum(_chunk_counts(hashes, ranges, starts, ends, items), axis=0, out=sums[1:])
                 row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-                for low, high, chunks in items.classes:
-                    # Items shorter than an answer are compared with whole short texts only.
-                    at = np.arange(len(starts)) if chunks else np.flatnonzero(np.diff(ranges)[row] <= SPREAD * ANSWER_WORDS)
-                    stop = np.minimum(at + (chunks or len(starts)), ends[row[at] + 1])
-                    hits, own = np.nonzero(sums[stop, low:high] - sums[at, low:high] >= items.least[low:high])
-                    for i, k, j in zip(at[hits].tolist(), stop[hits].tolist(), (own + low).tolist()):
-                        a, b = int(ranges[row[i]]), int(ranges[row[i] + 1])
-                        share = _confirm(items.words[j], hashes[starts[i]:min(b, starts[k - 1] + STEP)])
-                        # The last of the best windows starts closest to the passage.
-                        if share is not None and share >= found.get((first + int(row[i]), j), (0,))[0]:
-                            found[first + int(row[i]), j] = (share, int(starts[i] - a))
+
+                def check(i: int, k: int, j: int, more: int = 0) -> bool:
+                    """Confirm item j in the chunks i to k and ``more`` words on both sides."""
+                    a, b = int(ranges[row[i]]), int(ranges[row[i] + 1])
+                    begin = max(a, int(starts[i]) - more)
+                    share = _confirm(items.words[j], hashes[begin:min(b, int(starts[k - 1]) + STEP + more)])
+                    # The last of the best windows starts closest to the passage.
+                    if share is not None and share >= found.get((first + int(row[i]), j), (0,))[0]:
+                        found[first + int(row[i]), j] = (share, begin - a)
+                    return share is not None
+
+                for i, k, j, cosine in _similar_windows(hashes, starts, ends, row, items, table):
+                    if check(i, k, j, len(items.words[j]) // 2):
+                        key = (first + int(row[i]), j)
+                        cosines[key] = max(cosine, cosines.get(key, 0))
+                for window in _windows_with_words(hashes, ranges, starts, ends, row, items):
+                    check(*window)
+                for text, j, word in _unchanged(hashes, ranges, items):
+                    found[first + text, j] = (1.0, word)
             rows = [row for row, _ in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array([items.ids[j] for _, j in found], pa.int64()),
-                 pa.array([s for s, _ in found.values()], pa.float64()), pa.array([w for _, w in found.values()], pa.int64())],
-                ["doc_id", "item_id", "share", "word"])
+                 pa.array([s for s, _ in found.values()], pa.float64()), pa.array([w for _, w in found.values()], pa.int64()),
+                 pa.array([cosines.get(key) for key in found], pa.float64())], ["doc_id", "item_id", "share", "word", "cosine"])
     return search
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """(doc_id, item_id, share, word) for each benchmark item that a document holds.
+    """(doc_id, item_id, share, word, cosine) for each benchmark item that a document holds.
 
     ``share`` is the part of the item's words found in order, ``word`` the number
-    of the first word of the matching window.  Documents without items have no row.  Null or
-    empty texts, of documents and items, match nothing; repeated rows are judged
-    each for itself.  Items of fewer than ``ANSWER_WORDS`` words are looked for in
-    short texts only.  Columns other than doc_id, item_id and text are ignored.
+    of the first word of the matching window, ``cosine`` its similarity in the
+    latent space (null where only the item's rare words led to it).  Documents
+    without items have no row.  Null or empty texts, of documents and items, match
+    nothing; repeated rows are judged each for itself.  Items of fewer than
+    ``ANSWER_WORDS`` words must occur unchanged in longer texts.  Columns other than doc_id, item_id and text are ignored.
     A long benchmark is searched in several passes over the documents.
     """
     docs = docs.select("doc_id", "text")
     context = docs.sparkSession.sparkContext
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, item_id long, share double, word long"
+    schema = f"doc_id {kind}, item_id long, share double, word long, cosine double"
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.trim("text") != "")
     passes = -(-items.count() // ITEMS_PER_PASS)
     if not passes:
         return docs.sparkSession.createDataFrame([], schema)
-    shares = word_shares(docs)
+    shares, weights = word_statistics(docs)
+    table = latent_space.fit(docs, weights)
     found = []
     for number in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toPandas()
-        prepared = context.broadcast(_prepare(own["item_id"].tolist(), own["text"].tolist(), shares))
+        prepared = context.broadcast((_prepare(own["item_id"].tolist(), own["text"].tolist(), shares, table), table))
         found.append(docs.mapInArrow(_search(prepared), schema))
     out = found[0]
     for more in found[1:]:
