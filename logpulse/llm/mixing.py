@@ -87,18 +87,20 @@ def plan_mix(rows: DataFrame, evenness: float = TARGET_EVENNESS, most_repeats: f
     return shared.saved(sources.join(ends, F.col("source").eqNullSafe(F.col("_s")), "left").drop("_s", "last_budget"))
 
 
-def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """``docs`` with one row for each time a document occurs in the mix, and the number of that ``epoch`` (from 0).
+def repeat_documents(docs: DataFrame, plan: DataFrame, name: str = "epoch") -> DataFrame:
+    """``docs`` with one row for each time a document occurs in the mix, and the number of that epoch (from 0) as ``name``.
 
     Every document occurs at least once.  Texts are not shuffled.  A column
-    ``epoch`` that ``docs`` already has is replaced.
+    of that name that ``docs`` already has is replaced.
     """
-    docs = docs.drop("epoch")
-    own = plan.select(F.struct("source", "epochs", "last_turn").alias("_plan"))
-    again = (_turn(F.col("_plan.epochs")) <= F.col("_plan.last_turn")).cast("int")
-    return (docs.join(shared.sent_if_small(own), docs["source"].eqNullSafe(F.col("_plan.source")))
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_plan.epochs") - 1 + F.coalesce(again, F.lit(0)))))
-            .drop("_plan"))
+    docs = docs.drop(name)
+    found = shared.free_name(docs, "_plan")
+    own = plan.select(F.struct("source", "epochs", "last_turn").alias(found))
+    of = F.col(found)
+    again = (_turn(of["epochs"]) <= of["last_turn"]).cast("int")
+    return (docs.join(shared.sent_if_small(own), docs["source"].eqNullSafe(of["source"]))
+            .withColumn(name, F.explode(F.sequence(F.lit(0), of["epochs"] - 1 + F.coalesce(again, F.lit(0)))))
+            .drop(found))
 
 
 def mix_sources(docs: DataFrame, evenness: float = TARGET_EVENNESS, most_repeats: float = MOST_REPEATS,

@@ -74,26 +74,27 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     return boosted_trees.fit(rows, sample["label"].to_numpy(float))
 
 
-def _score(forest) -> Callable:
+def _score(forest, name: str) -> Callable:
+    """Replace the last column, the text to score, by its score."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = np.concatenate([np.zeros(0), *(forest.value.predict(_block_statistics(data, offsets))
-                                                    for _, _, data, offsets in blocks(batch.column("scored_text")))])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*batch.schema.names[:-1], "score"])
+                                                    for _, _, data, offsets in blocks(batch.columns[-1]))])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*batch.schema.names[:-1], name])
     return score
 
 
-def with_quality(docs: DataFrame, forest: boosted_trees.Forest, text: str = "text") -> DataFrame:
-    """``docs`` with ``score``, the chance (0 to 1) that a text is good.
+def with_quality(docs: DataFrame, forest: boosted_trees.Forest, text: str = "text", name: str = "score") -> DataFrame:
+    """``docs`` with a last column ``name``, the chance (0 to 1) that a text is good.
 
     Every row is scored by its own text, so repeated identifiers do no harm.  A
     null or empty text gets the score of a text without words.  A column
-    ``score`` that ``docs`` already has is replaced.
+    of that name that ``docs`` already has is replaced.
     """
-    kept = docs.drop("score")
-    given = docs.select(*[F.col(f"`{name}`") for name in kept.columns], F.col(text).alias("scored_text"))
-    schema = kept.withColumn("score", F.lit(0.0)).schema
-    return given.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(forest)), schema)
+    kept = docs.drop(name)
+    given = docs.select(*[F.col(f"`{name}`") for name in kept.columns], F.col(text).alias(shared.free_name(docs, "scored_text")))
+    schema = kept.withColumn(name, F.lit(0.0)).schema
+    return given.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(forest), name), schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

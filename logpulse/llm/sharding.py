@@ -39,11 +39,12 @@ def with_shards(docs: DataFrame, shards: int = SHARDS, key: str = "doc_id") -> D
     Rows with equal keys share a shard, also those with a null key.  Columns of
     these names that ``docs`` already has are replaced.
     """
-    at = F.col("_jump.at").cast("int")
-    return (docs.drop("shard", "grown_shard").withColumn("_jump", jump(F.col(key), shards))
+    found = shared.free_name(docs, "_jump")
+    at = F.col(found)["at"].cast("int")
+    return (docs.drop("shard", "grown_shard").withColumn(found, jump(F.col(key), shards))
             .withColumn("shard", at)
-            .withColumn("grown_shard", F.when(F.col("_jump.next") == shards, shards).otherwise(at).cast("int"))
-            .drop("_jump"))
+            .withColumn("grown_shard", F.when(F.col(found)["next"] == shards, shards).otherwise(at).cast("int"))
+            .drop(found))
 
 
 def shard_slots(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
