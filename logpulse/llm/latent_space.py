@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from logpulse.llm import shared
 from logpulse.llm.wordhash import SPACE, blocks, words
 
 WORD_BITS = 15            # words are hashed into 2 ** WORD_BITS columns
@@ -78,11 +79,15 @@ def _multiply(sent) -> Callable:
                 out[column[order[first]]] += np.add.reduceat(product[passage[order]], first, axis=0)
         out *= weights[:, None]
         met = np.flatnonzero(out.any(axis=1))
+        # 16-bit numbers with a factor for each word halve what is shuffled.
+        factors = np.abs(out).max(axis=1) / np.float32(32767)
+        small = np.rint(out[met] / np.maximum(factors[met, None], 1e-38)).astype(np.int16)
         part, first = np.unique(met // PART_WORDS, return_index=True)
         own = np.split(met, first[1:]) if len(met) else []
         yield pa.RecordBatch.from_arrays(
             [pa.array(part, pa.int64()), pa.array([(c % PART_WORDS).astype(np.uint8).tobytes() for c in own], pa.binary()),
-             pa.array([out[c].tobytes() for c in own], pa.binary())], ["part", "columns", "sums"])
+             pa.array([factors[c].tobytes() for c in own], pa.binary()),
+             pa.array([c.tobytes() for c in np.split(small, first[1:])] if own else [], pa.binary())], ["part", "columns", "factors", "sums"])
     return multiply
 
 
@@ -90,9 +95,10 @@ def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One sum for each part of the columns; a task holds no more than the whole matrix."""
     total: dict[int, np.ndarray] = {}
     for batch in batches:
-        for part, columns, sums in zip(*(batch.column(c).to_pylist() for c in ("part", "columns", "sums"))):
+        for part, columns, factors, sums in zip(*(column.to_pylist() for column in batch.columns)):
             own = total.setdefault(part, np.zeros((PART_WORDS, RANK), np.float64))
-            own[np.frombuffer(columns, np.uint8)] += np.frombuffer(sums, np.float32).reshape(-1, RANK)
+            own[np.frombuffer(columns, np.uint8)] += (
+                np.frombuffer(sums, np.int16).reshape(-1, RANK) * np.frombuffer(factors, np.float32)[:, None])
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array([own.tobytes() for own in total.values()], pa.binary())],
                                      ["part", "sums"])
 
@@ -122,9 +128,9 @@ def fit(docs: DataFrame, weights: np.ndarray) -> np.ndarray:
     """``word_vectors`` of all passages of ``docs`` (text); ``weights`` has the inverse frequency of each word bucket."""
     start = random_directions()
     sent = docs.sparkSession.sparkContext.broadcast((weights.astype(np.float32), start.astype(np.float32)))
-    sums = (docs.select("text").mapInArrow(_multiply(sent), "part long, columns binary, sums binary")
+    sums = (docs.select("text").mapInArrow(_multiply(sent), "part long, columns binary, factors binary, sums binary")
             .repartition("part").mapInArrow(_add, "part long, sums binary"))
     product = np.zeros_like(start)
-    for part, own in sums.toLocalIterator():
+    for part, own in shared.saved(sums).toLocalIterator():
         product[part * PART_WORDS:(part + 1) * PART_WORDS] = np.frombuffer(own).reshape(PART_WORDS, RANK)
     return word_vectors(product, start, weights)

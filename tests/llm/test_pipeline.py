@@ -37,6 +37,13 @@ def test_one_document_of_each_group_stays(spark, case):
     assert [r["doc_id"] for r in rows if r["text"] == one] == [1]
 
 
+def test_distinct_identifiers_give_the_same_groups(spark, case):
+    docs, folder, (one, two, *_) = case
+    rows = [(1, one, "a"), (2, two, "a"), (3, one, "b"), (4, None, "b"), (5, "", None), (6, "", None)]
+    left = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), folder)
+    assert sorted(r["doc_id"] for r in left.collect()) == [1, 2, 4, 5, 6]
+
+
 def test_documents_with_benchmark_items_go(spark, case):
     docs, folder, (*_, item) = case
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, folder).collect()
