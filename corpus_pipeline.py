@@ -39,6 +39,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of rows with the same identifier and text one stays.  Texts without words are in no group and all stay.
     """
+    if docs.agg(F.count("*") == F.count_distinct("doc_id")).first()[0]:
+        # Identifiers that tell all rows apart need no digest, which keeps the tables of the join small.
+        groups = jaccard_join.jaccard_components(docs)
+        return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
     groups = shared.saved(jaccard_join.jaccard_components(_keyed(docs)))
     kept = _holding(docs, groups.where("doc_id != component_id"), "left_anti")
     repeated = shared.saved(groups.where("doc_id = component_id and n_shingles > 0").groupBy("doc_id").count().where("count > 1"))
