@@ -2,10 +2,10 @@
 
 The core is one interval join.  Stored documents are reduced to *sightings*
 ``(series, probe_id, stored_at)`` by reading the probe ID out of their text, and
-probes are left-joined to them on ``(series, probe_id)``; the time bound
+probes are joined to them on ``(series, probe_id)``; the time bound
 ``sent_at <= stored_at <= sent_at + deadline`` is evaluated inside the
 per-probe aggregation.  The equi-key is unique per probe, so the join spreads
-evenly, and probe IDs with a huge number of copies are salted over several
+evenly, and probe IDs with a huge number of copies are split over several
 tasks (see ``probe_outcomes``).
 """
 
@@ -50,12 +50,8 @@ def extract_probe_ids(docs: DataFrame, field: str = "content") -> DataFrame:
                 .where(F.col("probe_id").startswith(PROBE_ID_PREFIX)))
 
 
-# Join tasks over which the copies of one probe's document are spread.
-SALTS = 16
-
-
 def probe_outcomes(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADLINE_SECONDS,
-                   field: str = "content", salts: int = SALTS) -> DataFrame:
+                   field: str = "content", salts: int = 1) -> DataFrame:
     """One row per probe: ``probe_id, series, sent_at, observed_at, latency_us,
     first_late_at, sightings``.
 
@@ -63,29 +59,31 @@ def probe_outcomes(probes: DataFrame, docs: DataFrame, deadline_s: float = DEADL
     ``first_late_at`` the earliest after the deadline; ``sightings`` counts every
     sighting whatever its time.
 
-    Skew: a probe whose document was copied very many times would put all its
-    sightings into one join task.  Every probe row is therefore repeated for
-    each of ``salts`` values and its sightings are spread over them; each (key,
-    salt) is aggregated on its own and the partial results are merged per probe.
-    The documents' text is read once.
+    Skew: the sightings of a probe whose document was copied very many times are
+    split over several tasks by adaptive execution, which an inner join allows;
+    probes without a sighting are added after it.  Where adaptive execution is
+    off, ``salts`` spreads them over that many tasks, at the price of as many
+    copies of every probe in the join.  The documents' text is read once.
     """
-    seen = sightings(docs, field).withColumn("_salt", F.pmod("doc_key", F.lit(salts)).cast("int")).drop("doc_key")
-    sent = (probes.select("probe_id", "series", "sent_at")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-    return _outcomes(sent, seen, int(round(deadline_s * US)))
-
-
-def _outcomes(sent: DataFrame, seen: DataFrame, deadline_us: int) -> DataFrame:
-    joined = sent.join(seen, on=["series", "probe_id", "_salt"], how="left")
+    seen = sightings(docs, field)
+    sent = probes.select("series", "probe_id", "sent_at")
+    keys, targets = ["series", "probe_id"], sent
+    if salts > 1:
+        keys = [*keys, "_salt"]
+        seen = seen.withColumn("_salt", F.pmod("doc_key", F.lit(salts)).cast("int"))
+        targets = sent.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    found = seen.join(targets, on=keys).select(*sent.columns, "stored_at")
+    return _outcomes(found.unionByName(sent, allowMissingColumns=True), int(round(deadline_s * US)))
+
+
+def _outcomes(rows: DataFrame, deadline_us: int) -> DataFrame:
+    """Outcomes from one row per probe and sighting, and one without ``stored_at`` per probe."""
     delay = F.unix_micros("stored_at") - F.unix_micros("sent_at")
     in_time = (delay >= 0) & (delay <= deadline_us)
-    partial = joined.groupBy("series", "probe_id", "sent_at", "_salt").agg(
+    outcomes = rows.groupBy("series", "probe_id", "sent_at").agg(
         F.min(F.when(in_time, F.col("stored_at"))).alias("observed_at"),
         F.min(F.when(delay > deadline_us, F.col("stored_at"))).alias("first_late_at"),
         F.count("stored_at").alias("sightings"))
-    outcomes = partial.groupBy("series", "probe_id", "sent_at").agg(
-        F.min("observed_at").alias("observed_at"), F.min("first_late_at").alias("first_late_at"),
-        F.sum("sightings").alias("sightings"))
     latency = F.unix_micros("observed_at") - F.unix_micros("sent_at")
     return outcomes.withColumn("latency_us", latency).select(
         "probe_id", "series", "sent_at", "observed_at", "latency_us", "first_late_at", "sightings")
