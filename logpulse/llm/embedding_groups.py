@@ -6,10 +6,15 @@ its beam width against an exact comparison of some of its queries and widens the
 beam until it finds enough; a query whose whole beam is similar is widened too.
 Found pairs are verified in double precision.  A task returns counts and one link
 for each vector and group, not all pairs of a group.
+
+Shards and blocks of queries have a bounded size, so more vectors make more tasks
+and not larger ones, and a task looks at its pairs a part at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +26,11 @@ from logpulse.sources.tables import read_table
 
 SIMILARITY = 0.9
 LEAST_SHARDS = 4
-SHARD_ROWS = 200_000    # vectors of a shard, about
-BLOCK_ROWS = 4_000      # queries of a task, about
-AUDITED = 64            # queries of a block that are also compared exactly
+SHARD_NUMBERS = 4_000_000   # numbers in the vectors of a shard, and in those of a block of queries, about
+LEAST_LENGTH = 64           # shorter vectors count as if they had this length
+PART_PAIRS = 1 << 22        # pairs that a task compares at once
+WIDEST_BEAM = 512           # queries that need a wider one are compared with the shard directly
+AUDITED = 64                # queries of a block that are also compared exactly
 LEAST_RECALL = 0.98
 
 
@@ -46,37 +53,40 @@ def _build(rows: pd.DataFrame) -> pd.DataFrame:
                          "links": [[own.astype(np.int32).tobytes() for own in graph.layers]]})
 
 
-def _similar(graph: small_world.Graph, unit: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) positions of all pairs found with at least that similarity."""
+def _similar(graph: small_world.Graph, unit: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, vector) positions of all pairs found with at least that similarity, in parts of at most ``PART_PAIRS``
+    pairs or one query."""
     beam, rough = small_world.BEAM, queries.astype(np.float32)
+    widest = min(len(unit), WIDEST_BEAM)
     step = max(1, len(queries) // AUDITED)
-    exact = queries[::step] @ unit.T >= least
-    while True:
-        near, close = small_world.search(graph, rough[::step], beam)
-        hit = (close >= least - 1e-5).sum()
-        if beam >= len(unit) or hit >= LEAST_RECALL * np.minimum(exact.sum(axis=1), beam).sum():
+    exact = np.concatenate([(part @ unit.T >= least).sum(axis=1) for part in _parts(queries[::step], len(unit))])
+    while beam < widest:
+        _, close = small_world.search(graph, rough[::step], beam)
+        if (close >= least - 1e-5).sum() >= LEAST_RECALL * np.minimum(exact, beam).sum():
             break
         beam *= 2
-    found = []
     open_ = np.arange(len(queries))
-    while len(open_):
+    while len(open_) and beam < widest:
         full = []
-        size = max(1, (1 << 16) // beam)
-        for part in np.array_split(open_, -(-len(open_) // size)):
-            if beam >= min(len(unit), 512):   # a very large group: compare its vectors with the shard directly
-                q, v = np.nonzero(queries[part] @ unit.T >= least)
-                found.append((part[q], v))
-                continue
+        for part in _parts(open_, 64 * beam):
             near, close = small_world.search(graph, rough[part], beam)
             whole = close[:, -1] >= least - 1e-5
             full.append(part[whole])
             q, b = np.nonzero((close >= least - 1e-5) & ~whole[:, None])
             v = near[q, b]
             sure = np.einsum("ij,ij->i", queries[part[q]], unit[v]) >= least
-            found.append((part[q][sure], v[sure]))
-        open_ = np.concatenate(full) if full else np.zeros(0, np.int64)
+            yield part[q][sure], v[sure]
+        open_ = np.concatenate(full)
         beam *= 4
-    return np.concatenate([q for q, _ in found]), np.concatenate([v for _, v in found])
+    for part in _parts(open_, len(unit)):   # very large groups
+        q, v = np.nonzero(queries[part] @ unit.T >= least)
+        yield part[q], v
+
+
+def _parts(rows: np.ndarray, width: int) -> list[np.ndarray]:
+    """``rows`` in parts that have at most ``PART_PAIRS`` cells when each row has ``width`` of them."""
+    size = max(1, PART_PAIRS // width)
+    return [rows[i:i + size] for i in range(0, len(rows), size)]
 
 
 def _search(least: float):
@@ -89,14 +99,20 @@ def _search(least: float):
         unit = np.frombuffer(shard["vectors"], np.float64).reshape(len(ids), -1)
         layers = [np.frombuffer(own, np.int32).reshape(-1, small_world.MOST_LINKS).astype(np.int64) for own in shard["links"]]
         own = queries["vec_id"].to_numpy(np.int64)
-        q, v = _similar(small_world.Graph(unit.astype(np.float32), layers), unit, _unit(_matrix(queries["embedding"])), least)
-        other = ids[v] != own[q]
-        q, v = q[other], v[other]
-        counts = np.bincount(q, copies[v], len(own)).astype(np.int64)
-        # Every vector keeps a link to its first query, and every query one to each such first query: the same groups.
-        first = np.full(len(ids), len(own))
-        np.minimum.at(first, v, q)
-        links = np.concatenate([np.column_stack([own[first[v]], ids[v]]), np.column_stack([own[q], own[first[v]]])])
+        counts = np.zeros(len(own), np.int64)
+        # Every vector keeps a link to one query, and every other query of it one to that query: the same groups.
+        first = np.full(len(ids), -1)
+        pairs = []
+        for q, v in _similar(small_world.Graph(unit.astype(np.float32), layers), unit, _unit(_matrix(queries["embedding"])), least):
+            other = ids[v] != own[q]
+            q, v = q[other], v[other]
+            counts += np.bincount(q, copies[v], len(own)).astype(np.int64)
+            new = first[v] < 0
+            first[v[new]] = q[new]
+            pairs.append(pd.unique(q * len(own) + first[v]))
+        q, to = np.divmod(np.concatenate(pairs), len(own))
+        met = np.flatnonzero(first >= 0)
+        links = np.concatenate([np.column_stack([own[first[met]], ids[met]]), np.column_stack([own[q], own[to]])])
         links = np.unique(links[links[:, 0] != links[:, 1]], axis=0)
         return pd.DataFrame({"vec_id": np.concatenate([own, links[:, 0]]), "n": np.concatenate([counts, np.zeros(len(links), np.int64)]),
                              "other": pd.array(np.concatenate([own, links[:, 1]]), "Int64")})
@@ -118,9 +134,8 @@ def near_duplicate_vectors(rows: DataFrame, least: float = SIMILARITY) -> DataFr
     distinct = shared.saved(given.where("embedding is not null").groupBy("embedding")
                             .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
                             .withColumn("turn", F.xxhash64("vec_id", F.lit(1))).withColumn("length", F.size("embedding")))
-    count = distinct.count()
-    shards = max(LEAST_SHARDS, -(-count // SHARD_ROWS))
-    blocks = max(1, -(-count // BLOCK_ROWS))
+    numbers = distinct.agg(F.sum(F.greatest("length", F.lit(LEAST_LENGTH)))).first()[0] or 0
+    shards = blocks = max(LEAST_SHARDS, -(-numbers // SHARD_NUMBERS))
     graphs = shared.saved(
         distinct.withColumn("shard", F.struct("length", F.pmod("turn", F.lit(shards)).alias("n"))).withColumn("shard", F.to_json("shard"))
         .groupBy("shard").applyInPandas(_build, "shard string, ids binary, copies binary, vectors binary, links array<binary>"))

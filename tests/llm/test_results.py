@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logpulse.llm import decontamination, embedding_groups, mixing, quality, shared_passages, toxicity, url_trust
+from logpulse.llm import decontamination, embedding_groups, mixing, quality, shared_passages, small_world, toxicity, url_trust
 
 DOCS = "doc_id long, text string, source string"
 ODD = [(1, "one two three", "a"), (1, "one two three", "a"), (2, None, "a"), (3, "", None), (None, "x", "b"), (4, "word " * 5000, "b")]
@@ -33,6 +33,22 @@ def test_vectors_link_as_in_comparing_every_pair(spark):
     assert got == want
 
 
+def test_a_task_sees_a_large_group_of_near_copies_in_parts():
+    """Memory of a task must not grow with the number of pairs in a group."""
+    rng = np.random.default_rng(3)
+    vectors = np.concatenate([rng.normal(size=16) + 0.01 * rng.normal(size=(2500, 16)), rng.normal(size=(500, 16))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    unit = unit[rng.permutation(len(unit))]
+    parts = list(embedding_groups._similar(small_world.build(unit.astype(np.float32)), unit, unit, 0.9))
+    assert max(len(q) for q, _ in parts) <= 1 << 22
+    assert sum(len(q) for q, _ in parts) == (unit @ unit.T >= 0.9).sum()
+
+
+def test_vectors_link_alike_in_many_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_groups, "SHARD_NUMBERS", 640)
+    test_vectors_link_as_in_comparing_every_pair(spark)
+
+
 def test_a_passage_of_two_documents_is_found_and_can_be_cut(spark):
     rng = random.Random(2)
     passage = invented(rng, 80)
