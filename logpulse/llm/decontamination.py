@@ -68,6 +68,7 @@ class Items:
     """Benchmark items of one pass, shortest first."""
     ids: list
     words: list[np.ndarray]
+    places: list[dict[int, int]]            # of each word in the item, see ``places``
     row: np.ndarray                         # of ``chosen``, for each word bucket; row 0 is for words of no item
     chosen: np.ndarray                      # 1 where the item (column) is searched by the word (row)
     least: np.ndarray                       # chosen words that a match holds at least
@@ -127,32 +128,43 @@ def _prepare(ids: list, texts: list[str], shares: np.ndarray, table: np.ndarray)
         columns[row[own], i] = 1
     sizes = np.array([len(own) for _, own in every], np.int64)
     latent = np.array([table[buckets(own)].sum(axis=0) for _, own in every], np.float32).reshape(-1, table.shape[1])
-    return Items([i for i, _ in every], [own for _, own in every], row, columns, np.array([least for _, least in chosen], np.int32),
+    return Items([i for i, _ in every], [own for _, own in every], [places(own.tolist()) for _, own in every], row, columns, np.array([least for _, least in chosen], np.int32),
                  _classes(np.where(sizes >= ANSWER_WORDS, -(-SPREAD * sizes // STEP) + 1, 0)),
                  _unit(latent), _classes(np.where(sizes >= ANSWER_WORDS, -(-sizes // STEP), 0)))
 
 
-def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, with one integer as the row of the table."""
-    places: dict[int, int] = {}
-    for i, word in enumerate(a.tolist()):
-        places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(a)) - 1
+def places(words: list[int]) -> dict[int, int]:
+    """Where each word stands, as the bits of an integer."""
+    out: dict[int, int] = {}
+    for i, word in enumerate(words):
+        out[word] = out.get(word, 0) | 1 << i
+    return out
+
+
+def common_subsequence(a: dict[int, int], length: int, b: list[int]) -> int:
+    """Length of the longest common subsequence of ``length`` words with the places ``a`` and of the words ``b``.
+
+    One integer is the row of the table.
+    """
+    full = (1 << length) - 1
     row = full
-    for word in b.tolist():
-        if word in places:
-            hit = row & places[word]
+    for word in b:
+        if word in a:
+            hit = row & a[word]
             row = ((row + hit) | (row - hit)) & full
-    return len(a) - row.bit_count()
+    return length - row.bit_count()
 
 
-def _confirm(item: np.ndarray, passage: np.ndarray) -> float | None:
-    """Share of the item's words that the passage holds in order, if that makes it a copy or a paraphrase."""
-    share = common_subsequence(item, passage) / len(item)
+def _confirm(item: np.ndarray, own: dict[int, int], passage: list[int]) -> float | None:
+    """Share of the item's words (with places ``own``) that the passage holds in order, if that makes it a copy or a paraphrase."""
+    # Every different word that the passage lacks is missing at least once, which already rules out most passages.
+    if (len(item) - len(own) + len(own.keys() & passage)) / len(item) < PARAPHRASE_SHARE:
+        return None
+    share = common_subsequence(own, len(item), passage) / len(item)
     if share >= COPY_SHARE:
         return share
-    answer = item[-ANSWER_WORDS:]
-    return share if share >= PARAPHRASE_SHARE and common_subsequence(answer, passage) >= COPY_SHARE * len(answer) else None
+    answer = item[-ANSWER_WORDS:].tolist()
+    return share if share >= PARAPHRASE_SHARE and common_subsequence(places(answer), len(answer), passage) >= COPY_SHARE * len(answer) else None
 
 
 def _similar_windows(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, row: np.ndarray, items: Items,
@@ -214,20 +226,22 @@ def _search(prepared) -> Callable:
                 if not len(starts) or not items.ids:
                     continue
                 row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+                every, bounds, begins, texts = hashes.tolist(), ranges.tolist(), starts.tolist(), row.tolist()
 
                 def check(i: int, k: int, j: int, more: int = 0) -> bool:
                     """Confirm item j in the chunks i to k and ``more`` words on both sides."""
-                    a, b = int(ranges[row[i]]), int(ranges[row[i] + 1])
-                    begin = max(a, int(starts[i]) - more)
-                    share = _confirm(items.words[j], hashes[begin:min(b, int(starts[k - 1]) + STEP + more)])
+                    text = texts[i]
+                    a, b = bounds[text], bounds[text + 1]
+                    begin = max(a, begins[i] - more)
+                    share = _confirm(items.words[j], items.places[j], every[begin:min(b, begins[k - 1] + STEP + more)])
                     # The last of the best windows starts closest to the passage.
-                    if share is not None and share >= found.get((first + int(row[i]), j), (0,))[0]:
-                        found[first + int(row[i]), j] = (share, begin - a)
+                    if share is not None and share >= found.get((first + text, j), (0,))[0]:
+                        found[first + text, j] = (share, begin - a)
                     return share is not None
 
                 for i, k, j, cosine in _similar_windows(hashes, starts, ends, row, items, table):
                     if check(i, k, j, len(items.words[j]) // 2):
-                        key = (first + int(row[i]), j)
+                        key = (first + texts[i], j)
                         cosines[key] = max(cosine, cosines.get(key, 0))
                 for window in _windows_with_words(hashes, ranges, starts, ends, row, items):
                     check(*window)

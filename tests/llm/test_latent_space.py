@@ -1,6 +1,7 @@
 """The latent space of passages, and benchmark items that are found by it."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,21 @@ def test_paraphrases_are_found_by_their_latent_vectors(spark):
     assert sum(r["cosine"] is not None for r in found) >= 90
 
 
+def test_windows_that_lack_too_many_words_are_not_compared_in_order(monkeypatch):
+    rng = random.Random(6)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    items = [invented(rng, vocabulary, 40) for _ in range(30)]
+    texts = [f"{invented(rng, vocabulary, 300)} {item} {invented(rng, vocabulary, 300)}" for item in items]
+    compared, compare = [], decontamination.common_subsequence
+    monkeypatch.setattr(decontamination, "common_subsequence", lambda *own: compared.append(1) or compare(*own))
+    table = np.random.default_rng(3).standard_normal((1 << latent_space.WORD_BITS, latent_space.RANK)).astype(np.float32)
+    prepared = decontamination._prepare(list(range(30)), items, np.full(1 << latent_space.WORD_BITS, 1e-3), table)
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(30)), "text": texts})
+    found = next(decontamination._search(SimpleNamespace(value=(prepared, table)))(iter([batch]))).to_pylist()
+    assert sorted((r["doc_id"], r["item_id"], r["share"]) for r in found) == [(i, i, 1.0) for i in range(30)]
+    assert len(compared) < 1_000
+
+
 def test_items_of_few_words_are_found_unchanged_in_long_texts(spark):
     rng = random.Random(5)
     vocabulary = [f"w{i}" for i in range(500)]
