@@ -289,19 +289,25 @@ def merge_into_collection(updates: DataFrame, path: str, staging: str, key: Sequ
     incoming record replaces the stored row with the same key and new records
     are inserted.  The merged blocks are first written to ``staging`` (a folder
     the caller made for this load) because Spark cannot overwrite a table it is
-    reading.
+    reading.  ``updates`` is computed once, when it is staged; what follows reads
+    the staged rows.
     """
     spark = updates.sparkSession
-    incoming = (updates.dropDuplicates(list(key))
-                .withColumn("block", F.floor(F.col("offset") / F.lit(block_size)).cast("long")))
-    merged = incoming
+    block = F.floor(F.col("offset") / F.lit(block_size)).cast("long")
+    updates.dropDuplicates(list(key)).write.mode("errorifexists").parquet(staging)
     if path_exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = incoming.select("partition", "block").distinct()
-        kept = (stored.join(touched, on=["partition", "block"], how="left_semi")
-                      .join(incoming.select(*key), on=list(key), how="left_anti"))
-        merged = incoming.unionByName(kept.select(*incoming.columns))
-    merged.write.mode("errorifexists").parquet(staging)
-    (spark.read.parquet(staging).repartition("partition", "block").write
+        staged = spark.read.parquet(staging)
+        # One row per block, no more than the folders that Spark lists for the collection and the load.
+        touched = staged.select("partition", block.alias("block")).distinct().persist()
+        try:
+            # With the first and last block known, the scan leaves out the folders before and after them.
+            first, last = touched.agg(F.min("block"), F.max("block")).first()
+            kept = (spark.read.parquet(path).where(F.col("block").between(first, last))
+                    .join(F.broadcast(touched), on=["partition", "block"], how="left_semi")
+                    .join(staged.select(*key), on=list(key), how="left_anti"))
+            kept.select(*(F.col(c.name).cast(c.dataType) for c in staged.schema)).write.mode("append").parquet(staging)
+        finally:
+            touched.unpersist()
+    (spark.read.parquet(staging).withColumn("block", block).repartition("partition", "block").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition", "block").parquet(path))

@@ -143,6 +143,42 @@ def test_merge_replaces_and_inserts(spark, scratch):
     assert got.where("offset = 4").first()["content"] == docs.where("offset = 4").first()["content"]
 
 
+def test_merge_computes_a_load_once(spark, scratch):
+    docs = structure_syslog(spark.createDataFrame(topic_rows(copies=False), SCHEMAS["topic_records"]))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    for load in range(2):
+        merge_into_collection(docs.mapInArrow(counted, docs.schema), f"{scratch}/logs", f"{scratch}/s{load}", block_size=10)
+    assert computed.value == 2 * docs.count()
+
+
+def test_merge_leaves_files_of_other_blocks(spark, scratch):
+    """A load of the first and the last block rewrites neither the block between them nor another partition."""
+    schema, coll = "partition int, offset long, content string", f"{scratch}/logs"
+    rows = [(partition, offset, "old") for partition in (0, 1) for offset in range(30)]
+    merge_into_collection(spark.createDataFrame(rows, schema), coll, f"{scratch}/s0", block_size=10)
+    before = set(spark.read.parquet(coll).inputFiles())
+    merge_into_collection(spark.createDataFrame([(0, 3, "new"), (0, 25, "new")], schema), coll, f"{scratch}/s1", block_size=10)
+    after = spark.read.parquet(coll)
+    assert len(before & set(after.inputFiles())) == len(before) - 2
+    assert sorted(after.select("partition", "offset", "content").collect()) == sorted(
+        (p, o, "new" if (p, o) in ((0, 3), (0, 25)) else c) for p, o, c in rows)
+
+
+def test_merge_of_empty_loads_and_records_without_offset(spark, scratch):
+    schema, coll = "partition int, offset long, content string", f"{scratch}/logs"
+    loads = [[(0, 1, None), (0, None, "first"), (None, 2, "a")], [], [(0, 1, "b"), (0, 1, "b")], [(0, None, "second")]]
+    for number, rows in enumerate(loads):
+        merge_into_collection(spark.createDataFrame(rows, schema), coll, f"{scratch}/s{number}")
+    got = {tuple(r) for r in spark.read.parquet(coll).select("partition", "offset", "content").collect()}
+    assert got == {(0, 1, "b"), (0, None, "second"), (None, 2, "a")}
+
+
 def test_json_sink_quarantines_or_fails(spark, scratch):
     # Made-up processed-topic records: two valid, two malformed.
     values = ['{"TIMESTAMP":"t","HOSTNAME":"h","MESSAGE":"m"}', ',{"TIMESTAMP":"t"}',
