op9_secret_scan: count character pairs without a lambda for each

Symptom: The scan took most of its CPU time to learn how often each pair of characters occurs in ordinary identifiers.
Evidence: Over 0.51 GB of documents it took 582 CPU seconds a GB. 190 of the 300 JVM seconds were in the stage that counts pairs: a lambda built an array of pair numbers for every word, which Spark interprets call by call.
Fix: Pairs are taken as texts of two characters at exploded positions, in generated code, and numbered after the count, once for each kind of pair.
Effect: at 0.6 GB of input CPU 859 -> 596 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6696 -> 4436 s, shuffle 0.09 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 101 -> 69 s, peak JVM execution memory of a task 152 -> 152 MB; with hot keys, at 0.6 GB of input CPU 373 -> 294 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -61,12 +61,19 @@ def _pair(value: Column, i: Column) -> Column:
     return code(i) * _SIZE + code(i + 1)
 
 
+def _counted_pairs(values: DataFrame) -> DataFrame:
+    """(pair, count) of the character pairs in the column ``value``, which holds printable ASCII.
+
+    Pairs are counted as texts of two characters and numbered afterwards, once for each kind of pair."""
+    values = values.select(F.explode(F.regexp_extract_all("value", F.lit(PIECE), F.lit(0))).alias("value"))
+    places = values.where(F.length("value") > 1).select("value", F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("place"))
+    counted = places.groupBy(F.substring("value", F.col("place"), F.lit(2)).alias("text")).count()
+    return counted.select(_pair(F.col("text"), F.lit(1)).alias("pair"), "count")
+
+
 def _pair_counts(values: DataFrame) -> dict[int, int]:
     """How often each pair of characters occurs in the column ``value``; at most ``_SIZE`` squared counts."""
-    values = values.select(F.explode(F.regexp_extract_all("value", F.lit(PIECE), F.lit(0))).alias("value"))
-    pairs = F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: _pair(F.col("value"), i))
-    counted = values.where(F.length("value") > 1).select(F.explode(pairs).alias("pair")).groupBy("pair").count()
-    return {row["pair"]: row["count"] for row in counted.collect()}
+    return {row["pair"]: row["count"] for row in _counted_pairs(values).collect()}
 
 
 def _ratios(random: dict[int, int], ordinary: dict[int, int]) -> list[float]:

@@ -3,6 +3,7 @@
 import random
 import re
 import time
+from collections import Counter
 
 from logpulse.llm import secrets, shared_passages
 
@@ -55,3 +56,14 @@ def test_endless_runs_and_many_matches_take_seconds(spark):
     assert time.time() - begun < 120
     assert [len(found[i]) for i in (1, 2, 3)] == [0, 0, 30_000]
     assert (found[3][-1]["start"], found[3][-1]["end"]) == (15 * 29_999, 15 * 29_999 + 14)
+
+
+def test_character_pairs_are_counted_without_a_function_call_for_each(spark):
+    values = ["hello-world_1", "hello-world_1", "Zq3+/=" * 100, "ab", "a", "", None]
+    found = secrets._counted_pairs(spark.createDataFrame([(x,) for x in values], "value string"))
+    wanted = Counter()
+    for value in filter(None, values):
+        for piece in re.findall(secrets.PIECE, value):
+            wanted.update((ord(a) - 32) * 96 + ord(b) - 32 for a, b in zip(piece, piece[1:]))
+    assert {row["pair"]: row["count"] for row in found.collect()} == wanted
+    assert "lambda" not in found._jdf.queryExecution().executedPlan().toString()
